@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 from chorus.operators import (activity, distribution, environment, incremental, network,
                               occurrences, quality, species, station)
-from chorus.session import use_utc
+from chorus import schemas
+from chorus.plans import sync
+from chorus.session import use_utc, work_path
 from chorus.sources import landed
-from chorus.sources.tables import read_table
+from chorus.sources.tables import read_table, table_path
+from chorus.streaming import rollups
+from chorus.streaming import syncs as stream_syncs
 
 # Reporting instant of the landed snapshot the jobs are run against by default.
 DEFAULT_AS_OF = "2027-01-01T00:00:00Z"
@@ -385,3 +389,128 @@ def occurrence_points(spark: SparkSession, base_dir: str, limit: int = 100) -> D
 def occurrence_legend(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
     """Species legend of the map points."""
     return occurrences.occurrence_legend(occurrence_points(spark, base_dir, limit))
+
+
+# ---- syncs --------------------------------------------------------------------
+
+def _sync_paths(spark: SparkSession, name: str) -> sync.SyncPaths:
+    root = work_path(spark, name)
+    return sync.SyncPaths(store=f"{root}/store", rejects=f"{root}/rejects")
+
+
+def detection_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the landed detection pages into a copy of the stored history.
+
+    The merged store is written month-partitioned under the session's shared
+    checkpoint folder; rejected pages are recorded beside it.
+    """
+    paths = _sync_paths(spark, "detection-sync")
+    out = sync.sync_detections(spark, paths, _read(spark, base_dir, "detection_pages"),
+                               _read(spark, base_dir, "api_responses"),
+                               seed=_read(spark, base_dir, "detections"))
+    return out.select(*schemas.DETECTION_COLUMNS)
+
+
+def environment_sync(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Merge the landed sensor pages into a copy of the stored readings."""
+    paths = _sync_paths(spark, "environment-sync")
+    out = sync.sync_environment(spark, paths, _read(spark, base_dir, "environment_pages"),
+                                as_of, seed=_read(spark, base_dir, "environment"))
+    return out.select(*schemas.ENVIRONMENT_COLUMNS)
+
+
+def species_meta_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the species metadata from landed top lists and lookups."""
+    path = f"{work_path(spark, 'species-meta-sync')}/species_meta"
+    return sync.sync_species_meta(spark, path, _read(spark, base_dir, "species_meta"),
+                                  _read(spark, base_dir, "detections"),
+                                  _read(spark, base_dir, "api_responses"))
+
+
+def probability_sync(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Replace stale seasonal snapshots with the newest landed probabilities."""
+    path = f"{work_path(spark, 'probability-sync')}/species_probabilities"
+    return sync.sync_probabilities(spark, path, _read(spark, base_dir, "species_probabilities"),
+                                   _read(spark, base_dir, "api_responses"), as_of)
+
+
+# ---- streams ------------------------------------------------------------------
+# Each stream job reads the named table as a file stream, runs until all
+# available files are processed, and returns the sink table.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = work_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First landed version of every detection id, from streamed pages."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-dedup")
+    return rollups.stream_dedup(spark, table_path(base_dir, "detection_pages"), out, ckpt)
+
+
+def stream_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-day windows of detections and species from streamed detections."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-daily-counts")
+    return rollups.stream_daily_counts(spark, table_path(base_dir, "detections"), out, ckpt)
+
+
+def stream_sensor_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-hour windows of sensor means from streamed readings."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-sensor-hourly")
+    return rollups.stream_sensor_hourly(spark, table_path(base_dir, "environment"), out, ckpt)
+
+
+def stream_environment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sensor means maintained from streamed readings."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-environment-daily")
+    return rollups.stream_environment_daily(spark, table_path(base_dir, "environment"), out, ckpt)
+
+
+def stream_top_species(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running top-ten species ranking per station from streamed detections."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-top-species")
+    return rollups.stream_top_species(spark, table_path(base_dir, "detections"), out, ckpt)
+
+
+def stream_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First detection of each species per station from streamed detections."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-first-seen")
+    return rollups.stream_first_seen(spark, table_path(base_dir, "detections"), out, ckpt)
+
+
+def stream_response_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of error and malformed responses from the three landed streams."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-quarantine")
+    sources = {name: table_path(base_dir, name)
+               for name in ("detection_pages", "environment_pages", "api_responses")}
+    return stream_syncs.stream_response_quarantine(spark, sources, out, ckpt)
+
+
+def detection_stream_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The detection merge run as a restartable stream over the landed pages."""
+    use_utc(spark)
+    root = work_path(spark, "detection-stream-sync")
+    out = stream_syncs.detection_stream_sync(
+        spark, table_path(base_dir, "detection_pages"), _read(spark, base_dir, "detections"),
+        _read(spark, base_dir, "api_responses"), f"{root}/store", f"{root}/quarantine",
+        f"{root}/checkpoint")
+    return out.select(*schemas.DETECTION_COLUMNS)
+
+
+def environment_stream_sync(spark: SparkSession, base_dir: str,
+                            as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The sensor merge run as a restartable stream over the landed pages."""
+    use_utc(spark)
+    root = work_path(spark, "environment-stream-sync")
+    out = stream_syncs.environment_stream_sync(
+        spark, table_path(base_dir, "environment_pages"), _read(spark, base_dir, "environment"),
+        f"{root}/store", f"{root}/quarantine", f"{root}/checkpoint", as_of)
+    return out.select(*schemas.ENVIRONMENT_COLUMNS)
