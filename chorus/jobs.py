@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chorus.operators import (activity, distribution, environment, incremental, network,
                               occurrences, quality, species, station)
 from chorus import schemas
-from chorus.plans import sync
+from chorus.plans import report, sync
 from chorus.session import use_utc, work_path
 from chorus.sources import landed
 from chorus.sources.tables import read_table, table_path
@@ -514,3 +514,9 @@ def environment_stream_sync(spark: SparkSession, base_dir: str,
         spark, table_path(base_dir, "environment_pages"), _read(spark, base_dir, "environment"),
         f"{root}/store", f"{root}/quarantine", f"{root}/checkpoint", as_of)
     return out.select(*schemas.ENVIRONMENT_COLUMNS)
+
+
+def daily_report(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The whole daily run over the tables in ``base_dir``; lists the reports written."""
+    inputs = {name: _read(spark, base_dir, name) for name in schemas.TABLES}
+    return report.daily_report(spark, inputs, work_path(spark, "daily-report"), as_of)
