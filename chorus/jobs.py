@@ -195,6 +195,11 @@ def sensor_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int = 180
     return environment.sensor_gaps(_read(spark, base_dir, "environment"), threshold_seconds)
 
 
+def detection_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int = 6 * 3600) -> DataFrame:
+    """Station silences: consecutive detections further apart than the threshold."""
+    return environment.time_gaps(_read(spark, base_dir, "detections"), threshold_seconds)
+
+
 # ---- network ----------------------------------------------------------------
 
 def network_top_species(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,6 +305,11 @@ def decode_responses(spark: SparkSession, base_dir: str) -> DataFrame:
         api_responses=_read(spark, base_dir, "api_responses"))
 
 
+def landing_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed responses per table, request and day, by status."""
+    return quality.landing_health(decode_responses(spark, base_dir))
+
+
 def flatten_detections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed detection rows of landed detection pages."""
     return landed.detection_nodes(_read(spark, base_dir, "detection_pages"))

@@ -120,13 +120,19 @@ def environment_hourly_activity(environment: DataFrame, detections: DataFrame) -
 
 
 def sensor_gaps(environment: DataFrame, threshold_seconds: int = 1800) -> DataFrame:
-    """Intervals between consecutive distinct readings longer than the threshold.
+    """Intervals between consecutive distinct readings longer than the threshold."""
+    return time_gaps(environment, threshold_seconds)
+
+
+def time_gaps(events: DataFrame, threshold_seconds: int) -> DataFrame:
+    """Per station, intervals between consecutive distinct timestamps longer
+    than the threshold.
 
     Consecutive pairs are found inside each (station, UTC day) with a window,
     and across day boundaries from a per-day summary, so no window ever holds
     a whole station's history.
     """
-    ts = environment.select("stationId", "timestamp").distinct() \
+    ts = events.select("stationId", "timestamp").distinct() \
         .withColumn("day", F.to_date("timestamp"))
     in_day = Window.partitionBy("stationId", "day").orderBy("timestamp")
     inner = ts.select("stationId", F.lag("timestamp").over(in_day).alias("gapStart"),

@@ -75,3 +75,11 @@ p AS (SELECT stationId, lag("timestamp") OVER (PARTITION BY stationId ORDER BY "
 SELECT stationId, gapStart, gapEnd,
   ((epoch_us(gapEnd) - epoch_us(gapStart)) // 1000000)::BIGINT AS gapSeconds
 FROM p WHERE gapStart IS NOT NULL AND epoch_us(gapEnd) - epoch_us(gapStart) > 1800 * 1000000"""
+
+DETECTION_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT stationId, "timestamp" FROM detections),
+p AS (SELECT stationId, lag("timestamp") OVER (PARTITION BY stationId ORDER BY "timestamp")
+        AS gapStart, "timestamp" AS gapEnd FROM t)
+SELECT stationId, gapStart, gapEnd,
+  ((epoch_us(gapEnd) - epoch_us(gapStart)) // 1000000)::BIGINT AS gapSeconds
+FROM p WHERE gapStart IS NOT NULL AND epoch_us(gapEnd) - epoch_us(gapStart) > 6 * 3600 * 1000000"""

@@ -54,3 +54,16 @@ def species_name_conflicts(detections: DataFrame) -> DataFrame:
 
     return conflicts("id", "speciesId", "commonName").unionByName(
         conflicts("name", "commonName", "speciesId"))
+
+
+def landing_health(decoded: DataFrame) -> DataFrame:
+    """Per landed table, request type and UTC landing day: responses by status.
+
+    ``decoded`` is the output of ``decode_responses``; a rising share of
+    errors or malformed bodies points at an API or landing problem.
+    """
+    return decoded.groupBy("source", "request", F.to_date("fetchedAt").alias("date")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("status") == "ok").cast("bigint").alias("ok"),
+        F.count_if(F.col("status") == "error").cast("bigint").alias("errors"),
+        F.count_if(F.col("status") == "malformed").cast("bigint").alias("malformed"))

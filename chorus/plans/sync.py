@@ -111,6 +111,34 @@ def new_detection_nodes(pages: DataFrame, stored: DataFrame, responses: DataFram
     return joined.filter(keep).select(*nodes.columns)
 
 
+MARKS_DIR = "_marks"
+
+
+def _marks_of(rows: DataFrame) -> DataFrame:
+    return incremental.station_marks(rows).select("stationId", "latest")
+
+
+def _load_marks(spark: SparkSession, store_path: str, current: DataFrame) -> DataFrame:
+    """The store's per-station marks, kept beside its months (Spark's reader
+    skips folders whose name starts with '_'); computed from the store when
+    the marks table is missing."""
+    path = f"{store_path}/{MARKS_DIR}"
+    if store.store_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return _marks_of(current)
+
+
+def _save_marks(store_path: str, marks: DataFrame, new_rows: DataFrame) -> None:
+    """Advance the marks by the merged rows; one small row per station.
+
+    Merged rows are never older than the mark they passed, so the new mark is
+    the greater of the old mark and the newest merged row.
+    """
+    updated = marks.unionByName(_marks_of(new_rows)) \
+        .groupBy("stationId").agg(F.max("latest").alias("latest")).checkpoint(eager=True)
+    store.write_table(updated, f"{store_path}/{MARKS_DIR}", overwrite="static")
+
+
 def _touched_months(stored: DataFrame, new_rows: DataFrame, key: list[str]) -> DataFrame:
     """Months holding new rows or stored rows whose key the new rows replace."""
     replaced = stored.join(new_rows.select(*key).distinct(), key, "left_semi")
@@ -130,20 +158,26 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
     """
     record_rejects(rejected_rows(pages, "detection_pages"), paths.rejects)
     schema = DETECTION_STORE
+    checkpoint_root(spark)
     if not store.store_exists(spark, paths.store):
         base = seed if seed is not None else spark.createDataFrame([], schemas.DETECTIONS)
-        new = new_detection_nodes(pages, base, responses, marks)
+        base_marks = marks if marks is not None else _marks_of(base)
+        new = new_detection_nodes(pages, base, responses, base_marks).checkpoint(eager=True)
         merged = merge_detections(base, new, stored_lineage)
         store.write_months(merged, paths.store, overwrite="static")
+        _save_marks(paths.store, base_marks, new)
     else:
         current = store.read_store(spark, paths.store, schema)
-        new = new_detection_nodes(pages, current, responses, marks)
-        months = _touched_months(current, new, ["id"])
-        affected = current.join(months, store.MONTH, "left_semi")
-        merged = merge_detections(affected, new, stored_lineage)
-        checkpoint_root(spark)
-        staged = merged.checkpoint(eager=True)
-        store.write_months(staged, paths.store)
+        store_marks = _load_marks(spark, paths.store, current)
+        new = new_detection_nodes(pages, current, responses,
+                                  marks if marks is not None else store_marks) \
+            .checkpoint(eager=True)
+        if not new.isEmpty():
+            months = _touched_months(current, new, ["id"])
+            affected = current.join(months, store.MONTH, "left_semi")
+            staged = merge_detections(affected, new, stored_lineage).checkpoint(eager=True)
+            store.write_months(staged, paths.store)
+            _save_marks(paths.store, store_marks, new)
     return store.read_store(spark, paths.store, schema)
 
 
@@ -192,19 +226,25 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
     :func:`sync_detections` for the store life cycle)."""
     record_rejects(rejected_rows(pages, "environment_pages"), paths.rejects)
     schema = ENVIRONMENT_STORE
+    checkpoint_root(spark)
     if not store.store_exists(spark, paths.store):
         base = seed if seed is not None else spark.createDataFrame([], schemas.ENVIRONMENT)
-        new = new_readings(pages, base, as_of, marks)
+        base_marks = marks if marks is not None else _marks_of(base)
+        new = new_readings(pages, base, as_of, base_marks).checkpoint(eager=True)
         store.write_months(merge_environment(base, new, stored_lineage), paths.store,
                            overwrite="static")
+        _save_marks(paths.store, base_marks, new)
     else:
         current = store.read_store(spark, paths.store, schema)
-        new = new_readings(pages, current, as_of, marks)
-        months = _touched_months(current, new, ["stationId", "timestamp"])
-        affected = current.join(months, store.MONTH, "left_semi")
-        checkpoint_root(spark)
-        staged = merge_environment(affected, new, stored_lineage).checkpoint(eager=True)
-        store.write_months(staged, paths.store)
+        store_marks = _load_marks(spark, paths.store, current)
+        new = new_readings(pages, current, as_of,
+                           marks if marks is not None else store_marks).checkpoint(eager=True)
+        if not new.isEmpty():
+            months = _touched_months(current, new, ["stationId", "timestamp"])
+            affected = current.join(months, store.MONTH, "left_semi")
+            staged = merge_environment(affected, new, stored_lineage).checkpoint(eager=True)
+            store.write_months(staged, paths.store)
+            _save_marks(paths.store, store_marks, new)
     return store.read_store(spark, paths.store, schema)
 
 

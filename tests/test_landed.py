@@ -153,3 +153,14 @@ def test_ids_as_numbers_or_text(spark):
     assert [(r.id, r.speciesId, r.position) for r in out] == [("12010000558", "154", 0), ("77", "9", 1)]
     assert str(out[0].timestamp) == "2026-12-31 13:11:13"
     assert out[1].confidence == 1.0
+
+
+def test_landing_health_sums_to_decoded(spark, folder):
+    health = jobs.landing_health(spark, folder).collect()
+    decoded = jobs.decode_responses(spark, folder)
+    assert sum(r.responses for r in health) == decoded.count()
+    assert all(r.ok + r.errors + r.malformed == r.responses for r in health)
+    want = Counter(bf.classify(r["body"])[0] for t in ("detection_pages", "environment_pages",
+                                                        "api_responses") for r in bf.rows(folder, t))
+    assert (sum(r.ok for r in health), sum(r.errors for r in health),
+            sum(r.malformed for r in health)) == (want["ok"], want["error"], want["malformed"])

@@ -138,7 +138,7 @@ def _files(path):
     out = {}
     for root, _, names in os.walk(path):
         for n in names:
-            if n.endswith(".parquet"):
+            if n.endswith(".parquet") and "month=" in root:
                 p = os.path.join(root, n)
                 out[p] = os.stat(p).st_mtime_ns
     return out
