@@ -74,7 +74,7 @@ p AS (SELECT stationId, lag("timestamp") OVER (PARTITION BY stationId ORDER BY "
         AS gapStart, "timestamp" AS gapEnd FROM t)
 SELECT stationId, gapStart, gapEnd,
   ((epoch_us(gapEnd) - epoch_us(gapStart)) // 1000000)::BIGINT AS gapSeconds
-FROM p WHERE gapStart IS NOT NULL AND epoch_us(gapEnd) - epoch_us(gapStart) > 1800 * 1000000"""
+FROM p WHERE gapStart IS NOT NULL AND epoch_us(gapEnd) - epoch_us(gapStart) > 1800 * 1000000::BIGINT"""
 
 DETECTION_GAPS_SQL = """
 WITH t AS (SELECT DISTINCT stationId, "timestamp" FROM detections),
@@ -82,4 +82,4 @@ p AS (SELECT stationId, lag("timestamp") OVER (PARTITION BY stationId ORDER BY "
         AS gapStart, "timestamp" AS gapEnd FROM t)
 SELECT stationId, gapStart, gapEnd,
   ((epoch_us(gapEnd) - epoch_us(gapStart)) // 1000000)::BIGINT AS gapSeconds
-FROM p WHERE gapStart IS NOT NULL AND epoch_us(gapEnd) - epoch_us(gapStart) > 6 * 3600 * 1000000"""
+FROM p WHERE gapStart IS NOT NULL AND epoch_us(gapEnd) - epoch_us(gapStart) > 6 * 3600 * 1000000::BIGINT"""

@@ -10,9 +10,10 @@ classified:
 * ``error``: a JSON object with a non-null ``errors`` member;
 * ``ok``: anything else. Only ``ok`` bodies are *accepted*.
 
-Flatteners pull typed arrays out of accepted bodies with ``try_variant_get``
-and unnest them with ``explode``/``posexplode``. Ids that arrive as JSON
-numbers or strings both read as text.
+Flatteners read typed arrays out of accepted bodies with ``from_json``
+against a schema of just the needed path, and unnest them with
+``explode``/``posexplode``. Ids that arrive as JSON numbers or strings both
+read as text.
 """
 
 from __future__ import annotations
@@ -70,7 +71,19 @@ def accepted(landed: DataFrame, request: str | None = None) -> DataFrame:
 
 
 def _array(path: str, element_type: str) -> Column:
-    return F.try_variant_get(F.col("v"), path, element_type)
+    """The typed value at a ``$.a.b.c`` path of the body.
+
+    The body is parsed with ``from_json`` against a schema holding only that
+    path, so the parser skips every other member instead of materialising it.
+    """
+    names = path.removeprefix("$.").split(".")
+    schema = element_type
+    for name in reversed(names):
+        schema = f"struct<{name}:{schema}>"
+    value = F.from_json(F.col("body"), schema)
+    for name in names:
+        value = value.getField(name)
+    return value
 
 
 def _species_cols(prefix: str) -> list[Column]:
@@ -194,7 +207,7 @@ def latest_accepted(responses: DataFrame, request: str) -> DataFrame:
 def station_overview(responses: DataFrame) -> DataFrame:
     """The current overview per station, from its newest accepted overview."""
     latest = latest_accepted(responses, "StationOverview")
-    st = F.try_variant_get(F.col("v"), "$.data.station", schemas.STATION_OVERVIEW).alias("s")
+    st = _array("$.data.station", schemas.STATION_OVERVIEW).alias("s")
     rows = latest.select("stationId", "fetchedAt", "v", st)
     sensor = F.col("s.sensors.environment")
     sensor_struct = F.when(sensor.isNull(), F.lit(None)).otherwise(F.struct(
