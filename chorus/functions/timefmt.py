@@ -36,6 +36,20 @@ def since(ts: Column, as_of: str | datetime, days: int | None) -> Column:
     return ts >= days_before(as_of, days)
 
 
+def lookback(df, as_of: str | datetime | None, days: int | None, ts: str = "timestamp"):
+    """Rows of ``df`` at or after ``as_of - days`` (all rows when ``days`` is None).
+
+    When ``df`` carries the ``month`` partition column of a store, the bound is
+    also applied to it, so Spark prunes whole month folders before reading.
+    """
+    if days is None:
+        return df
+    out = df.filter(since(F.col(ts), as_of, days))
+    if "month" in df.columns:
+        out = out.filter(F.col("month") >= F.date_format(days_before(as_of, days), "yyyy-MM"))
+    return out
+
+
 def hour_label(hour: Column) -> Column:
     """12-hour clock label of an hour 0-23: 12AM, 1AM .. 11AM, 12PM, 1PM .. 11PM."""
     h = hour.cast("int")

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.aggregates import distinct_with_null, top_k
-from chorus.functions.timefmt import hour_label, local_hour, since, year_month
+from chorus.functions.timefmt import hour_label, local_hour, lookback, year_month
 
 
 def daily_detection_counts(detections: DataFrame, as_of: str | datetime | None = None,
                            period_days: int | None = 365) -> DataFrame:
     """Detections per station, UTC date, species id and name, with the day's
     total and day of year; silent days have no rows."""
-    rows = detections.filter(since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days)
     counts = rows.groupBy("stationId", F.to_date("timestamp").alias("date"),
                           "speciesId", "commonName").agg(F.count(F.lit(1)).alias("count"))
     day = Window.partitionBy("stationId", "date")
@@ -45,7 +45,7 @@ def time_of_day_counts(detections: DataFrame) -> DataFrame:
 def daily_detection_trend(detections: DataFrame, as_of: str | datetime,
                           period_days: int = 30) -> DataFrame:
     """Detections per station and UTC date over the look-back."""
-    rows = detections.filter(since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days)
     return rows.groupBy("stationId", F.to_date("timestamp").alias("date")) \
         .agg(F.count(F.lit(1)).alias("detections"))
 
@@ -53,7 +53,7 @@ def daily_detection_trend(detections: DataFrame, as_of: str | datetime,
 def daily_species_richness(detections: DataFrame, as_of: str | datetime | None = None,
                            period_days: int | None = 30) -> DataFrame:
     """Distinct species (null counting as one) per station and UTC date."""
-    rows = detections.filter(since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days)
     return rows.groupBy("stationId", F.to_date("timestamp").alias("date")) \
         .agg(distinct_with_null(F.col("speciesId")).alias("species"))
 
@@ -79,7 +79,7 @@ def species_hour_heatmap(tod_counts: DataFrame, limit: int = 15) -> DataFrame:
 def monthly_trend(detections: DataFrame, as_of: str | datetime | None = None,
                   period_days: int | None = 365) -> DataFrame:
     """Detections and distinct species (null as one) per station and month."""
-    rows = detections.filter(since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days)
     return rows.groupBy("stationId", year_month(F.col("timestamp")).alias("yearMonth")).agg(
         F.count(F.lit(1)).alias("detections"),
         distinct_with_null(F.col("speciesId")).alias("species"))

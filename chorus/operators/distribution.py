@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.functions.timefmt import since, week_of_year_index
+from chorus.functions.timefmt import lookback, week_of_year_index
 
 
 def value_histogram(df: DataFrame, value: str, group: list[str], bins: int = 20) -> DataFrame:
@@ -39,8 +39,7 @@ def value_histogram(df: DataFrame, value: str, group: list[str], bins: int = 20)
 def observed_vs_expected_weekly(probabilities: DataFrame, detections: DataFrame,
                                 as_of: str | datetime, period_days: int = 365) -> DataFrame:
     """Each stored seasonal-model row beside the detections seen in that week of the year."""
-    rows = detections.filter(F.col("speciesId").isNotNull()
-                             & since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days).filter(F.col("speciesId").isNotNull())
     weekly = rows.groupBy("stationId", "speciesId",
                           week_of_year_index(F.to_date("timestamp")).alias("week")) \
         .agg(F.count(F.lit(1)).alias("detections"))

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.aggregates import top_k
-from chorus.functions.timefmt import since, year_month
+from chorus.functions.timefmt import lookback, year_month
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the
-# approximate distinct counts; 1% keeps nearly every estimate within 5%.
-APPROX_RSD = 0.01
+# approximate distinct counts. 2% gives 4,096 registers (about 3 KB per group
+# in every partial aggregate): below a few thousand distinct values the
+# estimate is within about one value, and above it within 5% at three
+# standard deviations.
+APPROX_RSD = 0.02
 
 
 def network_top_species(detections: DataFrame, limit: int = 100) -> DataFrame:
@@ -41,7 +44,7 @@ def station_leaderboard(detections: DataFrame, as_of: str | datetime,
     The rank numbers one aggregated row per station; the station list is
     bounded by the size of the network, not by the number of detections.
     """
-    rows = detections.filter(since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days)
     agg = rows.groupBy("stationId").agg(
         F.count(F.lit(1)).alias("detections"),
         F.count_distinct("speciesId").alias("species"))
@@ -69,8 +72,7 @@ def station_species_first_seen(detections: DataFrame) -> DataFrame:
 def monthly_top_species(detections: DataFrame, as_of: str | datetime,
                         period_days: int = 365, limit: int = 5) -> DataFrame:
     """The most detected species per station and calendar month."""
-    rows = detections.filter(F.col("speciesId").isNotNull()
-                             & since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days).filter(F.col("speciesId").isNotNull())
     counts = rows.groupBy("stationId", year_month(F.col("timestamp")).alias("yearMonth"),
                           "speciesId").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_k(counts, ["stationId", "yearMonth"],

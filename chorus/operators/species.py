@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chorus import schemas
 from chorus.functions.aggregates import count_where, greatest_row, top_k
 from chorus.functions.text import ellipsize, first_non_empty
-from chorus.functions.timefmt import since
+from chorus.functions.timefmt import lookback, since
 
 # Certainty values as stored, with the count column and display label of each.
 CERTAINTIES = [
@@ -44,9 +44,7 @@ def species_stats(detections: DataFrame, as_of: str | datetime | None = None,
                   period_days: int | None = None) -> DataFrame:
     """Per station and speciesId (null is one group): count, certainty counts,
     mean probability and the names of the earliest row by (timestamp, id)."""
-    rows = detections
-    if period_days is not None:
-        rows = rows.filter(since(F.col("timestamp"), as_of, period_days))
+    rows = lookback(detections, as_of, period_days)
     first = F.min(F.struct("timestamp", "id", "commonName", "scientificName")).alias("_first")
     agg = rows.groupBy("stationId", "speciesId").agg(
         F.count(F.lit(1)).alias("count"),
@@ -89,8 +87,7 @@ def new_arrivals(detections: DataFrame, as_of: str | datetime,
     ranked list of either window is needed and no species is cut off.
     """
     in_week = since(F.col("timestamp"), as_of, week_days)
-    rows = detections.filter(
-        F.col("speciesId").isNotNull() & since(F.col("timestamp"), as_of, month_days))
+    rows = lookback(detections, as_of, month_days).filter(F.col("speciesId").isNotNull())
     agg = rows.groupBy("stationId", "speciesId").agg(
         count_where(in_week).alias("weekCount"),
         F.count(F.lit(1)).alias("monthCount"),

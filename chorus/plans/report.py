@@ -17,7 +17,7 @@ from chorus import schemas
 from chorus.operators import (activity, distribution, environment, incremental, network,
                               quality, species, station)
 from chorus.plans import sync
-from chorus.sources import landed
+from chorus.sources import landed, store
 
 
 def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
@@ -63,10 +63,11 @@ def daily_report(spark: SparkSession, inputs: dict[str, DataFrame], work_dir: st
                  as_of: str | datetime) -> DataFrame:
     """Sync the four stores from ``inputs`` (the stored and landed tables by
     name), write every report under ``work_dir/reports`` and list them."""
+    # The store keeps its month column, so look-back reports prune month folders.
     det = sync.sync_detections(
         spark, sync.SyncPaths(f"{work_dir}/detections", f"{work_dir}/rejects/detections"),
         inputs["detection_pages"], inputs["api_responses"], seed=inputs["detections"]) \
-        .select(*schemas.DETECTION_COLUMNS)
+        .select(*schemas.DETECTION_COLUMNS, store.MONTH)
     env = sync.sync_environment(
         spark, sync.SyncPaths(f"{work_dir}/environment", f"{work_dir}/rejects/environment"),
         inputs["environment_pages"], as_of, seed=inputs["environment"]) \

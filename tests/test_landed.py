@@ -17,7 +17,7 @@ def folder(request):
 
 
 def _bag(dicts, columns):
-    return Counter(tuple(compare._norm(d[c]) for c in columns) for d in dicts)
+    return compare.Bag(tuple(compare._norm(d[c]) for c in columns) for d in dicts)
 
 
 def test_decode_responses(spark, folder):
