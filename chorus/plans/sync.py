@@ -139,11 +139,24 @@ def _save_marks(store_path: str, marks: DataFrame, new_rows: DataFrame) -> None:
     store.write_table(updated, f"{store_path}/{MARKS_DIR}", overwrite="static")
 
 
-def _touched_months(stored: DataFrame, new_rows: DataFrame, key: list[str]) -> DataFrame:
-    """Months holding new rows or stored rows whose key the new rows replace."""
-    replaced = stored.join(new_rows.select(*key).distinct(), key, "left_semi")
-    return new_rows.select(store.month_of().alias(store.MONTH)) \
-        .unionByName(replaced.select(store.month_of().alias(store.MONTH))).distinct()
+def merge_touched_months(current: DataFrame, new_rows: DataFrame, key: list[str], merge,
+                         stored_lineage: bool) -> DataFrame:
+    """The merged contents of every month the new rows touch.
+
+    A month is touched when it receives a new row or holds a stored row whose
+    key a new row shares. Only the stored rows that share a key take part in
+    the by-key merge; the other rows of the touched months pass through
+    unchanged, so the merge shuffles the competing rows, not whole months.
+    The new keys are few next to the store, so adaptive execution broadcasts
+    them into the semi and anti joins and the store is only scanned.
+    """
+    keys = new_rows.select(*key).distinct()
+    competing = current.join(keys, key, "left_semi")
+    months = new_rows.select(store.month_of().alias(store.MONTH)) \
+        .unionByName(competing.select(store.MONTH)).distinct()
+    untouched = current.join(months, store.MONTH, "left_semi").join(keys, key, "left_anti")
+    merged = merge(competing, new_rows, stored_lineage)
+    return untouched.select(*merged.columns).unionByName(merged)
 
 
 def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
@@ -173,9 +186,8 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
                                   marks if marks is not None else store_marks) \
             .checkpoint(eager=True)
         if not new.isEmpty():
-            months = _touched_months(current, new, ["id"])
-            affected = current.join(months, store.MONTH, "left_semi")
-            staged = merge_detections(affected, new, stored_lineage).checkpoint(eager=True)
+            staged = merge_touched_months(current, new, ["id"], merge_detections,
+                                          stored_lineage).checkpoint(eager=True)
             store.write_months(staged, paths.store)
             _save_marks(paths.store, store_marks, new)
     return store.read_store(spark, paths.store, schema)
@@ -240,9 +252,8 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         new = new_readings(pages, current, as_of,
                            marks if marks is not None else store_marks).checkpoint(eager=True)
         if not new.isEmpty():
-            months = _touched_months(current, new, ["stationId", "timestamp"])
-            affected = current.join(months, store.MONTH, "left_semi")
-            staged = merge_environment(affected, new, stored_lineage).checkpoint(eager=True)
+            staged = merge_touched_months(current, new, ["stationId", "timestamp"],
+                                          merge_environment, stored_lineage).checkpoint(eager=True)
             store.write_months(staged, paths.store)
             _save_marks(paths.store, store_marks, new)
     return store.read_store(spark, paths.store, schema)

@@ -49,3 +49,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/chorus/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for running the jobs on a large cluster over a large history.
+# Adaptive execution re-plans from measured sizes: it coalesces small shuffle
+# partitions, splits skewed ones in joins, and turns a sort-merge join into a
+# broadcast only when a side proves small at run time. The first shuffle of
+# each stage starts from many partitions so that the largest shuffles (a store
+# month being rewritten, the first aggregation over raw detections) stay near
+# the advisory size per task.
+CLUSTER_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "16000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_cluster_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set :data:`CLUSTER_CONF` (and any overrides) on a running session."""
+    for key, value in {**CLUSTER_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)

@@ -74,9 +74,8 @@ def detection_stream_sync(spark: SparkSession, pages_path: str, seed: DataFrame,
         if new.isEmpty():
             return
         current = store.read_store(spark, store_path, sync.DETECTION_STORE)
-        months = sync._touched_months(current, new, ["id"])
-        affected = current.join(months, store.MONTH, "left_semi")
-        merged = sync.merge_detections(affected, new, stored_lineage=True).checkpoint(eager=True)
+        merged = sync.merge_touched_months(current, new, ["id"], sync.merge_detections,
+                                           stored_lineage=True).checkpoint(eager=True)
         store.write_months(merged, store_path)
 
     stream = file_stream(spark, pages_path, schemas.LANDED, max_files_per_trigger)
@@ -102,9 +101,9 @@ def environment_stream_sync(spark: SparkSession, pages_path: str, seed: DataFram
         if new.isEmpty():
             return
         current = store.read_store(spark, store_path, sync.ENVIRONMENT_STORE)
-        months = sync._touched_months(current, new, ["stationId", "timestamp"])
-        affected = current.join(months, store.MONTH, "left_semi")
-        merged = sync.merge_environment(affected, new, stored_lineage=True).checkpoint(eager=True)
+        merged = sync.merge_touched_months(current, new, ["stationId", "timestamp"],
+                                           sync.merge_environment,
+                                           stored_lineage=True).checkpoint(eager=True)
         store.write_months(merged, store_path)
 
     stream = file_stream(spark, pages_path, schemas.LANDED, max_files_per_trigger)
