@@ -128,20 +128,21 @@ def time_gaps(events: DataFrame, threshold_seconds: int) -> DataFrame:
     """Per station, intervals between consecutive distinct timestamps longer
     than the threshold.
 
-    Consecutive pairs are found inside each (station, UTC day) with a window,
-    and across day boundaries from a per-day summary, so no window ever holds
-    a whole station's history.
+    Consecutive pairs are found inside each (station, UTC clock hour) with a
+    window, and across hour boundaries from a per-hour summary (first and last
+    timestamp), so no window holds more than one hour of one station's rows,
+    however busy the station.
     """
     ts = events.select("stationId", "timestamp").distinct() \
-        .withColumn("day", F.to_date("timestamp"))
-    in_day = Window.partitionBy("stationId", "day").orderBy("timestamp")
-    inner = ts.select("stationId", F.lag("timestamp").over(in_day).alias("gapStart"),
+        .withColumn("bucket", F.date_trunc("hour", "timestamp"))
+    in_bucket = Window.partitionBy("stationId", "bucket").orderBy("timestamp")
+    inner = ts.select("stationId", F.lag("timestamp").over(in_bucket).alias("gapStart"),
                       F.col("timestamp").alias("gapEnd"))
-    days = ts.groupBy("stationId", "day").agg(F.min("timestamp").alias("first"),
-                                                F.max("timestamp").alias("last"))
-    across = Window.partitionBy("stationId").orderBy("day")
-    boundary = days.select("stationId", F.lag("last").over(across).alias("gapStart"),
-                           F.col("first").alias("gapEnd"))
+    buckets = ts.groupBy("stationId", "bucket").agg(F.min("timestamp").alias("first"),
+                                                      F.max("timestamp").alias("last"))
+    across = Window.partitionBy("stationId").orderBy("bucket")
+    boundary = buckets.select("stationId", F.lag("last").over(across).alias("gapStart"),
+                              F.col("first").alias("gapEnd"))
     pairs = inner.unionByName(boundary).filter(F.col("gapStart").isNotNull())
     limit = F.lit(threshold_seconds * 1_000_000)
     gaps = pairs.filter(F.unix_micros("gapEnd") - F.unix_micros("gapStart") > limit)
