@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +23,23 @@ from chorus.sources import landed, store
 
 def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
                   probabilities: DataFrame, responses: DataFrame,
-                  as_of: str | datetime) -> dict[str, DataFrame]:
-    """Every report of the dashboard over already-synced tables."""
+                  as_of: str | datetime, cached: list[DataFrame] | None = None
+                  ) -> dict[str, DataFrame]:
+    """Every report of the dashboard over already-synced tables.
+
+    Aggregates shared by several reports are persisted and appended to
+    ``cached``, for the caller to release once the reports are written.
+    """
     overview = landed.station_overview(responses)
     zones = overview.select("stationId", "timezone")
-    top = species.top_species(detections, meta, limit=1000)
-    tod = activity.time_of_day_counts(detections)
-    act = environment.environment_activity(env, detections, as_of)
+    # Aggregates that several reports read: at most a few thousand rows per
+    # station each, so keeping them cached costs little at any history size.
+    top = species.top_species(detections, meta, limit=1000).persist(StorageLevel.MEMORY_AND_DISK)
+    tod = activity.time_of_day_counts(detections).persist(StorageLevel.MEMORY_AND_DISK)
+    act = environment.environment_activity(env, detections, as_of) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.extend([top, tod, act])
     return {
         "top_species": top.filter(F.col("rank") <= 100),
         "recent_top_species": species.top_species(detections, meta, as_of, 7, 10),
@@ -77,11 +88,15 @@ def daily_report(spark: SparkSession, inputs: dict[str, DataFrame], work_dir: st
     probs = sync.sync_probabilities(spark, f"{work_dir}/species_probabilities",
                                     inputs["species_probabilities"], inputs["api_responses"], as_of)
     listing = []
-    for name, df in report_tables(det, env, meta, probs, inputs["api_responses"], as_of).items():
+    cached: list[DataFrame] = []
+    tables = report_tables(det, env, meta, probs, inputs["api_responses"], as_of, cached)
+    for name, df in tables.items():
         path = f"{work_dir}/reports/{name}"
         df.write.mode("overwrite").parquet(path)
         listing.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
+    for df in cached:
+        df.unpersist()
     out = listing[0]
     for part in listing[1:]:
         out = out.unionByName(part)
