@@ -22,7 +22,7 @@ from chorus.operators import (activity, distribution, environment, incremental,
 from chorus import schemas
 from chorus.plans import report, sync
 from chorus.session import use_utc, work_path
-from chorus.sources import landed
+from chorus.sources import landed, store
 from chorus.sources.tables import read_table, table_path
 from chorus.streaming import rollups
 from chorus.streaming import syncs as stream_syncs
@@ -401,6 +401,29 @@ def occurrence_legend(spark: SparkSession, base_dir: str, limit: int = 100) -> D
     return occurrences.occurrence_legend(occurrence_points(spark, base_dir, limit))
 
 
+# ---- stores -------------------------------------------------------------------
+
+def store_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored detection history read with its declared schema (columns
+    missing from old files read as null)."""
+    return _read(spark, base_dir, "detections")
+
+
+def store_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the detection history as a month-partitioned store under the
+    shared checkpoint folder and return the store as written."""
+    path = f"{work_path(spark, 'store-write')}/detections"
+    store.write_months(_read(spark, base_dir, "detections"), path, overwrite="static")
+    return store.read_store(spark, path, schemas.DETECTIONS).drop(store.MONTH)
+
+
+def align_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored detections with the flattened landed nodes appended by name."""
+    return incremental.align_union(
+        _read(spark, base_dir, "detections"),
+        landed.detection_nodes(_read(spark, base_dir, "detection_pages")))
+
+
 # ---- syncs --------------------------------------------------------------------
 
 def _sync_paths(spark: SparkSession, name: str) -> sync.SyncPaths:

@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from chorus.functions.timefmt import ISO_SECONDS, as_instant, days_before, whole_seconds_between
 
 
+def align_union(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Append ``incoming`` to ``existing`` by column name.
+
+    A column one side lacks becomes a typed null on that side (history
+    written before a column existed, or incoming rows without a stored
+    column); the existing column order wins and incoming-only columns follow.
+    """
+    return existing.unionByName(incoming, allowMissingColumns=True)
+
+
 def station_marks(stored: DataFrame) -> DataFrame:
     """Latest stored timestamp and stored row count per station."""
     return stored.groupBy("stationId").agg(

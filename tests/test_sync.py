@@ -243,3 +243,13 @@ def test_species_meta_sync_keeps_one_row_per_id(spark, folder):
     looked_up = {bf.as_text(n.get("id")) for _, o in bf.accepted(folder, "api_responses", "SpeciesByIds")
                  for n in bf.dig(o, "data", "allSpecies", "nodes") or []}
     assert (detected & looked_up) <= set(ids)
+
+
+def test_store_round_trip_and_aligned_union(spark, folder):
+    stored = jobs.store_scan(spark, folder)
+    written = jobs.store_write(spark, folder)
+    assert compare.spark_rows(written.select(*stored.columns)) == compare.spark_rows(stored)
+    union = jobs.align_union(spark, folder)
+    assert union.columns == schemas.DETECTION_COLUMNS + ["fetchedAt", "position"]
+    assert union.count() == stored.count() + len(bf.detection_nodes(folder))
+    assert union.filter("fetchedAt IS NULL").count() == stored.count()
