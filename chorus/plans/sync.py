@@ -128,14 +128,19 @@ def _load_marks(spark: SparkSession, store_path: str, current: DataFrame) -> Dat
     return _marks_of(current)
 
 
-def _save_marks(store_path: str, marks: DataFrame, new_rows: DataFrame) -> None:
+def _save_marks(store_path: str, marks: DataFrame, new_rows: DataFrame,
+                reads_marks_table: bool) -> None:
     """Advance the marks by the merged rows; one small row per station.
 
     Merged rows are never older than the mark they passed, so the new mark is
-    the greater of the old mark and the newest merged row.
+    the greater of the old mark and the newest merged row. When ``marks`` was
+    read from the marks table itself, the result is staged in the checkpoint
+    folder before that table is replaced.
     """
     updated = marks.unionByName(_marks_of(new_rows)) \
-        .groupBy("stationId").agg(F.max("latest").alias("latest")).checkpoint(eager=True)
+        .groupBy("stationId").agg(F.max("latest").alias("latest"))
+    if reads_marks_table:
+        updated = updated.checkpoint(eager=True)
     store.write_table(updated, f"{store_path}/{MARKS_DIR}", overwrite="static")
 
 
@@ -178,7 +183,7 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         new = new_detection_nodes(pages, base, responses, base_marks).checkpoint(eager=True)
         merged = merge_detections(base, new, stored_lineage)
         store.write_months(merged, paths.store, overwrite="static")
-        _save_marks(paths.store, base_marks, new)
+        _save_marks(paths.store, base_marks, new, reads_marks_table=False)
     else:
         current = store.read_store(spark, paths.store, schema)
         store_marks = _load_marks(spark, paths.store, current)
@@ -189,7 +194,7 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
             staged = merge_touched_months(current, new, ["id"], merge_detections,
                                           stored_lineage).checkpoint(eager=True)
             store.write_months(staged, paths.store)
-            _save_marks(paths.store, store_marks, new)
+            _save_marks(paths.store, store_marks, new, reads_marks_table=True)
     return store.read_store(spark, paths.store, schema)
 
 
@@ -245,7 +250,7 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         new = new_readings(pages, base, as_of, base_marks).checkpoint(eager=True)
         store.write_months(merge_environment(base, new, stored_lineage), paths.store,
                            overwrite="static")
-        _save_marks(paths.store, base_marks, new)
+        _save_marks(paths.store, base_marks, new, reads_marks_table=False)
     else:
         current = store.read_store(spark, paths.store, schema)
         store_marks = _load_marks(spark, paths.store, current)
@@ -255,7 +260,7 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
             staged = merge_touched_months(current, new, ["stationId", "timestamp"],
                                           merge_environment, stored_lineage).checkpoint(eager=True)
             store.write_months(staged, paths.store)
-            _save_marks(paths.store, store_marks, new)
+            _save_marks(paths.store, store_marks, new, reads_marks_table=True)
     return store.read_store(spark, paths.store, schema)
 
 
