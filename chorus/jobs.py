@@ -15,7 +15,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chorus.operators import (activity, distribution, environment, incremental, network,
                               occurrences, quality, species, station)

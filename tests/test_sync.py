@@ -10,7 +10,6 @@ import bruteforce as bf
 import compare
 from chorus import jobs, schemas
 from chorus.plans import sync
-from chorus.sources import store
 from chorus.sources.tables import read_table
 from conftest import data_dir
 
