@@ -1,4 +1,4 @@
-"""Index of the DuckDB reference SQL kept beside each operator module.
+"""Index of the DuckDB SQL kept beside each operator module as an independent statement of its result.
 
 Each statement runs over the stored tables registered as DuckDB views
 under their own names and states the rows a Spark report must return.

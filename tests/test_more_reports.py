@@ -1,4 +1,4 @@
-"""Reports without reference SQL: drift, sketch estimates, metadata refresh, the daily run."""
+"""Reports without DuckDB SQL: drift, sketch estimates, metadata refresh, the daily run."""
 
 import json
 from collections import Counter, defaultdict

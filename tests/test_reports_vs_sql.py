@@ -1,4 +1,4 @@
-"""Every report that has reference SQL equals it, on the regular and the odd tables."""
+"""Every report that has DuckDB SQL stating its result equals it, on the regular and the odd tables."""
 
 import pytest
 
