@@ -59,6 +59,34 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 64)
     store.write_table(merged, path, [BUCKET], overwrite="dynamic")
 
 
+BATCH = "batchId"
+
+
+def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch of changed rows to a changelog table.
+
+    Each batch writes only its own partition (``batchId``), with dynamic
+    partition overwrite, so a replayed batch replaces its own rows and a
+    write never touches earlier batches.
+    """
+    store.write_table(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), path,
+                      [BATCH], overwrite="dynamic")
+
+
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key: its row from the latest batch.
+
+    An update-mode aggregation emits the whole new value of a key whenever
+    the key changes, so the latest emission is the current value. The choice
+    is an aggregate, combined map-side before the shuffle.
+    """
+    from chorus.functions.aggregates import greatest_row
+
+    log = spark.read.parquet(path)
+    columns = [c for c in log.columns if c != BATCH]
+    return greatest_row(log, list(keys), [BATCH], columns + [BATCH]).select(*columns)
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """A keyed sink table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)

@@ -1,7 +1,9 @@
-"""Streaming rollups: keyed state updated per micro-batch, upserted to tables.
+"""Streaming rollups: keyed state updated per micro-batch.
 
 Aggregates run in ``update`` mode: every micro-batch emits the new value of
-each key it changed, and the sink replaces those keys. Without a watermark
+each key it changed. The emissions are appended to a changelog table (one
+partition per micro-batch, so a write never rewrites earlier output), and
+the current table is the latest emission of each key. Without a watermark
 the state keeps every key, so a row that lands late still counts; pass
 ``watermark`` (e.g. '2 days') to bound the state when lateness is bounded.
 """
@@ -15,13 +17,13 @@ from chorus import schemas
 from chorus.functions.aggregates import top_k
 from chorus.session import checkpoint_root
 from chorus.sources import landed
-from chorus.streaming.io import file_stream, read_keyed, run_available, upsert
+from chorus.streaming.io import (append_changes, file_stream, read_changelog, read_keyed,
+                                 run_available, upsert)
 
 
-def _upsert_writer(agg: DataFrame, path: str, keys: list[str], project=None):
+def _changelog_writer(agg: DataFrame, path: str, project=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = project(batch) if project else batch
-        upsert(out, path, keys)
+        append_changes(project(batch) if project else batch, path, batch_id)
     return agg.writeStream.outputMode("update").foreachBatch(write)
 
 
@@ -45,8 +47,8 @@ def stream_dedup(spark: SparkSession, pages_path: str, out: str, checkpoint: str
     agg = dedup_nodes(nodes)
     cols = [c for c in schemas.DETECTION_COLUMNS if c not in ("stationId", "id")]
     project = (lambda b: b.select("id", "stationId", *[F.col(f"_f.{c}").alias(c) for c in cols]))
-    run_available(_upsert_writer(agg, out, ["stationId", "id"], project), checkpoint)
-    return read_keyed(spark, out).select(*schemas.DETECTION_COLUMNS)
+    run_available(_changelog_writer(agg, out, project), checkpoint)
+    return read_changelog(spark, out, ["stationId", "id"]).select(*schemas.DETECTION_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, detections_path: str, out: str, checkpoint: str,
@@ -62,8 +64,8 @@ def stream_daily_counts(spark: SparkSession, detections_path: str, out: str, che
         "stationId", F.col("window.start").alias("windowStart"),
         F.col("window.end").alias("windowEnd"), "detections",
         F.size("_species").cast("bigint").alias("species")))
-    run_available(_upsert_writer(agg, out, ["stationId", "windowStart"], project), checkpoint)
-    return read_keyed(spark, out)
+    run_available(_changelog_writer(agg, out, project), checkpoint)
+    return read_changelog(spark, out, ["stationId", "windowStart"])
 
 
 def stream_sensor_hourly(spark: SparkSession, environment_path: str, out: str, checkpoint: str,
@@ -79,8 +81,8 @@ def stream_sensor_hourly(spark: SparkSession, environment_path: str, out: str, c
     project = (lambda b: b.select(
         "stationId", F.col("window.start").alias("windowStart"),
         F.col("window.end").alias("windowEnd"), "readings", "avgTemperature", "avgHumidity"))
-    run_available(_upsert_writer(agg, out, ["stationId", "windowStart"], project), checkpoint)
-    return read_keyed(spark, out)
+    run_available(_changelog_writer(agg, out, project), checkpoint)
+    return read_changelog(spark, out, ["stationId", "windowStart"])
 
 
 def stream_environment_daily(spark: SparkSession, environment_path: str, out: str,
@@ -94,8 +96,8 @@ def stream_environment_daily(spark: SparkSession, environment_path: str, out: st
         F.avg("temperature").alias("avgTemperature"), F.avg("humidity").alias("avgHumidity"),
         F.avg("barometricPressure").alias("avgPressure"),
         F.avg("soundPressureLevel").alias("avgSPL"))
-    run_available(_upsert_writer(agg, out, ["stationId", "date"]), checkpoint)
-    return read_keyed(spark, out)
+    run_available(_changelog_writer(agg, out), checkpoint)
+    return read_changelog(spark, out, ["stationId", "date"])
 
 
 def stream_first_seen(spark: SparkSession, detections_path: str, out: str, checkpoint: str,
@@ -109,8 +111,8 @@ def stream_first_seen(spark: SparkSession, detections_path: str, out: str, check
     project = (lambda b: b.select(
         "stationId", "speciesId", F.col("_f.timestamp").alias("firstTimestamp"),
         F.col("_f.id").alias("firstId"), F.col("_f.commonName").alias("commonName")))
-    run_available(_upsert_writer(agg, out, ["stationId", "speciesId"], project), checkpoint)
-    return read_keyed(spark, out)
+    run_available(_changelog_writer(agg, out, project), checkpoint)
+    return read_changelog(spark, out, ["stationId", "speciesId"])
 
 
 def stream_top_species(spark: SparkSession, detections_path: str, out: str, checkpoint: str,
