@@ -92,7 +92,7 @@ def daily_report(spark: SparkSession, inputs: dict[str, DataFrame], work_dir: st
     tables = report_tables(det, env, meta, probs, inputs["api_responses"], as_of, cached)
     for name, df in tables.items():
         path = f"{work_dir}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
+        store.write_table(df, path, overwrite="static")
         listing.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
     for df in cached:

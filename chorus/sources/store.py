@@ -22,6 +22,18 @@ from chorus.sources.tables import _exists
 
 MONTH = "month"
 
+# Stored timestamps are written as INT64 microseconds, which carry min/max
+# statistics (legacy INT96 values do not), so time filters can skip row
+# groups; zstd keeps long text columns small on disk.
+PARQUET_SESSION_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+COMPRESSION = "zstd"
+
+
+def prepare_parquet_writes(spark: SparkSession) -> None:
+    """Apply the session settings that store writes rely on."""
+    for key, value in PARQUET_SESSION_CONF.items():
+        spark.conf.set(key, value)
+
 
 def month_of(ts_col: str = "timestamp"):
     return F.date_format(F.col(ts_col), "yyyy-MM")
@@ -49,16 +61,19 @@ def write_months(df: DataFrame, path: str, ts_col: str = "timestamp",
     ``overwrite='dynamic'`` replaces exactly the months present in ``df``;
     ``'static'`` replaces the whole store (used only for a fresh store).
     """
+    prepare_parquet_writes(df.sparkSession)
     out = df if MONTH in df.columns else df.withColumn(MONTH, month_of(ts_col))
     out = out.repartitionByRange(MONTH, *order).sortWithinPartitions(MONTH, *order)
     (out.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-     .partitionBy(MONTH).parquet(path))
+     .option("compression", COMPRESSION).partitionBy(MONTH).parquet(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 overwrite: str = "dynamic") -> None:
     """Write a small table, optionally replacing only the partitions present."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    prepare_parquet_writes(df.sparkSession)
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", overwrite) \
+        .option("compression", COMPRESSION)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

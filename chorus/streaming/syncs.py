@@ -125,6 +125,7 @@ def stream_response_quarantine(spark: SparkSession, sources: dict[str, str], out
     bad = parts[0]
     for p in parts[1:]:
         bad = bad.unionByName(p)
-    run_available(bad.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  checkpoint)
+    store.prepare_parquet_writes(spark)
+    run_available(bad.writeStream.format("parquet").option("path", out)
+                  .option("compression", store.COMPRESSION).outputMode("append"), checkpoint)
     return spark.read.parquet(out).select(*QUARANTINE_COLUMNS)
