@@ -161,7 +161,17 @@ def merge_touched_months(current: DataFrame, new_rows: DataFrame, key: list[str]
         .unionByName(competing.select(store.MONTH)).distinct()
     untouched = current.join(months, store.MONTH, "left_semi").join(keys, key, "left_anti")
     merged = merge(competing, new_rows, stored_lineage)
-    return untouched.select(*merged.columns).unionByName(merged)
+    return untouched.select(*merged.columns).unionByName(merged), months
+
+
+def replace_touched_months(spark: SparkSession, path: str, schema, staged: DataFrame,
+                           months: DataFrame) -> None:
+    """Write the merged rows over their months; a touched month left without
+    rows is cleared. Both month lists are bounded by the months of the store."""
+    touched = {r[0] for r in months.collect()}
+    present = {r[0] for r in staged.select(store.month_of().alias("m")).distinct().collect()}
+    store.write_months(staged, path)
+    store.clear_months(spark, path, schema, sorted(touched - present))
 
 
 def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
@@ -191,9 +201,11 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
                                   marks if marks is not None else store_marks) \
             .checkpoint(eager=True)
         if not new.isEmpty():
-            staged = merge_touched_months(current, new, ["id"], merge_detections,
-                                          stored_lineage).checkpoint(eager=True)
-            store.write_months(staged, paths.store)
+            merged, months = merge_touched_months(current, new, ["id"], merge_detections,
+                                                  stored_lineage)
+            months = months.checkpoint(eager=True)
+            replace_touched_months(spark, paths.store, schema, merged.checkpoint(eager=True),
+                                   months)
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
     return store.read_store(spark, paths.store, schema)
 
@@ -257,9 +269,11 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         new = new_readings(pages, current, as_of,
                            marks if marks is not None else store_marks).checkpoint(eager=True)
         if not new.isEmpty():
-            staged = merge_touched_months(current, new, ["stationId", "timestamp"],
-                                          merge_environment, stored_lineage).checkpoint(eager=True)
-            store.write_months(staged, paths.store)
+            merged, months = merge_touched_months(current, new, ["stationId", "timestamp"],
+                                                  merge_environment, stored_lineage)
+            months = months.checkpoint(eager=True)
+            replace_touched_months(spark, paths.store, schema, merged.checkpoint(eager=True),
+                                   months)
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
     return store.read_store(spark, paths.store, schema)
 

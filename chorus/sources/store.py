@@ -12,6 +12,7 @@ statistics selective.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +78,30 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def clear_months(spark: SparkSession, path: str, schema, months: Sequence[str]) -> None:
+    """Replace the listed month partitions of the store with no rows.
+
+    A merge can move every row of a month to later months (a correction with
+    a later timestamp); dynamic overwrite only replaces months that receive
+    rows, so such a month is overwritten here with Spark's static partition
+    overwrite, through a temporary external table over the store. Dropping an
+    external table leaves its files in place.
+    """
+    if not months:
+        return
+    prepare_parquet_writes(spark)
+    fields = [f for f in schema.fields if f.name != MONTH]
+    name = f"chorus_store_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}, `{MONTH}` STRING) USING parquet "
+              f"PARTITIONED BY (`{MONTH}`) LOCATION '{path}'")
+    try:
+        for month in months:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{MONTH}` = '{month}')")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{MONTH}` = '{month}') "
+                      f"SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

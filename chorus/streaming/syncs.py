@@ -74,9 +74,11 @@ def detection_stream_sync(spark: SparkSession, pages_path: str, seed: DataFrame,
         if new.isEmpty():
             return
         current = store.read_store(spark, store_path, sync.DETECTION_STORE)
-        merged = sync.merge_touched_months(current, new, ["id"], sync.merge_detections,
-                                           stored_lineage=True).checkpoint(eager=True)
-        store.write_months(merged, store_path)
+        merged, months = sync.merge_touched_months(current, new, ["id"], sync.merge_detections,
+                                                   stored_lineage=True)
+        months = months.checkpoint(eager=True)
+        sync.replace_touched_months(spark, store_path, sync.DETECTION_STORE,
+                                    merged.checkpoint(eager=True), months)
 
     stream = file_stream(spark, pages_path, schemas.LANDED, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
@@ -101,10 +103,11 @@ def environment_stream_sync(spark: SparkSession, pages_path: str, seed: DataFram
         if new.isEmpty():
             return
         current = store.read_store(spark, store_path, sync.ENVIRONMENT_STORE)
-        merged = sync.merge_touched_months(current, new, ["stationId", "timestamp"],
-                                           sync.merge_environment,
-                                           stored_lineage=True).checkpoint(eager=True)
-        store.write_months(merged, store_path)
+        merged, months = sync.merge_touched_months(current, new, ["stationId", "timestamp"],
+                                                   sync.merge_environment, stored_lineage=True)
+        months = months.checkpoint(eager=True)
+        sync.replace_touched_months(spark, store_path, sync.ENVIRONMENT_STORE,
+                                    merged.checkpoint(eager=True), months)
 
     stream = file_stream(spark, pages_path, schemas.LANDED, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)

@@ -252,3 +252,25 @@ def test_store_round_trip_and_aligned_union(spark, folder):
     assert union.columns == schemas.DETECTION_COLUMNS + ["fetchedAt", "position"]
     assert union.count() == stored.count() + len(bf.detection_nodes(folder))
     assert union.filter("fetchedAt IS NULL").count() == stored.count()
+
+
+def test_correction_that_empties_a_month(spark, scratch):
+    # A made-up store: detection 'a' is the only row of 2026-03; a landed node
+    # moves it to April, after the station's mark.
+    seed = spark.createDataFrame([
+        ("a", "s1", dt.datetime(2026, 3, 10), "sp", None, None, None, None, None, None, None,
+         0.5, 0.5, 0.5, "uncertain"),
+        ("b", "s1", dt.datetime(2026, 4, 1), "sp", None, None, None, None, None, None, None,
+         0.5, 0.5, 0.5, "uncertain")], schemas.DETECTIONS)
+    landed = '{"data":{"station":{"detections":{"nodes":[{"id":"a","timestamp":"2026-04-02T00:00:00Z","speciesId":"sp"}]}}}}'
+    pages = spark.createDataFrame([("s1", dt.datetime(2026, 4, 3), "Detections", "{}", landed)],
+                                  schemas.LANDED)
+    responses = spark.createDataFrame([], schemas.LANDED)
+    paths = sync.SyncPaths(f"{scratch}/store", f"{scratch}/rejects")
+    sync.sync_detections(spark, paths, pages.limit(0), responses, seed=seed)
+    assert os.path.isdir(f"{scratch}/store/month=2026-03")
+    out = sync.sync_detections(spark, paths, pages, responses)
+    rows = out.collect()
+    assert sorted((r.id, r.month) for r in rows) == [("a", "2026-04"), ("b", "2026-04")]
+    march = f"{scratch}/store/month=2026-03"
+    assert not os.path.isdir(march) or not any(n.endswith(".parquet") for n in os.listdir(march))
