@@ -96,8 +96,9 @@ def clear_months(spark: SparkSession, path: str, schema, months: Sequence[str])
     name = f"chorus_store_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} ({columns}, `{MONTH}` STRING) USING parquet "
-              f"PARTITIONED BY (`{MONTH}`) LOCATION '{path}'")
+              f"PARTITIONED BY (`{MONTH}`) LOCATION '{location}'")
     try:
         for month in months:
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{MONTH}` = '{month}')")
