@@ -8,6 +8,7 @@ row counts, read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -71,9 +72,15 @@ def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
 
 
 def daily_report(spark: SparkSession, inputs: dict[str, DataFrame], work_dir: str,
-                 as_of: str | datetime) -> DataFrame:
+                 as_of: str | datetime, parallel_writes: int = 4) -> DataFrame:
     """Sync the four stores from ``inputs`` (the stored and landed tables by
-    name), write every report under ``work_dir/reports`` and list them."""
+    name), write every report under ``work_dir/reports`` and list them.
+
+    The report tables are independent, so up to ``parallel_writes`` of them
+    are written at once: Spark runs jobs submitted from several threads of
+    one session side by side, which keeps the cluster busy while each small
+    report job waits on its own stages.
+    """
     # The store keeps its month column, so look-back reports prune month folders.
     det = sync.sync_detections(
         spark, sync.SyncPaths(f"{work_dir}/detections", f"{work_dir}/rejects/detections"),
@@ -87,16 +94,23 @@ def daily_report(spark: SparkSession, inputs: dict[str, DataFrame], work_dir: st
                                   det, inputs["api_responses"])
     probs = sync.sync_probabilities(spark, f"{work_dir}/species_probabilities",
                                     inputs["species_probabilities"], inputs["api_responses"], as_of)
-    listing = []
     cached: list[DataFrame] = []
     tables = report_tables(det, env, meta, probs, inputs["api_responses"], as_of, cached)
-    for name, df in tables.items():
+    store.prepare_parquet_writes(spark)
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
         path = f"{work_dir}/reports/{name}"
         store.write_table(df, path, overwrite="static")
-        listing.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        paths = list(pool.map(write, tables.items()))
     for df in cached:
         df.unpersist()
+    listing = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
+               for name, path in zip(tables, paths)]
     out = listing[0]
     for part in listing[1:]:
         out = out.unionByName(part)
