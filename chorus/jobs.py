@@ -326,8 +326,7 @@ def flatten_species(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_top_species(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of landed top-species lists."""
-    return landed.top_species_nodes(_read(spark, base_dir, "api_responses")) \
-        .drop("position", "body")
+    return landed.top_species_nodes(_read(spark, base_dir, "api_responses")).drop("position")
 
 
 def flatten_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,7 +341,7 @@ def flatten_time_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-form rows of landed seasonal probabilities."""
-    return landed.probability_nodes(_read(spark, base_dir, "api_responses")).drop("body")
+    return landed.probability_nodes(_read(spark, base_dir, "api_responses"))
 
 
 def flatten_station_overview(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,11 +85,10 @@ def overview_count_drift(overview: DataFrame, detections: DataFrame) -> DataFram
 def top_species_drift(responses: DataFrame, detections: DataFrame, limit: int = 100) -> DataFrame:
     """Per species of the station's latest all-time top list (of ``limit``),
     the server count beside the count in stored detections."""
-    listed = landed.top_species_nodes(responses).filter(
-        F.col("periodDays").isNull() & (F.col("limit") == limit))
-    latest = listed.groupBy("stationId").agg(F.max(F.struct("fetchedAt", "body")).alias("_w"))
-    chosen = listed.join(latest, "stationId") \
-        .filter((F.col("fetchedAt") == F.col("_w.fetchedAt")) & (F.col("body") == F.col("_w.body")))
+    period, asked = landed.top_list_request()
+    latest = landed.latest_accepted(responses, "TopSpecies",
+                                    period.isNull() & (asked == limit)).drop("v")
+    chosen = landed.top_species_nodes(latest)
     first = chosen.groupBy("stationId", "speciesId").agg(
         F.min(F.struct("position", "count")).alias("_e"))
     local = detections.filter(F.col("speciesId").isNotNull()) \

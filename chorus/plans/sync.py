@@ -294,11 +294,9 @@ def refresh_species_meta(species_meta: DataFrame, detections: DataFrame,
 
     if species_meta_gaps(detections, species_meta).isEmpty():
         return latest_species_meta(species_meta)
-    listed = landed.top_species_nodes(responses).filter(F.col("limit") == top_limit)
-    newest = listed.groupBy("stationId").agg(F.max(F.struct("fetchedAt", "body")).alias("_w"))
-    base = listed.join(newest, "stationId").filter(
-        (F.col("fetchedAt") == F.col("_w.fetchedAt")) & (F.col("body") == F.col("_w.body"))) \
-        .select("speciesId", *schemas.META_FIELDS, "fetchedAt")
+    _, asked = landed.top_list_request()
+    newest = landed.latest_accepted(responses, "TopSpecies", asked == top_limit).drop("v")
+    base = landed.top_species_nodes(newest).select("speciesId", *schemas.META_FIELDS, "fetchedAt")
     if base.isEmpty():
         base = species_meta.select(*schemas.SPECIES_META_COLUMNS,
                                    F.lit(None).cast("timestamp").alias("fetchedAt"))
@@ -333,13 +331,9 @@ def refresh_probabilities(stored: DataFrame, responses: DataFrame, as_of: str |
     replaced by the station's newest landed probabilities when non-empty."""
     snap = stored.groupBy("stationId").agg(F.max("fetchedAt").alias("_at"))
     fresh = snap.filter(F.col("_at") > days_before(as_of, max_age_days)).select("stationId")
-    latest = landed.latest_accepted(responses, "SpeciesProbabilities") \
-        .select("stationId", F.col("fetchedAt").alias("_f"), F.col("body").alias("_b"))
-    incoming = landed.probability_nodes(responses) \
-        .join(latest, "stationId") \
-        .filter((F.col("fetchedAt") == F.col("_f")) & (F.col("body") == F.col("_b"))) \
-        .join(fresh, "stationId", "left_anti") \
-        .select(*schemas.PROBABILITY_COLUMNS)
+    latest = landed.latest_accepted(responses, "SpeciesProbabilities").drop("v") \
+        .join(fresh, "stationId", "left_anti")
+    incoming = landed.probability_nodes(latest).select(*schemas.PROBABILITY_COLUMNS)
     replaced = incoming.select("stationId").distinct()
     kept = stored.join(replaced, "stationId", "left_anti")
     both = kept.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))

@@ -130,12 +130,17 @@ def species_nodes(responses: DataFrame) -> DataFrame:
         *[F.col(f"n.{f}").alias(f) for f in schemas.META_FIELDS])
 
 
+def top_list_request() -> list[Column]:
+    """The period (days, null for all time) and limit a top-species request asked for."""
+    return [F.get_json_object("variables", "$.period.count").cast("bigint").alias("periodDays"),
+            F.get_json_object("variables", "$.limit").cast("bigint").alias("limit")]
+
+
 def top_species_nodes(responses: DataFrame) -> DataFrame:
     """Top-species replies, one row per listed species, with request period and limit."""
     rows = accepted(responses, "TopSpecies").select(
-        "stationId", "fetchedAt", "body",
-        F.get_json_object("variables", "$.period.count").cast("bigint").alias("periodDays"),
-        F.get_json_object("variables", "$.limit").cast("bigint").alias("limit"),
+        "stationId", "fetchedAt",
+        *top_list_request(),
         F.posexplode(_array("$.data.station.topSpecies", schemas.TOP_SPECIES_NODE))
         .alias("position", "n"))
     bd = [F.coalesce(F.col(f"n.breakdown.{k}"), F.lit(0)).cast("bigint").alias(k)
@@ -146,7 +151,7 @@ def top_species_nodes(responses: DataFrame) -> DataFrame:
         *[F.col(f"n.species.{f}").alias(f) for f in schemas.META_FIELDS],
         F.col("n.count").alias("count"), *bd,
         F.col("n.averageProbability").alias("averageProbability"),
-        F.col("position").cast("bigint").alias("position"), "body")
+        F.col("position").cast("bigint").alias("position"))
 
 
 def daily_count_nodes(responses: DataFrame) -> DataFrame:
@@ -181,26 +186,29 @@ def time_of_day_nodes(responses: DataFrame) -> DataFrame:
 def probability_nodes(responses: DataFrame) -> DataFrame:
     """Seasonal-probability replies in long form: one row per species and week index."""
     sp = accepted(responses, "SpeciesProbabilities").select(
-        "stationId", "fetchedAt", "body",
+        "stationId", "fetchedAt",
         F.explode(_array("$.data.station.probabilities", schemas.PROBABILITY_NODE)).alias("s"))
-    rows = sp.select("stationId", "fetchedAt", "body", "s",
+    rows = sp.select("stationId", "fetchedAt", "s",
                      F.posexplode("s.weeks").alias("week", "probability"))
     return rows.select(
         "stationId", "fetchedAt", F.col("s.speciesId").alias("speciesId"),
         F.col("s.species.commonName").alias("commonName"),
-        F.col("week").cast("bigint").alias("week"), "probability", "body")
+        F.col("week").cast("bigint").alias("week"), "probability")
 
 
-def latest_accepted(responses: DataFrame, request: str) -> DataFrame:
-    """Per station, the accepted response of ``request`` with the greatest
+def latest_accepted(responses: DataFrame, request: str, where: Column | None = None) -> DataFrame:
+    """Per station, the accepted response of ``request`` (optionally only those
+    matching ``where``, a condition on the landed columns) with the greatest
     ``fetchedAt`` (ties: greatest body text), re-parsed into ``v``.
 
-    The choice is an aggregate over ``(fetchedAt, body)``, so only the winning
-    body of each station is parsed a second time.
+    The choice is an aggregate over whole responses, made before any list in
+    them is unnested, so a body is never copied onto its list elements; the
+    result keeps the landed columns and feeds the flatteners directly.
     """
-    ok = accepted(responses, request).select("stationId", "fetchedAt", "variables", "body")
+    ok = accepted(responses if where is None else responses.filter(where), request) \
+        .select("stationId", "fetchedAt", "request", "variables", "body")
     latest = greatest_row(ok, ["stationId"], ["fetchedAt", "body"],
-                          ["stationId", "fetchedAt", "body", "variables"])
+                          ["stationId", "fetchedAt", "body", "request", "variables"])
     return latest.withColumn("v", F.try_parse_json(F.col("body")))
 
 
