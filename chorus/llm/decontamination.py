@@ -27,11 +27,17 @@ SHARD_ITEMS, SHARD_BYTES = 2000, 4 << 20
 BLOCK = 16
 K1, B = 1.2, 0.75
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
+_WORD = re.compile(r"\w+")
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, without the marks around them."""
+    return _WORD.findall(text.lower())
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """Words of an item before its last sentence, and of its last sentence."""
-    parts = [part.lower().split() for part in _SENTENCE.split(text)]
+    parts = [words_of(part) for part in _SENTENCE.split(text)]
     parts = [part for part in parts if part]
     if len(parts) < 2:
         return (parts or [[]])[0], []
@@ -47,11 +53,11 @@ class BenchmarkIndex:
     """Block-max BM25 index of items (id, text); weights are shares of an item's own score."""
 
     def __init__(self, items: list[tuple[int, str]], words: int = 5):
-        items = [(item, text) for item, text in items if text and text.split()]
+        items = [(item, text) for item, text in items if text and words_of(text)]
         items.sort(key=lambda x: len(x[1]))  # items of one block are of like length
         self.ids = [item for item, _ in items]
         self.parts = [tuple(runs(part, words) for part in question_and_answer(text)) for _, text in items]
-        split = [text.lower().split() for _, text in items]
+        split = [words_of(text) for _, text in items]
         self.longest = max(map(len, split), default=0)
         self.terms: dict[str, int] = {}
         term, owner = [], []
@@ -84,7 +90,7 @@ class BenchmarkIndex:
             return []
         # Passages overlap by half, so that one of them holds any item whole.
         half = max(128, self.longest)
-        split = [(text or "").lower().split() for text in texts]
+        split = [words_of(text or "") for text in texts]
         get, size, passages, pairs = self.terms.get, len(self.terms), [], []
         for i, words in enumerate(split):
             known = np.fromiter((get(word, -1) for word in words), np.int64, len(words))
