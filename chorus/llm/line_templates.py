@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import stored
+from chorus.llm.scratch import small_side, stored
 
 #: Stands for a variable field.
 FIELD = "<*>"
@@ -27,7 +27,7 @@ def _words(line: Column) -> Column:
 
 def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3, min_words: int = 4,
                    similarity: float = 0.8) -> DataFrame:
-    """List the lines to drop: doc_id, text_hash and lines (their numbers from 0).
+    """List the lines to drop: doc_id, text_hash and dropped (their numbers from 0).
 
     A line of at least ``min_words`` words is dropped if ``similarity`` of its
     words belong to a template that ``min_documents`` documents hold, unless it
@@ -43,7 +43,7 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
     lines = (rows.select("doc_id", "text_hash", F.posexplode("lines").alias("line", "text"))
              .select("doc_id", "text_hash", "line", _words(F.col("text")).alias("words"))
              .withColumn("leaf", leaf(F.col("words"))))
-    held = stored(lines.join(common, "leaf"), "template-lines")
+    held = stored(lines.join(small_side(common), "leaf"), "template-lines")
 
     placed = held.select("doc_id", "text_hash", "line", "leaf", F.size("words").alias("size"),
                          F.posexplode("words").alias("place", "word"))
@@ -72,11 +72,11 @@ def drop_template_lines(documents: DataFrame, min_documents: int = 10, depth: in
     null with no lines. Rows that repeat a document lose the same lines. Rows
     without a doc_id count as one document.
     """
-    dropped = template_lines(documents, min_documents, depth, min_words, similarity).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped"))
+    dropped = stored(template_lines(documents, min_documents, depth, min_words, similarity).select(
+        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped")), "dropped-lines")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i))
-    return (documents.join(dropped, documents.doc_id.eqNullSafe(dropped._doc) & (F.xxhash64("text") == dropped._hash), "left")
+    return (documents.join(small_side(dropped, "1 + size(_dropped)"), documents.doc_id.eqNullSafe(dropped._doc) & (F.xxhash64("text") == dropped._hash), "left")
             .withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
                           "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)),
                           "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))})

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import small_batches, stored
+from chorus.llm.scratch import small_batches, small_side, stored
 from chorus.llm.tokens import TextEncoder
 
 #: Weights are whole numbers up to this, so that turns compare exactly in 64 bits.
@@ -154,8 +154,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, qua
 
     earlier = (Window.partitionBy("lane").orderBy("part", "queue")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    bases = sizes.select("queue", "part", "lane", (F.sum("tokens").over(earlier) - F.col("tokens")).alias("base"))
-    placed = encoded.join(bases, ["queue", "part"]).select(
+    bases = stored(sizes.select("queue", "part", "lane", (F.sum("tokens").over(earlier) - F.col("tokens")).alias("base")), "bases")
+    placed = encoded.join(small_side(bases), ["queue", "part"]).select(
         "doc_id", "ids", "lane", (F.col("base") + F.col("before")).alias("first"))
     key = documents.schema["doc_id"].dataType.simpleString()
     return placed.mapInArrow(packed, f"doc_id {key}, start long, length long, ids binary, doc_tokens long, "

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import (decontamination, line_templates, near_duplicates, packing, paragraphs, quality, token_counts,
-                        vectors, warc)
+from chorus.llm import (decontamination, line_templates, near_duplicates, packing, paragraphs, quality, substrings,
+                        token_counts, vectors, warc)
 from chorus.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -73,6 +73,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.score_quality(documents.select("doc_id", "text"), model).select("doc_id", "held_out", "score", "predicted")
 
 
+def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document loses if strings of 50 bytes stay in the first document only."""
+    return substrings.drop_repeated_strings(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of all documents in windows of 1024 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack_documents(_table(spark, base_dir, "documents"), _tokenizer(tokenizer_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chorus.session import work_path
 
@@ -10,6 +11,9 @@ from chorus.session import work_path
 #: this is far below Spark's default of 10,000.
 ARROW_ROWS = 1000
 
+#: Rows of ids and hashes that may be broadcast, some 100 MB in memory.
+BROADCAST_ROWS = 1_000_000
+
 
 def small_batches(spark: SparkSession) -> None:
     """Bound the rows of text that a Python worker holds at a time."""
@@ -26,3 +30,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(table: DataFrame, weight: str = "1") -> DataFrame:
+    """Ask for a broadcast of a stored table of ids and hashes if it is small.
+
+    The rows are counted, each with its ``weight`` (an SQL expression, for rows
+    that hold arrays). A larger table is returned as it is, and the join then
+    shuffles both sides.
+    """
+    size = table.agg(F.sum(F.expr(weight))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_ROWS else table

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chorus.llm.components import connected_components
 from chorus.llm.minhash import Shingler, band_hashes, bands_for
-from chorus.llm.scratch import small_batches, stored
+from chorus.llm.scratch import small_batches, small_side, stored
 from chorus.llm.tiles import block_pairs, stars
 
 #: Texts and shingles in one side of a tile.
@@ -99,7 +99,9 @@ def _compared(keyed: DataFrame, candidates: DataFrame, words: int, threshold: fl
 
     # One row stands for all copies: the one with the smallest key. Repeated rows of it fold again.
     own = candidates.select(F.col("digest").alias("own_digest"), F.col("key").alias("own_key"), "copies", "component")
-    chosen = keyed.join(own, (keyed.digest == own.own_digest) & keyed.key.eqNullSafe(own.own_key))
+    hashes = stored(candidates.select(F.xxhash64("digest").alias("short")).distinct(), "candidate-hashes")
+    likely = keyed.join(small_side(hashes), F.xxhash64("digest") == hashes.short, "left_semi")
+    chosen = likely.join(own, (F.col("digest") == own.own_digest) & F.col("key").eqNullSafe(own.own_key))
     sets = stored(chosen.select("digest", "component", "copies", "text").mapInArrow(
         shingled, "digest binary, component long, copies long, shingles binary").dropDuplicates(["digest"]), "shingles")
 

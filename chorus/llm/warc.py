@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import small_batches, stored
+from chorus.llm.scratch import small_batches, small_side, stored
 from chorus.session import work_path
 
 #: Marks the skippable frame that holds a dictionary.
@@ -135,7 +135,7 @@ def write_archives(pages: DataFrame, root: str, dedupe_bytes: int = 1000, archiv
     last = stored(rows.where(F.octet_length("payload") >= dedupe_bytes).groupBy("digest")
                   .agg(F.max("page_id").alias("last"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "copies")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("last")), F.col("last"))
-    rows = rows.join(last, "digest", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
+    rows = rows.join(small_side(last), "digest", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, compressor, done = None, None, []
