@@ -4,11 +4,3 @@ Each module holds one operator as ``DataFrame -> DataFrame`` functions with
 explicit parameters; ``chorus.llm.queries`` applies them to the tables of a
 folder. Nothing outside this subpackage imports it.
 """
-
-import sys
-
-from pyspark.cloudpickle import register_pickle_by_value
-
-# Functions that run on executors travel with their tasks, so the package need
-# not be installed there.
-register_pickle_by_value(sys.modules[__name__])

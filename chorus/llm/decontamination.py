@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import small_batches
+from chorus.llm.scratch import python_workers
 
 #: Items of one index and bytes of their texts, about; a larger benchmark takes several passes.
 SHARD_ITEMS, SHARD_BYTES = 2000, 4 << 20
@@ -150,7 +150,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
     score, question_overlap and answer_overlap. Null or wordless texts on either
     side match nothing.
     """
-    small_batches(documents.sparkSession)
+    python_workers(documents.sparkSession)
     key, item = documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     names = ["item_id", "score", "question_overlap", "answer_overlap"]
     found = None
@@ -172,7 +172,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
     """Remove the documents that hold a benchmark item; see :func:`find_contamination`."""
-    small_batches(documents.sparkSession)
+    python_workers(documents.sparkSession)
     for items in _shards(benchmark):
         def clean(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             index = BenchmarkIndex(items)

@@ -21,8 +21,12 @@ FIELD = "<*>"
 _NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, _NUMBERED, FIELD), r"\s+", " ")), " ")
+def _numbers_masked(words: Column) -> Column:
+    return F.regexp_replace(words, _NUMBERED, FIELD)
+
+
+def _word_count(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3, min_words: int = 4,
@@ -35,15 +39,16 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
     apart that repeat a doc_id with other texts.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
-    leaf = lambda words: F.when(F.size(words) >= min_words, F.xxhash64(F.size(words), F.slice(words, 1, depth)))
+    leaf = lambda line: F.when(_word_count(line) >= min_words, F.xxhash64(
+        _word_count(line), _numbers_masked(F.substring_index(line, " ", depth))))
     # A document counts once for each leaf, so repeats within it make nothing common.
-    leaves = rows.select(F.explode(F.array_distinct(F.transform("lines", lambda x: leaf(_words(x))))).alias("leaf"))
+    leaves = rows.select(F.explode(F.array_distinct(F.transform("lines", lambda x: leaf(F.trim(x))))).alias("leaf"))
     common = stored(leaves.where("leaf is not null").groupBy("leaf").count()
                     .where(F.col("count") >= min_documents).select("leaf"), "leaves")
     lines = (rows.select("doc_id", "text_hash", F.posexplode("lines").alias("line", "text"))
-             .select("doc_id", "text_hash", "line", _words(F.col("text")).alias("words"))
-             .withColumn("leaf", leaf(F.col("words"))))
-    held = stored(lines.join(small_side(common), "leaf"), "template-lines")
+             .withColumn("leaf", leaf(F.trim("text"))))
+    words = F.split(_numbers_masked(F.trim("text")), " ").alias("words")
+    held = stored(lines.join(small_side(common), "leaf").select("doc_id", "text_hash", "line", "leaf", words), "template-lines")
 
     placed = held.select("doc_id", "text_hash", "line", "leaf", F.size("words").alias("size"),
                          F.posexplode("words").alias("place", "word"))

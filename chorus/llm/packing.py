@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import small_batches, small_side, stored
-from chorus.llm.tokens import TextEncoder
+from chorus.llm.scratch import python_workers, small_side, stored
+from chorus.llm.tokens import encoder_for
 
 #: Weights are whole numbers up to this, so that turns compare exactly in 64 bits.
 WEIGHT_STEPS = 1 << 20
@@ -33,7 +33,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = 0) -> D
     ``before`` counts the tokens of the same queue and ``part`` that come first.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_for(tokenizer), np.array([end_id], "<u4").tobytes()
         part, served = TaskContext.get().partitionId(), {}
         for batch in batches:
             ids = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
@@ -113,7 +113,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, qua
     """
     if not 0 < quantum <= window:
         raise ValueError("a quantum is at least one token and at most a window")
-    small_batches(documents.sparkSession)
+    python_workers(documents.sparkSession)
     encoded = stored(encode_documents(documents, tokenizer, end_id), "encoded")
     length = (F.octet_length("ids") / 4).cast("long")
     sizes = encoded.groupBy("queue", "part").agg(F.sum(length).alias("tokens"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import small_batches, stored
+from chorus.llm.scratch import python_workers, stored
 
 #: Characters by kind: upper case, other letters, digits, white space, common marks, the rest.
 KINDS = 6
@@ -100,6 +100,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 1
     crc32(doc_id) leaves 2 when divided by 4 are held out. Texts are chosen by
     hash. Returns None without positives.
     """
+    python_workers(documents.sparkSession)
     by_hash = F.xxhash64("doc_id")
     known = labels.where(~_held_out() & F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
@@ -131,7 +132,7 @@ def score_quality(documents: DataFrame, model: QualityModel | None, threshold: f
     ``threshold`` on. Columns of these names are replaced; rows without a doc_id
     are not held out.
     """
-    small_batches(documents.sparkSession)
+    python_workers(documents.sparkSession)
     rows = documents.drop("score", "predicted", "held_out")
     shape = rows.schema
 

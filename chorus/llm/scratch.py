@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import chorus
 from chorus.session import work_path
 
 #: Rows that one Arrow batch brings to a Python worker. Texts can be long, so
@@ -15,9 +20,18 @@ ARROW_ROWS = 1000
 BROADCAST_ROWS = 1_000_000
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Bound the rows of text that a Python worker holds at a time."""
+_shipped: set[str] = set()
+
+
+def python_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, once, and bound the rows of their Arrow batches."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(chorus.__file__).parent
+        context.addPyFile(shutil.make_archive(
+            f"{tempfile.mkdtemp(prefix='chorus-package-')}/chorus", "zip", package.parent, package.name))
+        _shipped.add(context.applicationId)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

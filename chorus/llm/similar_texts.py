@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chorus.llm.components import connected_components
 from chorus.llm.minhash import Shingler, band_hashes, bands_for
-from chorus.llm.scratch import small_batches, small_side, stored
+from chorus.llm.scratch import python_workers, small_side, stored
 from chorus.llm.tiles import block_pairs, stars
 
 #: Texts and shingles in one side of a tile.
@@ -48,7 +48,7 @@ def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, reca
     included). Null texts and texts without words link with nothing.
     """
     spark = texts.sparkSession
-    small_batches(spark)
+    python_workers(spark)
     bands, rows = bands_for(threshold, recall, most_hashes)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.minhash import _mixed
-from chorus.llm.scratch import small_batches, small_side, stored
+from chorus.llm.scratch import python_workers, small_side, stored
 
 WORD = 8
 #: Text bytes for one bucket; its stretches take about three times as much.
@@ -111,7 +111,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     stands in a document with a smaller doc_id. Spans may overlap.
     """
     spark = documents.sparkSession
-    small_batches(spark)
+    python_workers(spark)
     texts = documents.where("doc_id is not null").select("doc_id", F.hash("text").alias("text_hash"), F.col("text").cast("binary").alias("text")).where(
         F.octet_length("text") >= length)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

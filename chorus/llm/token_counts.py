@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import small_batches
-from chorus.llm.tokens import TextEncoder, count_in_chunks
+from chorus.llm.scratch import python_workers
+from chorus.llm.tokens import count_in_chunks, encoder_for
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 1024,
@@ -25,10 +25,10 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 1024,
     and over_limit (more than ``limit`` tokens). A null text counts as empty;
     null and repeated doc_ids keep their rows; other columns are ignored.
     """
-    small_batches(documents.sparkSession)
+    python_workers(documents.sparkSession)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = encoder_for(tokenizer)
         for batch in batches:
             counts = [count_in_chunks(encoder, text, chunk, overlap) if len(text) > chunk
                       else len(encoder.encode(text)) // 4 for text in batch.column("text").to_pylist()]

@@ -13,6 +13,7 @@ bytes only inside a piece. Two facts follow, and this module rests on them:
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -22,6 +23,8 @@ import numpy as np
 #: Characters that the piece pattern looks ahead at most ("'re").
 LOOKAHEAD = 4
 _WHITE_RUN = re.compile(r"\s\s")
+#: Marks that start a piece of their own after a letter; an apostrophe may not.
+_MARKS = ".,;:!?"
 
 
 class _Words(dict):
@@ -30,9 +33,14 @@ class _Words(dict):
     def __init__(self, encode, before: str, most: int):
         super().__init__()
         self._encode, self._before, self._most = encode, before, most
+        self.marks = self
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.asarray(self._encode(self._before + word), "<u4").tobytes()
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self.marks[word[len(stem):]]
+        else:
+            ids = np.asarray(self._encode(self._before + word), "<u4").tobytes()
         if len(self) >= self._most:
             self.clear()
         self[word] = ids
@@ -61,6 +69,7 @@ class TextEncoder:
             and not any(x["lstrip"] or x["rstrip"] or x["single_word"] or re.search(r"\s", x["content"])
                         for x in added))
         self._first, self._later = _Words(self._ids, "", most), _Words(self._ids, " ", most)
+        self._later.marks = self._first
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids if text else []
@@ -88,6 +97,12 @@ class TextEncoder:
         return len(found.ids), first, starts
 
 
+@functools.lru_cache(maxsize=2)
+def encoder_for(path: str) -> TextEncoder:
+    """The encoder of a vocabulary file; a Python worker keeps it, and the words it has met, from task to task."""
+    return TextEncoder(path)
+
+
 def count_in_chunks(encoder: TextEncoder, text: str, chunk: int, overlap: int) -> int:
     """Tokens of a long text, encoded in overlapping chunks of ``chunk`` characters.
 

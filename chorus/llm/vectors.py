@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.components import connected_components
-from chorus.llm.scratch import stored
+from chorus.llm.scratch import python_workers, stored
 from chorus.llm.tiles import block_pairs, stars
 
 #: Vectors in one side of a tile.
@@ -56,6 +56,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     a vec_id link like any others. Null vec_ids are never the smallest, and a
     component of null vec_ids alone has a null id.
     """
+    python_workers(embeddings.sparkSession)
     rows = stored(embeddings.select("vec_id", "label", "embedding", F.monotonically_increasing_id().alias("row")), "vectors")
     value = F.col("embedding")
     usable = (F.col("label").isNotNull() & (F.size(value) > 0)

@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.scratch import small_batches, small_side, stored
+from chorus.llm.scratch import python_workers, small_side, stored
 from chorus.session import work_path
 
 #: Marks the skippable frame that holds a dictionary.
@@ -128,7 +128,7 @@ def write_archives(pages: DataFrame, root: str, dedupe_bytes: int = 1000, archiv
     writes its own archives and begins another after ``archive_bytes``. Returns
     the archives: path and records. Files of failed attempts are not listed.
     """
-    small_batches(pages.sparkSession)
+    python_workers(pages.sparkSession)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
