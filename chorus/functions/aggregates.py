@@ -40,16 +40,6 @@ def greatest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
 
 
-def least_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-              columns: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row least in ``order`` then in ``columns``."""
-    rest = [c for c in columns if c not in keys]
-    fields = list(order) + [c for c in rest if c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in fields])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
-
-
 def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
           k: int | None, rank_col: str = "rank") -> DataFrame:
     """Rank rows 1, 2, ... within ``partition`` by ``order``; keep rank <= k.

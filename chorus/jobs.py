@@ -250,6 +250,17 @@ def duplicate_detections(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_detections(_read(spark, base_dir, "detections"))
 
 
+def station_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detections, sensor readings and rejected responses side by side, per station and day."""
+    return quality.station_health(_read(spark, base_dir, "detections"), _read(spark, base_dir, "environment"),
+                                  decode_responses(spark, base_dir))
+
+
+def species_trend_30d(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Detections of the last thirty days against the thirty before, per station and species."""
+    return species.species_trend(_read(spark, base_dir, "detections"), as_of)
+
+
 def species_meta_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Species ids whose metadata must be fetched."""
     return quality.species_meta_gaps(_read(spark, base_dir, "detections"),
@@ -346,7 +357,7 @@ def flatten_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_station_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current overview row per station."""
-    return _overview(spark, base_dir).drop("v")
+    return _overview(spark, base_dir).drop("body")
 
 
 # ---- incremental maintenance --------------------------------------------------

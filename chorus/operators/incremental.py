@@ -47,8 +47,14 @@ def new_detections(nodes: DataFrame, stored: DataFrame, overview: DataFrame,
                    lateness_seconds: int = 0) -> DataFrame:
     """Nodes newer than the station's stored mark (less ``lateness``) and not
     before its first detection date; either bound may be absent."""
-    marks = station_marks(stored).select("stationId", "latest")
-    bounds = earliest_bounds(overview)
+    return nodes_after(nodes, station_marks(stored).select("stationId", "latest"),
+                       earliest_bounds(overview), lateness_seconds)
+
+
+def nodes_after(nodes: DataFrame, marks: DataFrame, bounds: DataFrame,
+                lateness_seconds: int = 0) -> DataFrame:
+    """The rule of :func:`new_detections` for given marks (stationId, latest)
+    and bounds (stationId, earliest)."""
     joined = nodes.join(marks, "stationId", "left").join(bounds, "stationId", "left")
     floor = F.col("latest") - F.make_dt_interval(secs=F.lit(lateness_seconds))
     after_mark = F.col("latest").isNull() | (F.col("timestamp") > floor)

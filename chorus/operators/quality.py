@@ -10,10 +10,14 @@ from chorus import schemas
 
 def duplicate_detections(detections: DataFrame) -> DataFrame:
     """Ids stored more than once per station, with copies and distinct versions."""
+    # Only keys and counts are shuffled for all rows; whole rows, for repeated ids.
+    repeated = detections.groupBy("stationId", "id").agg(
+        F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1) \
+        .withColumnsRenamed({"stationId": "_station", "id": "_id"})
+    same = F.col("stationId").eqNullSafe(F.col("_station")) & F.col("id").eqNullSafe(F.col("_id"))
     whole = F.struct(*[F.col(c) for c in schemas.DETECTION_COLUMNS])
-    return detections.groupBy("stationId", "id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(whole).alias("versions")).filter(F.col("copies") > 1)
+    return detections.join(repeated, same).groupBy("stationId", "id").agg(
+        F.first("copies").alias("copies"), F.count_distinct(whole).alias("versions"))
 
 
 def species_meta_gaps(detections: DataFrame, species_meta: DataFrame) -> DataFrame:
@@ -67,3 +71,23 @@ def landing_health(decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "ok").cast("bigint").alias("ok"),
         F.count_if(F.col("status") == "error").cast("bigint").alias("errors"),
         F.count_if(F.col("status") == "malformed").cast("bigint").alias("malformed"))
+
+
+def station_health(detections: DataFrame, environment: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per station and UTC day: detections, sensor readings and rejected responses.
+
+    ``responses`` are classified landed rows. A day is silent when sensors
+    reported but nothing was detected; days with none of the three have no row.
+    """
+    counted = ("detections", "readings", "rejected")
+
+    def days(rows: DataFrame, instant: str, name: str) -> DataFrame:
+        return rows.groupBy("stationId", F.to_date(instant).alias("date")).agg(
+            *[(F.count(F.lit(1)) if c == name else F.lit(0).cast("bigint")).alias(c) for c in counted])
+
+    rejected = responses.filter(F.col("status") != "ok")
+    both = days(detections, "timestamp", "detections") \
+        .unionByName(days(environment, "timestamp", "readings")) \
+        .unionByName(days(rejected, "fetchedAt", "rejected"))
+    return both.groupBy("stationId", "date").agg(*[F.sum(c).alias(c) for c in counted]) \
+        .withColumn("silent", (F.col("readings") > 0) & (F.col("detections") == 0))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chorus import schemas
 from chorus.functions.aggregates import count_where, greatest_row, top_k
 from chorus.functions.text import ellipsize, first_non_empty
-from chorus.functions.timefmt import lookback, since
+from chorus.functions.timefmt import days_before, lookback, since
 
 # Certainty values as stored, with the count column and display label of each.
 CERTAINTIES = [
@@ -148,3 +148,19 @@ def seasonal_probability(probabilities: DataFrame, limit: int = 20) -> DataFrame
     return rows.select(
         "stationId", "speciesId", "commonName", "week", "probability",
         F.try_element_at(labels, F.col("week")).alias("monthLabel"))
+
+
+def species_trend(detections: DataFrame, as_of: str | datetime, days: int = 30) -> DataFrame:
+    """Detections per station and species in the last ``days`` against the ``days`` before.
+
+    Species seen in either period are listed, under the name of their earliest
+    row in the two (a null name last).
+    """
+    recent = F.col("timestamp") >= days_before(as_of, days)
+    name = F.struct("timestamp", "id", F.col("commonName").isNull().alias("_unnamed"), "commonName")
+    return detections.filter(F.col("speciesId").isNotNull() & (F.col("timestamp") >= days_before(as_of, 2 * days))) \
+        .groupBy("stationId", "speciesId").agg(
+            F.min(name).alias("_first"), F.count_if(recent).alias("recentCount"),
+            F.count_if(~recent).alias("previousCount")) \
+        .select("stationId", "speciesId", F.col("_first.commonName").alias("commonName"), "recentCount",
+                "previousCount", (F.col("recentCount") - F.col("previousCount")).alias("change"))

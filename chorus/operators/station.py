@@ -44,15 +44,15 @@ def current_conditions(overview: DataFrame) -> DataFrame:
     """A weather line from the server weather (Kelvin), else from the station
     sensor (°C), else 'Unavailable'; plus a sensor line when both exist.
 
-    Humidity values are shown as their JSON text, read from the parsed body
-    ``v`` that the overview carries.
+    Humidity values are shown as their JSON text, read from the ``body``
+    that the overview carries.
     """
     k = F.col("weather.temp")
     e = F.col("sensor.temperature")
     h = F.col("sensor.humidity")
-    weather_humidity = F.try_variant_get(F.col("v"), "$.data.station.weather.humidity", "string")
-    sensor_humidity = F.try_variant_get(
-        F.col("v"), "$.data.station.sensors.environment.humidity", "string")
+    weather_humidity = F.get_json_object("body", "$.data.station.weather.humidity")
+    sensor_humidity = F.get_json_object(
+        "body", "$.data.station.sensors.environment.humidity")
     c_k = k - 273.15
     weather_line = F.concat(
         fixed(c_k * 9 / 5 + 32, 0), F.lit("°F ("), fixed(c_k, 0), F.lit("°C) · "),

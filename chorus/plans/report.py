@@ -33,6 +33,8 @@ def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
     """
     overview = landed.station_overview(responses)
     zones = overview.select("stationId", "timezone")
+    stations = detections.select("stationId").unionByName(probabilities.select("stationId")) \
+        .unionByName(responses.select("stationId"))
     # Aggregates that several reports read: at most a few thousand rows per
     # station each, so keeping them cached costs little at any history size.
     top = species.top_species(detections, meta, limit=1000).persist(StorageLevel.MEMORY_AND_DISK)
@@ -68,6 +70,24 @@ def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
         "station_leaderboard": network.station_leaderboard(detections, as_of),
         "high_water_mark": incremental.high_water_mark(detections, env),
         "species_meta_coverage": quality.species_meta_coverage(detections, meta),
+        "species_peak_hour": activity.species_peak_hour(detections, zones),
+        "observed_vs_expected_weekly": distribution.observed_vs_expected_weekly(probabilities, detections, as_of),
+        "environment_hourly_activity": environment.environment_hourly_activity(env, detections),
+        "sensor_gaps": environment.sensor_gaps(env, 1800),
+        "sensor_sync_window": incremental.sensor_sync_window(env, as_of),
+        "overview_count_drift": station.overview_count_drift(overview, detections),
+        "top_species_drift": station.top_species_drift(responses, detections),
+        "species_meta_gaps": quality.species_meta_gaps(detections, meta),
+        "stale_probability_snapshots": incremental.stale_probability_snapshots(probabilities, stations, as_of),
+        "duplicate_detections": quality.duplicate_detections(detections),
+        "species_name_conflicts": quality.species_name_conflicts(detections),
+        "network_top_species": network.network_top_species(detections),
+        "species_station_spread": network.species_station_spread(detections),
+        "station_species_first_seen": network.station_species_first_seen(detections),
+        "monthly_top_species": network.monthly_top_species(detections, as_of),
+        "network_daily_activity": network.network_daily_activity(detections),
+        "approx_daily_richness": network.approx_daily_richness(detections),
+        "approx_network_richness": network.approx_network_richness(detections),
     }
 
 

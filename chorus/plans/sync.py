@@ -63,9 +63,28 @@ def rejected_rows(landed_df: DataFrame, source: str) -> DataFrame:
 
 
 def record_rejects(rejects: DataFrame, path: str) -> None:
-    """Write rejects partitioned by source and landing day; a rerun of the
-    same landed rows rewrites the same partitions with the same rows."""
-    store.write_table(rejects, path, ["source", "fetchDate"], overwrite="dynamic")
+    """Add rejects to the table partitioned by source and landing day.
+
+    The days that ``rejects`` touch are rewritten with their earlier rows. A row
+    is kept as often as the table or ``rejects`` hold it, whichever is more, so a
+    rerun of the same landed rows adds none.
+    """
+    spark = rejects.sparkSession
+    if store.store_complete(spark, path):
+        days = [r[0] for r in rejects.select("fetchDate").distinct().collect()]
+        if not days:
+            return
+        on_days = F.col("fetchDate").isin([d for d in days if d]) | F.col("fetchDate").isNull()
+        earlier = spark.read.schema(rejects.schema).parquet(path).filter(on_days)
+        times = [df.groupBy(*rejects.columns).agg(F.count(F.lit(1)).alias("_times"))
+                 for df in (earlier.select(*rejects.columns), rejects)]
+        rejects = times[0].unionByName(times[1]).groupBy(*rejects.columns).agg(
+            F.max("_times").alias("_times")) \
+            .withColumn("_times", F.explode(F.sequence(F.lit(1).cast("bigint"), "_times"))) \
+            .drop("_times").checkpoint(eager=True)
+        store.write_table(rejects, path, ["source", "fetchDate"], overwrite="dynamic")
+    else:
+        store.write_table(rejects, path, ["source", "fetchDate"], overwrite="static")
 
 
 # ---- detections -----------------------------------------------------------------
@@ -97,18 +116,14 @@ def merge_detections(stored: DataFrame, new_nodes: DataFrame,
 
 
 def new_detection_nodes(pages: DataFrame, stored: DataFrame, responses: DataFrame,
-                        marks: DataFrame | None = None) -> DataFrame:
+                        marks: DataFrame | None = None, lateness_seconds: int = 0) -> DataFrame:
     """Accepted nodes newer than the station's mark and not before its first
     detection. ``marks`` (stationId, latest) overrides the store's marks."""
     nodes = landed.detection_nodes(pages)
     overview = landed.station_overview(responses)
     if marks is None:
-        return incremental.new_detections(nodes, stored, overview)
-    bounds = incremental.earliest_bounds(overview)
-    joined = nodes.join(marks, "stationId", "left").join(bounds, "stationId", "left")
-    keep = ((F.col("latest").isNull() | (F.col("timestamp") > F.col("latest")))
-            & (F.col("earliest").isNull() | (F.col("timestamp") >= F.col("earliest"))))
-    return joined.filter(keep).select(*nodes.columns)
+        return incremental.new_detections(nodes, stored, overview, lateness_seconds)
+    return incremental.nodes_after(nodes, marks, incremental.earliest_bounds(overview), lateness_seconds)
 
 
 MARKS_DIR = "_marks"
@@ -144,53 +159,69 @@ def _save_marks(store_path: str, marks: DataFrame, new_rows: DataFrame,
     store.write_table(updated, f"{store_path}/{MARKS_DIR}", overwrite="static")
 
 
+def touched_months(current: DataFrame, new_rows: DataFrame, key: list[str]) -> list[str | None]:
+    """The months a merge rewrites, a short list. Only keys and months are read
+    from the store, and nothing at all if the key holds the timestamp."""
+    months = new_rows.select(store.month_of().alias(store.MONTH))
+    if "timestamp" not in key:
+        keys = new_rows.select(*key).distinct()
+        months = months.unionByName(
+            current.select(*key, store.MONTH).join(keys, key, "left_semi").select(store.MONTH))
+    return [r[0] for r in months.distinct().collect()]
+
+
 def merge_touched_months(current: DataFrame, new_rows: DataFrame, key: list[str], merge,
-                         stored_lineage: bool) -> DataFrame:
+                         stored_lineage: bool) -> tuple[DataFrame, list[str | None]]:
     """The merged contents of every month the new rows touch.
 
     A month is touched when it receives a new row or holds a stored row whose
     key a new row shares. Only the stored rows that share a key take part in
     the by-key merge; the other rows of the touched months pass through
     unchanged, so the merge shuffles the competing rows, not whole months.
-    The new keys are few next to the store, so adaptive execution broadcasts
-    them into the semi and anti joins and the store is only scanned.
+    The months are listed first, so whole rows are read from their folders alone.
+    Returns the merged rows and the months.
     """
+    months = touched_months(current, new_rows, key)
+    within = F.col(store.MONTH).isin([m for m in months if m])
+    if None in months:
+        within = within | F.col(store.MONTH).isNull()
+    current = current.filter(within)
     keys = new_rows.select(*key).distinct()
     competing = current.join(keys, key, "left_semi")
-    months = new_rows.select(store.month_of().alias(store.MONTH)) \
-        .unionByName(competing.select(store.MONTH)).distinct()
-    untouched = current.join(months, store.MONTH, "left_semi").join(keys, key, "left_anti")
+    untouched = current.join(keys, key, "left_anti")
     merged = merge(competing, new_rows, stored_lineage)
     return untouched.select(*merged.columns).unionByName(merged), months
 
 
 def replace_touched_months(spark: SparkSession, path: str, schema, staged: DataFrame,
-                           months: DataFrame) -> None:
+                           months: list[str | None]) -> None:
     """Write the merged rows over their months; a touched month left without
     rows is cleared. Both month lists are bounded by the months of the store."""
-    touched = {r[0] for r in months.collect()}
     present = {r[0] for r in staged.select(store.month_of().alias("m")).distinct().collect()}
     store.write_months(staged, path)
-    store.clear_months(spark, path, schema, sorted(touched - present))
+    store.clear_months(spark, path, schema, sorted(set(months) - present))
 
 
 def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
                     responses: DataFrame, seed: DataFrame | None = None,
-                    marks: DataFrame | None = None, stored_lineage: bool = False) -> DataFrame:
+                    marks: DataFrame | None = None, stored_lineage: bool = False,
+                    lateness_seconds: int = 0) -> DataFrame:
     """Merge landed detection pages into the store at ``paths.store``.
 
     A store that does not exist yet is created from ``seed`` (the stored
     history, deduplicated by id) plus the new nodes. An existing store is
     updated in place: only the months touched by new nodes, or by stored rows
-    they replace, are rewritten. Returns the store as a DataFrame.
+    they replace, are rewritten. ``lateness_seconds`` lets in nodes that much older
+    than the station's mark, for pages that land after newer ones were merged.
+    Returns the store as a DataFrame.
     """
     record_rejects(rejected_rows(pages, "detection_pages"), paths.rejects)
     schema = DETECTION_STORE
     checkpoint_root(spark)
-    if not store.store_exists(spark, paths.store):
+    if not store.store_complete(spark, paths.store):
         base = seed if seed is not None else spark.createDataFrame([], schemas.DETECTIONS)
         base_marks = marks if marks is not None else _marks_of(base)
-        new = new_detection_nodes(pages, base, responses, base_marks).checkpoint(eager=True)
+        new = new_detection_nodes(pages, base, responses, base_marks, lateness_seconds).checkpoint(eager=True)
         merged = merge_detections(base, new, stored_lineage)
         store.write_months(merged, paths.store, overwrite="static")
         _save_marks(paths.store, base_marks, new, reads_marks_table=False)
@@ -198,12 +229,11 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         current = store.read_store(spark, paths.store, schema)
         store_marks = _load_marks(spark, paths.store, current)
         new = new_detection_nodes(pages, current, responses,
-                                  marks if marks is not None else store_marks) \
+                                  marks if marks is not None else store_marks, lateness_seconds) \
             .checkpoint(eager=True)
         if not new.isEmpty():
             merged, months = merge_touched_months(current, new, ["id"], merge_detections,
                                                   stored_lineage)
-            months = months.checkpoint(eager=True)
             replace_touched_months(spark, paths.store, schema, merged.checkpoint(eager=True),
                                    months)
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
@@ -256,7 +286,7 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
     record_rejects(rejected_rows(pages, "environment_pages"), paths.rejects)
     schema = ENVIRONMENT_STORE
     checkpoint_root(spark)
-    if not store.store_exists(spark, paths.store):
+    if not store.store_complete(spark, paths.store):
         base = seed if seed is not None else spark.createDataFrame([], schemas.ENVIRONMENT)
         base_marks = marks if marks is not None else _marks_of(base)
         new = new_readings(pages, base, as_of, base_marks).checkpoint(eager=True)
@@ -271,7 +301,6 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         if not new.isEmpty():
             merged, months = merge_touched_months(current, new, ["stationId", "timestamp"],
                                                   merge_environment, stored_lineage)
-            months = months.checkpoint(eager=True)
             replace_touched_months(spark, paths.store, schema, merged.checkpoint(eager=True),
                                    months)
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
@@ -317,7 +346,7 @@ def sync_species_meta(spark: SparkSession, path: str, species_meta: DataFrame,
     a non-empty table."""
     checkpoint_root(spark)
     refreshed = refresh_species_meta(species_meta, detections, responses).checkpoint(eager=True)
-    if refreshed.isEmpty() and store.store_exists(spark, path):
+    if refreshed.isEmpty() and store.store_complete(spark, path):
         return spark.read.schema(schemas.SPECIES_META).parquet(path)
     store.write_table(refreshed.coalesce(1), path, overwrite="static")
     return spark.read.schema(schemas.SPECIES_META).parquet(path)
@@ -346,13 +375,13 @@ def sync_probabilities(spark: SparkSession, path: str, stored: DataFrame, respon
     """Rewrite the snapshot partitions (one per station) of replaced stations only."""
     checkpoint_root(spark)
     refreshed = refresh_probabilities(stored, responses, as_of)
-    if not store.store_exists(spark, path):
-        store.write_table(refreshed, path, ["stationId"], overwrite="static")
+    if not store.store_complete(spark, path):
+        store.write_table(refreshed.repartition("stationId"), path, ["stationId"], overwrite="static")
     else:
         snap = stored.groupBy("stationId").agg(F.max("fetchedAt").alias("_old"))
         changed = refreshed.join(snap, "stationId", "left") \
             .filter(F.col("_old").isNull() | (F.col("fetchedAt") != F.col("_old"))).drop("_old")
         staged = changed.checkpoint(eager=True)
-        store.write_table(staged, path, ["stationId"], overwrite="dynamic")
+        store.write_table(staged.repartition("stationId"), path, ["stationId"], overwrite="dynamic")
     return spark.read.schema(schemas.SPECIES_PROBABILITIES).parquet(path) \
         .select(*schemas.PROBABILITY_COLUMNS)

@@ -113,8 +113,3 @@ STATION_OVERVIEW = (
     "counts:struct<detections:bigint,species:bigint>,"
     "earliestDetectionAt:string,latestDetectionAt:string,"
     f"weather:{WEATHER},sensors:struct<environment:{SENSOR_READING}>>")
-
-DECODED = _struct([
-    ("source", S), ("stationId", S), ("fetchedAt", T), ("request", S),
-    ("status", S), ("message", S)])
-

@@ -35,9 +35,12 @@ def _present(v: Column, path: str) -> Column:
 
 def parse_landed(landed: DataFrame) -> DataFrame:
     """Add ``v`` (the parsed body), ``status`` and ``message`` to landed rows."""
-    v = F.try_parse_json(F.col("body"))
+    # Parsed as the only element of an array: the parser stops at the end of the
+    # first value, and would let text after a bare object pass.
+    only = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    v = F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
     parsed = landed.withColumn("v", v)
-    is_object = F.col("v").isNotNull() & F.col("body").rlike(r"^\s*\{")
+    is_object = F.col("v").isNotNull() & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$")
     has_errors = _present(F.col("v"), "$.errors")
     has_data = _present(F.col("v"), "$.data")
     status = (F.when(~is_object, F.lit(MALFORMED))
@@ -216,7 +219,7 @@ def station_overview(responses: DataFrame) -> DataFrame:
     """The current overview per station, from its newest accepted overview."""
     latest = latest_accepted(responses, "StationOverview")
     st = _array("$.data.station", schemas.STATION_OVERVIEW).alias("s")
-    rows = latest.select("stationId", "fetchedAt", "v", st)
+    rows = latest.select("stationId", "fetchedAt", "body", st)
     sensor = F.col("s.sensors.environment")
     sensor_struct = F.when(sensor.isNull(), F.lit(None)).otherwise(F.struct(
         *[sensor[m].alias(m) for m in schemas.SENSOR_MEASURES],
@@ -230,4 +233,4 @@ def station_overview(responses: DataFrame) -> DataFrame:
         F.col("s.counts.species").alias("speciesCount"),
         F.col("s.earliestDetectionAt").alias("earliestDetectionAt"),
         F.col("s.latestDetectionAt").alias("latestDetectionAt"),
-        F.col("s.weather").alias("weather"), sensor_struct.alias("sensor"), "v")
+        F.col("s.weather").alias("weather"), sensor_struct.alias("sensor"), "body")

@@ -44,6 +44,11 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def store_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the first write of the store finished; a failed one leaves no marker."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def read_store(spark: SparkSession, path: str, schema, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a month-partitioned store (month column included); empty when absent."""
     full = schema if MONTH in schema.fieldNames() else StructType(

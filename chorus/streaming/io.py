@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chorus.sources import store
-from chorus.sources.tables import _exists
+from chorus.sources.tables import _exists, read_path
 
 BUCKET = "bucket"
 
@@ -53,8 +54,10 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 64)
     touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-    kept = current.join(rows.select(*keys), list(keys), "left_anti")
+    current = spark.read.schema(rows.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
+    replaced = rows.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    kept = current.join(replaced, same, "left_anti")
     merged = kept.unionByName(rows.select(*current.columns)).checkpoint(eager=True)
     store.write_table(merged, path, [BUCKET], overwrite="dynamic")
 
@@ -62,6 +65,14 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 64)
 BATCH = "batchId"
 
 
+def unseen(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Rows of ``batch`` that no earlier micro-batch appended as they are."""
+    row = F.xxhash64(*batch.columns)
+    log = read_path(batch.sparkSession, path, StructType([*batch.schema.fields, StructField(BATCH, LongType())]))
+    known = log.filter(F.col(BATCH) < batch_id).select(row.alias("_known"))
+    return batch.join(known, row == F.col("_known"), "left_anti")
+
+
 def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch of changed rows to a changelog table.
 
@@ -73,23 +84,24 @@ def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
                       [BATCH], overwrite="dynamic")
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The current row of every key: its row from the latest batch.
 
     An update-mode aggregation emits the whole new value of a key whenever
     the key changes, so the latest emission is the current value. The choice
-    is an aggregate, combined map-side before the shuffle.
+    is an aggregate, combined map-side before the shuffle. Without any emission
+    the result is empty, with the columns of ``schema``.
     """
     from chorus.functions.aggregates import greatest_row
 
-    log = spark.read.parquet(path)
+    log = read_path(spark, path, StructType([*schema.fields, StructField(BATCH, LongType())]))
     columns = [c for c in log.columns if c != BATCH]
     return greatest_row(log, list(keys), [BATCH], columns + [BATCH]).select(*columns)
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A keyed sink table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A keyed sink table without its bucket column; empty before the first row."""
+    return read_path(spark, path, schema).select(*schema.names)
 
 
 def run_available(query_writer, checkpoint: str):

@@ -12,18 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chorus import schemas
 from chorus.functions.aggregates import top_k
 from chorus.session import checkpoint_root
 from chorus.sources import landed
 from chorus.streaming.io import (append_changes, file_stream, read_changelog, read_keyed,
-                                 run_available, upsert)
+                                 run_available, unseen, upsert)
 
 
-def _changelog_writer(agg: DataFrame, path: str, project=None):
+def _changelog_writer(agg: DataFrame, path: str, project=None, once: bool = False):
+    """Append each batch's changed rows; ``once`` leaves out rows the log already holds."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_changes(project(batch) if project else batch, path, batch_id)
+        rows = project(batch) if project else batch
+        append_changes(unseen(rows, path, batch_id) if once else rows, path, batch_id)
     return agg.writeStream.outputMode("update").foreachBatch(write)
 
 
@@ -47,8 +50,8 @@ def stream_dedup(spark: SparkSession, pages_path: str, out: str, checkpoint: str
     agg = dedup_nodes(nodes)
     cols = [c for c in schemas.DETECTION_COLUMNS if c not in ("stationId", "id")]
     project = (lambda b: b.select("id", "stationId", *[F.col(f"_f.{c}").alias(c) for c in cols]))
-    run_available(_changelog_writer(agg, out, project), checkpoint)
-    return read_changelog(spark, out, ["stationId", "id"]).select(*schemas.DETECTION_COLUMNS)
+    run_available(_changelog_writer(agg, out, project, once=True), checkpoint)
+    return read_changelog(spark, out, ["stationId", "id"], project(agg).schema).select(*schemas.DETECTION_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, detections_path: str, out: str, checkpoint: str,
@@ -65,7 +68,7 @@ def stream_daily_counts(spark: SparkSession, detections_path: str, out: str, che
         F.col("window.end").alias("windowEnd"), "detections",
         F.size("_species").cast("bigint").alias("species")))
     run_available(_changelog_writer(agg, out, project), checkpoint)
-    return read_changelog(spark, out, ["stationId", "windowStart"])
+    return read_changelog(spark, out, ["stationId", "windowStart"], project(agg).schema)
 
 
 def stream_sensor_hourly(spark: SparkSession, environment_path: str, out: str, checkpoint: str,
@@ -82,7 +85,7 @@ def stream_sensor_hourly(spark: SparkSession, environment_path: str, out: str, c
         "stationId", F.col("window.start").alias("windowStart"),
         F.col("window.end").alias("windowEnd"), "readings", "avgTemperature", "avgHumidity"))
     run_available(_changelog_writer(agg, out, project), checkpoint)
-    return read_changelog(spark, out, ["stationId", "windowStart"])
+    return read_changelog(spark, out, ["stationId", "windowStart"], project(agg).schema)
 
 
 def stream_environment_daily(spark: SparkSession, environment_path: str, out: str,
@@ -97,7 +100,7 @@ def stream_environment_daily(spark: SparkSession, environment_path: str, out: st
         F.avg("barometricPressure").alias("avgPressure"),
         F.avg("soundPressureLevel").alias("avgSPL"))
     run_available(_changelog_writer(agg, out), checkpoint)
-    return read_changelog(spark, out, ["stationId", "date"])
+    return read_changelog(spark, out, ["stationId", "date"], agg.schema)
 
 
 def stream_first_seen(spark: SparkSession, detections_path: str, out: str, checkpoint: str,
@@ -112,7 +115,7 @@ def stream_first_seen(spark: SparkSession, detections_path: str, out: str, check
         "stationId", "speciesId", F.col("_f.timestamp").alias("firstTimestamp"),
         F.col("_f.id").alias("firstId"), F.col("_f.commonName").alias("commonName")))
     run_available(_changelog_writer(agg, out, project), checkpoint)
-    return read_changelog(spark, out, ["stationId", "speciesId"])
+    return read_changelog(spark, out, ["stationId", "speciesId"], project(agg).schema)
 
 
 def stream_top_species(spark: SparkSession, detections_path: str, out: str, checkpoint: str,
@@ -130,7 +133,7 @@ def stream_top_species(spark: SparkSession, detections_path: str, out: str, chec
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, counts_path, ["stationId", "speciesId"])
         stations = batch.select("stationId").distinct()
-        counts = read_keyed(spark, counts_path).join(stations, "stationId", "left_semi")
+        counts = read_keyed(spark, counts_path, agg.schema).join(stations, "stationId", "left_semi")
         ranked = top_k(counts, ["stationId"],
                        [F.col("count").desc(), F.col("speciesId").asc_nulls_last()], limit)
         # Every row of a touched station is replaced by its new ranking.
@@ -138,5 +141,5 @@ def stream_top_species(spark: SparkSession, detections_path: str, out: str, chec
                ["stationId"])
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return read_keyed(spark, ranking_path)
+    return read_keyed(spark, ranking_path, StructType([*agg.schema.fields, StructField("rank", IntegerType())]))
 

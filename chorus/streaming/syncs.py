@@ -67,16 +67,12 @@ def detection_stream_sync(spark: SparkSession, pages_path: str, seed: DataFrame,
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, "detection_pages", quarantine_path, batch_id)
         nodes = landed.detection_nodes(batch)
-        keep = ((F.col("latest").isNull() | (F.col("timestamp") > F.col("latest")))
-                & (F.col("earliest").isNull() | (F.col("timestamp") >= F.col("earliest"))))
-        new = nodes.join(marks, "stationId", "left").join(bounds, "stationId", "left") \
-            .filter(keep).select(*nodes.columns).checkpoint(eager=True)
+        new = incremental.nodes_after(nodes, marks, bounds).checkpoint(eager=True)
         if new.isEmpty():
             return
         current = store.read_store(spark, store_path, sync.DETECTION_STORE)
         merged, months = sync.merge_touched_months(current, new, ["id"], sync.merge_detections,
                                                    stored_lineage=True)
-        months = months.checkpoint(eager=True)
         sync.replace_touched_months(spark, store_path, sync.DETECTION_STORE,
                                     merged.checkpoint(eager=True), months)
 
@@ -105,7 +101,6 @@ def environment_stream_sync(spark: SparkSession, pages_path: str, seed: DataFram
         current = store.read_store(spark, store_path, sync.ENVIRONMENT_STORE)
         merged, months = sync.merge_touched_months(current, new, ["stationId", "timestamp"],
                                                    sync.merge_environment, stored_lineage=True)
-        months = months.checkpoint(eager=True)
         sync.replace_touched_months(spark, store_path, sync.ENVIRONMENT_STORE,
                                     merged.checkpoint(eager=True), months)
 
