@@ -35,7 +35,8 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
 
     A line of at least ``min_words`` words is dropped if ``similarity`` of its
     words belong to a template that ``min_documents`` documents hold, unless it
-    is the template's first line by doc_id and number. ``text_hash`` tells rows
+    is the template's first line by doc_id and number. At least half of its words
+    must be constant, so tables of numbers are no templates. ``text_hash`` tells rows
     apart that repeat a doc_id with other texts.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
@@ -57,8 +58,8 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
     # The words of a line that are no variable fields, in order, are its template.
     templates = (placed.join(fixed, ["leaf", "place", "word"])
                  .groupBy("doc_id", "text_hash", "line", "leaf", "size")
-                 .agg(F.count("*").alias("known"), F.sum(F.xxhash64("place", "word") % (1 << 40)).alias("words"))
-                 .where(F.col("known") >= similarity * F.col("size"))
+                 .agg(F.count("*").alias("known"), F.count_if(F.col("word") != FIELD).alias("constant"), F.sum(F.xxhash64("place", "word") % (1 << 40)).alias("words"))
+                 .where((F.col("known") >= similarity * F.col("size")) & (2 * F.col("constant") >= F.col("size")))
                  .withColumn("template", F.xxhash64("leaf", "known", "words")))
     templates = stored(templates.select("doc_id", "text_hash", "line", "template"), "templates")
     recurring = (templates.select("template", "doc_id").distinct().groupBy("template")
