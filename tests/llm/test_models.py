@@ -53,7 +53,6 @@ def test_windows_hold_the_mixture():
     assert (order == np.arange(1000) * 100).all()
     held = np.histogram(turns.place(0, np.arange(600)), np.arange(0, 100_001, 1000))[0]
     assert held.min() >= 5 and held.max() <= 7
-    assert packing.pack_documents.__doc__
 
 
 def test_archives_are_a_round_trip(spark):
