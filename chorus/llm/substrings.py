@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.minhash import _mixed
+from chorus.llm.minhash import _STEP, _mixed
 from chorus.llm.scratch import python_workers, small_side, stored
 
 WORD = 8
@@ -31,6 +31,8 @@ WORD = 8
 BUCKET_BYTES = 16 << 20
 #: Text bytes whose stretches are packed together before the shuffle.
 PACKED_BYTES = 8 << 20
+#: Text bytes whose minimisers are found together.
+BLOCK_BYTES = 32 << 10
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -38,24 +40,57 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
     """Cut joined texts that end at ``ends`` into stretches.
 
     Returns the text, first byte, last string's first byte, and minimiser's
-    place of each stretch. ``data`` holds fewer than 2**28 bytes.
+    place of each stretch. The bytes are read in blocks that fit in a
+    processor's cache; a stretch that crosses blocks counts as two.
     """
-    grams = data.astype(np.uint64)
-    for width in (1, 2, 4):
-        grams = grams[:-width] | grams[width:] << np.uint64(8 * width)
-    best = _mixed(grams) & ~_PLACE | np.arange(len(grams), dtype=np.uint64)
-    span, reach = length - WORD + 1, 1
-    while 2 * reach <= span:
-        best, reach = np.minimum(best[:-reach], best[reach:]), 2 * reach
-    if reach < span:
-        best = np.minimum(best[:reach - span], best[span - reach:])
-    anchor = (best & _PLACE).astype(np.int64)
-    text = np.searchsorted(ends, np.arange(len(anchor)), side="right")
-    inside = np.flatnonzero(np.arange(len(anchor)) + length <= ends[text])
-    anchor, text = anchor[inside], text[inside]
-    fresh = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-    last = np.r_[fresh[1:], len(inside)][:len(fresh)] - 1
-    return text[fresh], inside[fresh], inside[last], anchor[fresh]
+    span, found = length - WORD + 1, []
+    for start in range(0, len(data) - length + 1, BLOCK_BYTES):
+        grams = data[start:start + BLOCK_BYTES + length - 1].astype(np.uint64)
+        for width in (1, 2, 4):
+            grams = grams[:-width] | grams[width:] << np.uint64(8 * width)
+        best, reach = _mixed(grams) & ~_PLACE | np.arange(len(grams), dtype=np.uint64), 1
+        while 2 * reach <= span:
+            best, reach = np.minimum(best[:-reach], best[reach:]), 2 * reach
+        if reach < span:
+            best = np.minimum(best[:reach - span], best[span - reach:])
+        low, high = np.searchsorted(ends, [start, start + len(best) - 1], side="right")
+        limits = np.minimum(ends[low:high + 1], start + len(best))
+        end = np.repeat(ends[low:high + 1], np.diff(limits, prepend=start))
+        inside = np.flatnonzero(np.arange(start, start + len(best)) + length <= end)
+        anchor = (best[inside] & _PLACE).astype(np.int64)
+        fresh = np.flatnonzero(np.diff(anchor, prepend=-1))
+        last = np.r_[fresh[1:], len(inside)][:len(fresh)] - 1
+        found.append(np.stack([inside[fresh], inside[last], anchor[fresh]]) + start)
+    begin, last, anchor = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+    return np.searchsorted(ends, begin, side="right"), begin, last, anchor
+
+
+def _shared(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether several owners have a row's key."""
+    _, code = np.unique(keys, return_inverse=True)
+    least, most = np.full(len(owner), np.iinfo(np.int64).max), np.full(len(owner), np.iinfo(np.int64).min)
+    np.minimum.at(least, code, owner)
+    np.maximum.at(most, code, owner)
+    return least[code] < most[code]
+
+
+def likely_repeats(symbols: np.ndarray, begin: np.ndarray, end: np.ndarray, anchor: np.ndarray, owner: np.ndarray,
+                   length: int) -> np.ndarray:
+    """Stretches that may share a string with another owner's; all that do are among them.
+
+    Stretch i holds ``symbols[begin[i]:end[i]]``, its minimiser begins at
+    ``anchor[i]``. A shared string reaches half its other bytes beyond the minimiser on one
+    side at least, so the two stretches agree that far.
+    """
+    half, likely = (length - WORD) // 2, np.zeros(len(owner), bool)
+    for shift in (0, -half):
+        start = anchor + shift
+        whole = np.flatnonzero((start >= begin) & (start + WORD + half <= end))
+        keys = np.zeros(len(whole), np.uint64)
+        for k in [*range(0, half, WORD), half]:
+            keys = _mixed(keys * _STEP + symbols[(start[whole] + k)[:, None] + np.arange(WORD)].view(np.uint64).ravel())
+        likely[whole] |= _shared(keys, owner[whole])
+    return np.flatnonzero(likely)
 
 
 def earlier_strings(columns: np.ndarray, owner: np.ndarray, first: np.ndarray, last: np.ndarray,
@@ -160,32 +195,31 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     def searched(table: pa.Table) -> pa.Table:
         parts = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in table.column("packed")]
         whole = pa.concat_tables(parts).combine_chunks()
-        doc, begin, ahead = (whole.column(c).to_numpy() for c in ("doc_id", "begin", "ahead"))
+        doc, variant, begin, ahead = (whole.column(c).to_numpy() for c in ("doc_id", "text_hash", "begin", "ahead"))
         strings = whole.column("bytes").chunk(0)
         at = np.frombuffer(strings.buffers()[1], np.int32)[:len(doc) + 1].astype(np.int64)
         symbols, sizes = np.frombuffer(strings.buffers()[2], np.uint8), np.diff(at)
-        # Only minimisers that two documents share can bring a repeat.
-        words = symbols[(at[:-1] + ahead)[:, None] + np.arange(WORD)].view(np.uint64).ravel()
-        _, code = np.unique(words, return_inverse=True)
-        least, most = np.full(len(doc), np.iinfo(np.int64).max), np.full(len(doc), np.iinfo(np.int64).min)
+        # Of equal stretches, only the first document's are sorted; the others are repeats as they are.
+        code = strings.dictionary_encode().indices.to_numpy()
+        least = np.full(len(doc), np.iinfo(np.int64).max)
         np.minimum.at(least, code, doc)
-        np.maximum.at(most, code, doc)
-        own = np.flatnonzero(least[code] < most[code])
-        if not len(own):
-            return table_of([], [], [], [])
-        first = anchor - ahead[own].astype(np.int64)
-        columns = np.zeros((width, len(own)), np.uint8)
-        for column in range(width):
-            inside = np.flatnonzero((first <= column) & (column < first + sizes[own]))
-            columns[column, inside] = symbols[at[own[inside]] + column - first[inside]]
-        low, high = earlier_strings(columns, doc[own], first, first + sizes[own] - length, length)
-        found = np.flatnonzero(low >= 0)
-        start = begin[own[found]] - first[found]
-        return table_of(doc[own[found]], whole.column("text_hash").to_numpy()[own[found]], start + low[found], start + high[found] + length)
-
-    def table_of(doc, variant, begin, end) -> pa.Table:
-        return pa.table({"doc_id": pa.array(doc, pa.int64()), "text_hash": pa.array(variant, pa.int32()),
-                         "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64())})
+        copy = np.flatnonzero(doc > least[code])
+        spans = [(copy, begin[copy], begin[copy] + sizes[copy])]
+        own = np.flatnonzero(doc == least[code])
+        own = own[likely_repeats(symbols, at[own], at[own + 1], at[own] + ahead[own], doc[own], length)]
+        if len(own):
+            first = anchor - ahead[own].astype(np.int64)
+            columns = np.zeros((width, len(own)), np.uint8)
+            for column in range(width):
+                inside = np.flatnonzero((first <= column) & (column < first + sizes[own]))
+                columns[column, inside] = symbols[at[own[inside]] + column - first[inside]]
+            low, high = earlier_strings(columns, doc[own], first, first + sizes[own] - length, length)
+            found = np.flatnonzero(low >= 0)
+            start = begin[own[found]] - first[found]
+            spans.append((own[found], start + low[found], start + high[found] + length))
+        row, start, end = (np.concatenate(x) for x in zip(*spans))
+        return pa.table({"doc_id": pa.array(doc[row], pa.int64()), "text_hash": pa.array(variant[row], pa.int32()),
+                         "begin": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64())})
 
     found = (texts.mapInArrow(packed, "bucket int, packed binary").groupBy("bucket")
              .applyInArrow(searched, "doc_id long, text_hash int, begin long, end long"))
