@@ -62,7 +62,8 @@ def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, reca
             yield pa.RecordBatch.from_arrays([kept.column("key"), kept.column("digest"), lists], ["key", "digest", "bands"])
 
     key = texts.schema["key"].dataType
-    keyed = texts.select("key", "text", _digest(F.col("text")).alias("digest"))
+    # Behind explode, the digest is computed once and not again in every filter and join on it.
+    keyed = texts.select("key", "text", F.explode(F.array(_digest(F.col("text")))).alias("digest"))
     marks = stored(keyed.where("digest is not null").mapInArrow(
         signed, f"key {key.simpleString()}, digest binary, bands array<long>"), "signatures")
 
