@@ -16,7 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import (activity, distribution, environment, incremental, network,
+from chorus.operators import (activity, distribution, ecology, environment, incremental, network,
                               occurrences, quality, species, station)
 from chorus import schemas
 from chorus.plans import report, sync
@@ -199,6 +199,28 @@ def detection_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int =
     return environment.time_gaps(_read(spark, base_dir, "detections"), threshold_seconds)
 
 
+# ---- ecology ----------------------------------------------------------------
+
+def detection_bouts(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Singing bouts: detections of a species with no longer pause than the gap."""
+    return ecology.detection_bouts(_read(spark, base_dir, "detections"), gap_seconds)
+
+
+def seasonal_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly species probabilities from each station's own history."""
+    return ecology.seasonal_model(_read(spark, base_dir, "detections"))
+
+
+def species_phenology(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each species arrived, peaked and left, per station and year."""
+    return ecology.species_phenology(_read(spark, base_dir, "detections"))
+
+
+def station_diversity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly diversity figures per station."""
+    return ecology.station_diversity(_read(spark, base_dir, "detections"))
+
+
 # ---- network ----------------------------------------------------------------
 
 def network_top_species(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -410,6 +432,15 @@ def occurrence_legend(spark: SparkSession, base_dir: str, limit: int = 100) -> D
     return occurrences.occurrence_legend(occurrence_points(spark, base_dir, limit))
 
 
+def occurrence_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the detections as occurrence records with coordinates and return the table."""
+    path = f"{work_path(spark, 'occurrence-export')}/occurrences"
+    records = occurrences.detected_occurrences(
+        _read(spark, base_dir, "detections"), landed.station_overview(_read(spark, base_dir, "api_responses")))
+    store.write_table(records, path, overwrite="static")
+    return spark.read.schema(records.schema).parquet(path)
+
+
 # ---- stores -------------------------------------------------------------------
 
 def store_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -453,6 +484,14 @@ def detection_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*schemas.DETECTION_COLUMNS)
 
 
+def detection_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge all landed detection pages, late nodes and corrections included, into a copy of the stored history."""
+    out = sync.sync_detections(spark, _sync_paths(spark, "detection-backfill"),
+                               _read(spark, base_dir, "detection_pages"), _read(spark, base_dir, "api_responses"),
+                               seed=_read(spark, base_dir, "detections"), stored_lineage=True, lateness_seconds=None)
+    return out.select(*schemas.DETECTION_COLUMNS)
+
+
 def environment_sync(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Merge the landed sensor pages into a copy of the stored readings."""
     paths = _sync_paths(spark, "environment-sync")

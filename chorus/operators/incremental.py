@@ -44,22 +44,24 @@ def earliest_bounds(overview: DataFrame) -> DataFrame:
 
 
 def new_detections(nodes: DataFrame, stored: DataFrame, overview: DataFrame,
-                   lateness_seconds: int = 0) -> DataFrame:
-    """Nodes newer than the station's stored mark (less ``lateness``) and not
-    before its first detection date; either bound may be absent."""
+                   lateness_seconds: int | None = 0) -> DataFrame:
+    """Nodes newer than the station's stored mark (less ``lateness_seconds``; None
+    lets in any age) and not before its first detection date; either bound may be absent."""
     return nodes_after(nodes, station_marks(stored).select("stationId", "latest"),
                        earliest_bounds(overview), lateness_seconds)
 
 
 def nodes_after(nodes: DataFrame, marks: DataFrame, bounds: DataFrame,
-                lateness_seconds: int = 0) -> DataFrame:
+                lateness_seconds: int | None = 0) -> DataFrame:
     """The rule of :func:`new_detections` for given marks (stationId, latest)
     and bounds (stationId, earliest)."""
-    joined = nodes.join(marks, "stationId", "left").join(bounds, "stationId", "left")
+    after_first = F.col("earliest").isNull() | (F.col("timestamp") >= F.col("earliest"))
+    possible = nodes.join(bounds, "stationId", "left").filter(after_first).select(*nodes.columns)
+    if lateness_seconds is None:
+        return possible
     floor = F.col("latest") - F.make_dt_interval(secs=F.lit(lateness_seconds))
     after_mark = F.col("latest").isNull() | (F.col("timestamp") > floor)
-    after_first = F.col("earliest").isNull() | (F.col("timestamp") >= F.col("earliest"))
-    return joined.filter(after_mark & after_first).select(*nodes.columns)
+    return possible.join(marks, "stationId", "left").filter(after_mark).select(*nodes.columns)
 
 
 def late_detections(nodes: DataFrame, stored: DataFrame) -> DataFrame:

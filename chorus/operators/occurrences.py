@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from chorus.functions.text import text_or_na
 
 
+def detected_occurrences(detections: DataFrame, stations: DataFrame) -> DataFrame:
+    """Stored detections as occurrence records: one per station, scientific name and UTC date.
+
+    ``stations`` has one row per station with ``lat`` and ``lon``; stations
+    without both, and detections without a scientific name, are left out.
+    """
+    records = detections.filter(F.col("scientificName").isNotNull()).groupBy(
+        "stationId", F.col("scientificName").alias("species"), F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("detections"), F.max("probability").alias("maxProbability"))
+    placed = stations.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("stationId", "lat", "lon")
+    return records.join(placed, "stationId").select(
+        "stationId", F.substring_index("species", " ", 1).alias("genus"), "species",
+        F.date_format("date", "yyyy-MM-dd").alias("eventDate"),
+        F.col("lon").cast("double").alias("decimalLongitude"), F.col("lat").cast("double").alias("decimalLatitude"),
+        F.lit("MACHINE_OBSERVATION").alias("basisOfRecord"), "detections", "maxProbability")
+
+
 def most_recorded_genus(occurrences: DataFrame) -> DataFrame:
     """One row: the genusKey with most records (ties: the smallest key)."""
     counts = occurrences.filter(F.col("genusKey").isNotNull()) \

@@ -6,9 +6,9 @@ under their own names and states the rows a Spark report must return.
 
 from __future__ import annotations
 
-from chorus.operators import activity_sql, environment_sql, network_sql, species_sql
+from chorus.operators import activity_sql, ecology_sql, environment_sql, network_sql, species_sql
 
-_MODULES = (species_sql, activity_sql, environment_sql, network_sql)
+_MODULES = (species_sql, activity_sql, environment_sql, network_sql, ecology_sql)
 
 
 def oracle_queries() -> dict[str, str]:

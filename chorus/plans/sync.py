@@ -116,7 +116,7 @@ def merge_detections(stored: DataFrame, new_nodes: DataFrame,
 
 
 def new_detection_nodes(pages: DataFrame, stored: DataFrame, responses: DataFrame,
-                        marks: DataFrame | None = None, lateness_seconds: int = 0) -> DataFrame:
+                        marks: DataFrame | None = None, lateness_seconds: int | None = 0) -> DataFrame:
     """Accepted nodes newer than the station's mark and not before its first
     detection. ``marks`` (stationId, latest) overrides the store's marks."""
     nodes = landed.detection_nodes(pages)
@@ -205,7 +205,7 @@ def replace_touched_months(spark: SparkSession, path: str, schema, staged: DataF
 def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
                     responses: DataFrame, seed: DataFrame | None = None,
                     marks: DataFrame | None = None, stored_lineage: bool = False,
-                    lateness_seconds: int = 0) -> DataFrame:
+                    lateness_seconds: int | None = 0) -> DataFrame:
     """Merge landed detection pages into the store at ``paths.store``.
 
     A store that does not exist yet is created from ``seed`` (the stored
@@ -213,6 +213,8 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
     updated in place: only the months touched by new nodes, or by stored rows
     they replace, are rewritten. ``lateness_seconds`` lets in nodes that much older
     than the station's mark, for pages that land after newer ones were merged.
+    With None, nodes of any age are merged, which repairs a store from all its pages;
+    set ``stored_lineage`` as well, so that no older page undoes a later one.
     Returns the store as a DataFrame.
     """
     record_rejects(rejected_rows(pages, "detection_pages"), paths.rejects)

@@ -59,14 +59,14 @@ def expected_new_detections(folder, lateness=0):
     return out
 
 
-def expected_detection_sync(folder):
+def expected_detection_sync(folder, lateness=0):
     cols = schemas.DETECTION_COLUMNS
     best = {}
     for r in _stored(folder, "detections"):
         key = (0, (False, None), (False, None)) + bf.nulls_low([r[c] for c in cols[1:]])
         if r["id"] not in best or key > best[r["id"]][0]:
             best[r["id"]] = (key, r)
-    for n in expected_new_detections(folder):
+    for n in expected_new_detections(folder, lateness):
         key = (1, (True, n["fetchedAt"]), (True, n["position"])) + bf.nulls_low([n[c] for c in cols[1:]])
         if n["id"] not in best or key > best[n["id"]][0]:
             best[n["id"]] = (key, n)
@@ -109,6 +109,20 @@ def test_detection_sync(spark, folder):
     assert got == want, compare.diff(got, want)
 
 
+def test_detection_backfill(spark, folder, scratch):
+    df = jobs.detection_backfill(spark, folder)
+    want = _bag(expected_detection_sync(folder, 10**9), df.columns)
+    got = compare.spark_rows(df)
+    assert got == want, compare.diff(got, want)
+    # After the strict sync, and run again, it leaves the same store.
+    paths = sync.SyncPaths(f"{scratch}/store", f"{scratch}/rejects")
+    landed = [read_table(spark, folder, t) for t in ("detection_pages", "api_responses")]
+    sync.sync_detections(spark, paths, *landed, seed=read_table(spark, folder, "detections"))
+    for _ in range(2):
+        out = sync.sync_detections(spark, paths, *landed, stored_lineage=True, lateness_seconds=None)
+        assert compare.spark_rows(out.select(*df.columns)) == want
+
+
 def test_environment_sync(spark, folder):
     cols = schemas.ENVIRONMENT_COLUMNS
     stored = _stored(folder, "environment")
