@@ -1,12 +1,29 @@
-"""Removal of paragraphs that repeat, exactly or nearly, anywhere in the corpus."""
+"""Removal of paragraphs and passages that repeat, exactly or nearly, anywhere in the corpus.
+
+Whole paragraphs are compared first. A passage inside a longer paragraph is found
+by cutting what stays at places that its own words set, so that it falls into the
+same parts wherever it stands.
+"""
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chorus.llm.scratch import python_workers, small_side, stored
 from chorus.llm.similar_texts import group_similar
 
+#: Words on either side that decide whether a sentence is cut at a word.
+REACH = 8
+_SENTENCE_END = re.compile(r"""(?:(?<=[.!?…؟।])|(?<=[.!?…]["'”’»)]))\s+""")
+_WORD = re.compile(r"\S+")
+
 
 def repeated_paragraphs(documents: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999,
                         breaks: str = "\n") -> DataFrame:
@@ -31,14 +48,86 @@ def repeated_paragraphs(documents: DataFrame, words: int = 5, threshold: float =
                     F.col("group.paragraph").alias("first_paragraph")))
 
 
+def cut_places(text: str, words: int = 5) -> list[int]:
+    """Where the parts of a paragraph begin.
+
+    Parts are sentences; neighbours of fewer than ``words`` words are one part. A
+    long sentence is cut further, before each word whose hash is the least among
+    the ``REACH`` words on either side.
+    """
+    places, short = [], False
+    begins = [0, *(m.end() for m in _SENTENCE_END.finditer(text))]
+    for begin, end in zip(begins, [*begins[1:], len(text)]):
+        count = len(text[begin:end].split())
+        if not (short and count < words):
+            places.append(begin)
+        short = count < words
+        if count > 2 * REACH + 1:
+            found = list(_WORD.finditer(text, begin, end))
+            own = [m[0].lower() for m in found]
+            hashes = np.array([zlib.crc32(f"{a} {b}".encode("utf-8", "surrogatepass")) for a, b in zip(own, own[1:])])
+            around = np.lib.stride_tricks.sliding_window_view(hashes, 2 * REACH + 1)
+            places += [found[i + REACH].start() for i in np.flatnonzero(around.argmin(axis=1) == REACH).tolist()]
+    return places
+
+
+def repeated_passages(documents: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999,
+                      breaks: str = "\n") -> DataFrame:
+    """List the paragraphs that repeat an earlier one, and repeated parts of the others.
+
+    Whole paragraphs are those of :func:`repeated_paragraphs`. The paragraphs that
+    stay are cut (see :func:`cut_places`), and their parts of ``words`` words or
+    more compared in the same way.
+
+    Returns the columns of :func:`repeated_paragraphs`, and start, length and
+    first_start: the place of a part in its paragraph and of the first one in
+    its own, in characters. They are null for whole paragraphs.
+    """
+    python_workers(documents.sparkSession)
+    whole = stored(repeated_paragraphs(documents, words, threshold, recall, breaks), "repeated-paragraphs")
+    gone = small_side(whole.select(F.col("doc_id").alias("_doc"), F.col("paragraph").alias("_paragraph")))
+    lines = documents.select("doc_id", F.posexplode(F.split("text", breaks)).alias("paragraph", "text"))
+    staying = lines.join(gone, lines.doc_id.eqNullSafe(gone._doc) & (lines.paragraph == gone._paragraph), "left_anti")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, parts = [], [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                places = cut_places(text, words)
+                for begin, end in zip(places, [*places[1:], len(text)]):
+                    if len(text[begin:end].split()) >= words:
+                        rows.append(row)
+                        starts.append(begin)
+                        parts.append(text[begin:end])
+            own = batch.select(["doc_id", "paragraph"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(starts, pa.int32()), pa.array(parts, pa.string())],
+                                             ["doc_id", "paragraph", "start", "text"])
+
+    key = documents.schema["doc_id"].dataType.simpleString()
+    parts = stored(staying.mapInArrow(cut, f"doc_id {key}, paragraph int, start int, text string"), "passages")
+    keyed = parts.select(F.struct("doc_id", "paragraph", "start", F.length("text").alias("length")).alias("key"), "text")
+    inside = (group_similar(keyed, words, threshold, recall, most_hashes=64)
+              .where(~F.col("key").eqNullSafe(F.col("group")))
+              .select("key.doc_id", "key.paragraph", F.col("links").alias("n_links"), F.col("group.doc_id").alias("first_doc_id"),
+                      F.col("group.paragraph").alias("first_paragraph"), "key.start", "key.length",
+                      F.col("group.start").alias("first_start")))
+    return whole.withColumns({x: F.lit(None).cast("int") for x in ("start", "length", "first_start")}).union(inside)
+
+
 def drop_paragraphs(documents: DataFrame, repeated: DataFrame, breaks: str = "\n") -> DataFrame:
-    """Remove the listed paragraphs from the texts; all columns stay.
+    """Remove the listed paragraphs, or parts of paragraphs, from the texts; all columns stay.
 
     What is left is joined by line breaks. Rows that share a doc_id lose the
     same paragraphs.
     """
-    gone = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("paragraph").alias("_gone"))
-    left = F.filter(F.split("text", breaks), lambda _, i: ~F.array_contains("_gone", i))
+    if "start" not in repeated.columns:
+        repeated = repeated.withColumns({x: F.lit(None).cast("int") for x in ("start", "length")})
+    gone = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.sort_array(F.collect_set(F.struct("paragraph", "start", "length")), asc=False).alias("_gone"))
+    # From the last part to the first, so that the places of those before it still hold; array_join leaves out nulls.
+    left = F.transform(F.split("text", breaks), lambda line, i: F.aggregate(
+        F.filter("_gone", lambda x: x.paragraph == i), line,
+        lambda text, x: F.when(x.start.isNotNull(), F.overlay(text, F.lit(""), x.start + 1, x.length))))
     return (documents.join(gone, documents.doc_id.eqNullSafe(gone._doc), "left")
             .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
             .select(documents.columns))

@@ -57,8 +57,8 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_document_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paragraphs that repeat an earlier one of the corpus, with where that stands."""
-    return paragraphs.repeated_paragraphs(_table(spark, base_dir, "documents"))
+    """Paragraphs and passages that repeat an earlier one of the corpus, with where that stands."""
+    return paragraphs.repeated_passages(_table(spark, base_dir, "documents"))
 
 
 def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

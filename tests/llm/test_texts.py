@@ -81,6 +81,22 @@ def test_repeated_paragraphs(spark):
         rows[0][1], rows[1][1].split("\n")[0], rows[2][1]]
 
 
+@pytest.mark.parametrize("stop", [".", ""])
+def test_passages_inside_longer_lines(spark, stop):
+    """Made up: two unlike lines that share a passage, with and without sentence ends."""
+    shared = [" ".join(prose(i, 14)) + stop for i in range(50, 56)]
+    lines = [f"{' '.join(prose(i, 80))}{stop} {' '.join(shared)} {' '.join(prose(i + 10, 70))}{stop}" for i in (1, 2)]
+    docs = spark.createDataFrame([(i, f"top {i}\n{line}") for i, line in enumerate(lines)], SCHEMA)
+    assert paragraphs.repeated_paragraphs(docs).count() == 0
+    found = paragraphs.repeated_passages(docs)
+    assert {(r.doc_id, r.paragraph, r.first_doc_id, r.first_paragraph) for r in found.collect()} == {(1, 1, 0, 1)}
+    first, second = (r.text for r in paragraphs.drop_paragraphs(docs, found).orderBy("doc_id").collect())
+    assert first == f"top 0\n{lines[0]}"
+    own = f"top 1\n{lines[1]}".replace(" ".join(shared) + " ", "")
+    assert len(second.split()) - len(own.split()) < (1 if stop else 50)
+    assert set(own.split()) <= set(second.split())
+
+
 def test_template_lines(spark):
     rows = [(i, f"{' '.join(prose(i, 12))}\nPosted by user{i} on page {i} of the blog") for i in range(12)]
     out = line_templates.drop_template_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
