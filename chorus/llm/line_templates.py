@@ -3,9 +3,10 @@
 Lines that a program or a page layout makes share a template and differ in a few
 fields. As in log parsing, a tree of fixed depth sorts the lines: by their
 number of words first, then by their leading words, with words that hold a digit
-taken as variable. Within a leaf, a word seen at its place in few documents is
-a variable field too. What is left of a line is its template, and templates
-that recur across documents are dropped.
+taken as variable. Within a leaf, the words that most documents have at their
+places are a line's template, as many as must be constant; the rarer ones are
+variable fields, however often each value occurs. Templates that recur across
+documents are dropped.
 """
 
 from __future__ import annotations
@@ -33,11 +34,10 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
                    similarity: float = 0.8) -> DataFrame:
     """List the lines to drop: doc_id, text_hash and dropped (their numbers from 0).
 
-    A line of at least ``min_words`` words is dropped if ``similarity`` of its
-    words belong to a template that ``min_documents`` documents hold, unless it
-    is the template's first line by doc_id and number. At least half of its words
-    must be constant, so tables of numbers are no templates. ``text_hash`` tells rows
-    apart that repeat a doc_id with other texts.
+    A line of at least ``min_words`` words is dropped if ``similarity`` of its words belong to a template that
+    ``min_documents`` documents hold, unless it is the template's first line by
+    doc_id and number. At least half of its words must be constant, so tables of
+    numbers are no templates. ``text_hash`` tells rows apart that repeat a doc_id with other texts.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
     leaf = lambda line: F.when(_word_count(line) >= min_words, F.xxhash64(
@@ -54,13 +54,19 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
     placed = held.select("doc_id", "text_hash", "line", "leaf", F.size("words").alias("size"),
                          F.posexplode("words").alias("place", "word"))
     fixed = (placed.select("doc_id", "leaf", "place", "word").distinct()
-             .groupBy("leaf", "place", "word").count().where(F.col("count") >= min_documents).drop("count"))
-    # The words of a line that are no variable fields, in order, are its template.
-    templates = (placed.join(fixed, ["leaf", "place", "word"])
-                 .groupBy("doc_id", "text_hash", "line", "leaf", "size")
-                 .agg(F.count("*").alias("known"), F.count_if(F.col("word") != FIELD).alias("constant"), F.sum(F.xxhash64("place", "word") % (1 << 40)).alias("words"))
-                 .where((F.col("known") >= similarity * F.col("size")) & (2 * F.col("constant") >= F.col("size")))
-                 .withColumn("template", F.xxhash64("leaf", "known", "words")))
+             .groupBy("leaf", "place", "word").agg(F.count("*").alias("held")).where(F.col("held") >= min_documents))
+    # Counts are the same for all lines of a leaf, so lines that share a template choose the same words.
+    known = (placed.join(fixed, ["leaf", "place", "word"])
+             .groupBy("doc_id", "text_hash", "line", "leaf", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("held", (F.col("word") != FIELD).alias("constant"),
+                                                       F.xxhash64("place", "word").alias("hash"))), asc=False).alias("known")))
+    enough = F.ceil(similarity * F.col("size")).cast("int")
+    half = F.ceil(F.col("size") / 2).cast("int")
+    # The count down to which words are needed; null if the line has too few.
+    least = F.least(F.get("known.held", enough - 1), F.get(F.filter("known", lambda x: x.constant).held, half - 1))
+    templates = (known.where((F.size("known") >= enough) & (F.size(F.filter("known", lambda x: x.constant)) >= half))
+                 .withColumn("least", least)
+                 .withColumn("template", F.xxhash64("leaf", F.array_sort(F.filter("known", lambda x: x.held >= F.col("least")).hash))))
     templates = stored(templates.select("doc_id", "text_hash", "line", "template"), "templates")
     recurring = (templates.select("template", "doc_id").distinct().groupBy("template")
                  .agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))

@@ -106,6 +106,14 @@ def test_template_lines(spark):
     assert few.agg(F.sum("n_dropped")).first()[0] == 0
 
 
+def test_templates_with_frequent_field_values(spark):
+    """Made up: 144 lines with two fields of 12 values each, so that each value is frequent and no pair is."""
+    rows = [(12 * i + j, f"Report filed for the c{'abcdefghijkl'[i]} office by n{'abcdefghijkl'[j]} on Monday")
+            for i in range(12) for j in range(12)]
+    out = line_templates.drop_template_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [r.n_dropped for r in out] == [0] + [1] * 143
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_repeated_strings_equal_brute_force(spark, monkeypatch, seed):
     rng = random.Random(seed)
