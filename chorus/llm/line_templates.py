@@ -34,13 +34,14 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
                    similarity: float = 0.8) -> DataFrame:
     """List the lines to drop: doc_id, text_hash and dropped (their numbers from 0).
 
-    A line of at least ``min_words`` words is dropped if ``similarity`` of its words belong to a template that
+    A line is dropped if ``similarity`` of its words belong to a template that
     ``min_documents`` documents hold, unless it is the template's first line by
     doc_id and number. At least half of its words must be constant, so tables of
-    numbers are no templates. ``text_hash`` tells rows apart that repeat a doc_id with other texts.
+    numbers are no templates; in lines of fewer than ``min_words`` words, all
+    must be. ``text_hash`` tells rows apart that repeat a doc_id with other texts.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
-    leaf = lambda line: F.when(_word_count(line) >= min_words, F.xxhash64(
+    leaf = lambda line: F.when(line != "", F.xxhash64(
         _word_count(line), _numbers_masked(F.substring_index(line, " ", depth))))
     # A document counts once for each leaf, so repeats within it make nothing common.
     leaves = rows.select(F.explode(F.array_distinct(F.transform("lines", lambda x: leaf(F.trim(x))))).alias("leaf"))
@@ -60,8 +61,9 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
              .groupBy("doc_id", "text_hash", "line", "leaf", "size")
              .agg(F.sort_array(F.collect_list(F.struct("held", (F.col("word") != FIELD).alias("constant"),
                                                        F.xxhash64("place", "word").alias("hash"))), asc=False).alias("known")))
-    enough = F.ceil(similarity * F.col("size")).cast("int")
-    half = F.ceil(F.col("size") / 2).cast("int")
+    short = F.col("size") < min_words
+    enough = F.when(short, F.col("size")).otherwise(F.ceil(similarity * F.col("size"))).cast("int")
+    half = F.when(short, F.col("size")).otherwise(F.ceil(F.col("size") / 2)).cast("int")
     # The count down to which words are needed; null if the line has too few.
     least = F.least(F.get("known.held", enough - 1), F.get(F.filter("known", lambda x: x.constant).held, half - 1))
     templates = (known.where((F.size("known") >= enough) & (F.size(F.filter("known", lambda x: x.constant)) >= half))

@@ -114,6 +114,13 @@ def test_templates_with_frequent_field_values(spark):
     assert [r.n_dropped for r in out] == [0] + [1] * 143
 
 
+def test_short_lines_are_templates_if_constant(spark):
+    rows = [(i, f"{' '.join(prose(i, 12))}\n\nAll rights reserved.\nPage {i}\n{i}") for i in range(12)]
+    out = line_templates.drop_template_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert out[0].text == rows[0][1]
+    assert all(r.text == rows[r.doc_id][1].replace("All rights reserved.\n", "") for r in out[1:])
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_repeated_strings_equal_brute_force(spark, monkeypatch, seed):
     rng = random.Random(seed)
