@@ -5,7 +5,9 @@ quanta: a queue whose share of a window is no whole number of quanta carries
 the rest to the next window. The turn at which a quantum is served depends only
 on its place in its queue and on the queues' weights, so every document finds
 its windows by itself. No task waits for another, deficits carry across
-windows and partitions alike, and no token is shuffled.
+windows and partitions alike. With up to ``MOST_QUEUES`` sources each task works
+out the turns itself and no token is shuffled; with more, the turns of all
+quanta are sorted once into a table and joined to the documents.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from chorus.llm.tokens import encoder_for
 
 #: Weights are whole numbers up to this, so that turns compare exactly in 64 bits.
 WEIGHT_STEPS = 1 << 20
-#: Queues at most; with more sources, sources share queues by hash.
+#: Queues up to which every task works out all turns itself.
 MOST_QUEUES = 256
 
 
@@ -76,12 +78,16 @@ class Turns:
         return total
 
 
-def pieces_of(turns: Turns, queue: int, first: int, length: int, window: int) -> tuple[np.ndarray, ...]:
-    """Start, length and place of the pieces of a document at ``first`` in its queue."""
-    quantum = turns.quantum
-    number = np.arange(first // quantum, (first + length - 1) // quantum + 1)
+def quanta_of(first: int, length: int, quantum: int) -> np.ndarray:
+    """Numbers of the quanta that hold a document at ``first`` in its queue."""
+    return np.arange(first // quantum, (first + length - 1) // quantum + 1)
+
+
+def pieces_of(served: np.ndarray, quantum: int, first: int, length: int, window: int) -> tuple[np.ndarray, ...]:
+    """Start, length and place of the pieces of a document; ``served`` has the places of its quanta."""
+    number = quanta_of(first, length, quantum)
     begin = np.maximum(number * quantum, first)
-    place = turns.place(queue, number) + begin - number * quantum
+    place = served + begin - number * quantum
     size = np.minimum((number + 1) * quantum, first + length) - begin
     # A quantum that crosses windows is cut; one is never longer than a window.
     inside = np.minimum(size, window - place % window)
@@ -97,6 +103,38 @@ def pieces_of(turns: Turns, queue: int, first: int, length: int, window: int) ->
     return begin[heads] - first, np.add.reduceat(size, heads), place[heads]
 
 
+def sorted_turns(totals: DataFrame, weights: Mapping[str, float] | None, quantum: int) -> DataFrame:
+    """The places of all quanta, as :class:`Turns` gives them: queue, number and place.
+
+    ``totals`` has the tokens of each queue. The quanta are sorted across the
+    cluster and their sizes added up, first within each range of turns.
+    """
+    spark = totals.sparkSession
+    if weights:
+        wanted = spark.createDataFrame([(k, float(v)) for k, v in weights.items()], "queue string, share double")
+        totals = totals.join(F.broadcast(wanted), "queue", "left").fillna(0.0, ["share"])
+    else:
+        totals = totals.withColumn("share", F.col("tokens").cast("double"))
+    totals = stored(totals, "queues")
+    most = max(totals.agg(F.max("share")).first()[0] or 0.0, 1e-300)
+    weight = F.greatest(F.lit(1.0), F.rint(F.col("share") / most * WEIGHT_STEPS))
+    quanta = totals.select("queue", "tokens", weight.alias("weight"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.ceil(F.col("tokens") / quantum) - 1)).alias("number"))
+    order = ["turn", "queue", "number"]
+    ranged = stored(quanta.select(
+        ((2 * F.col("number") + 1) / F.col("weight")).alias("turn"), "queue", "number",
+        F.least(F.lit(quantum), F.col("tokens") - F.col("number") * quantum).alias("size"))
+        .repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "quanta")
+    before, bases = 0, []
+    for part in ranged.groupBy("range").agg(F.sum("size").alias("size")).orderBy("range").collect():
+        bases.append((part.range, before))
+        before += part.size
+    served = F.sum("size").over(Window.partitionBy("range").orderBy(*order)) - F.col("size")
+    return (ranged.withColumn("served", served)
+            .join(F.broadcast(spark.createDataFrame(bases, "range int, base long")), "range")
+            .select("queue", "number", (F.col("base") + F.col("served")).alias("place")))
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, quantum: int = 128,
                    weights: Mapping[str | None, float] | None = None, end_id: int = 0) -> DataFrame:
     """Pack all documents into windows of ``window`` tokens, mixed by source.
@@ -117,27 +155,24 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, qua
     encoded = stored(encode_documents(documents, tokenizer, end_id), "encoded")
     length = (F.octet_length("ids") / 4).cast("long")
     sizes = encoded.groupBy("queue", "part").agg(F.sum(length).alias("tokens"))
-    names = [r.queue for r in sizes.select("queue").distinct().limit(MOST_QUEUES + 1).collect()]
-    shared = len(names) > MOST_QUEUES
-    lane = F.pmod(F.xxhash64("queue"), F.lit(MOST_QUEUES)).cast("string") if shared else F.col("queue")
-    sizes = sizes.withColumn("lane", lane)
-    totals = sorted((r.lane, r.tokens) for r in sizes.groupBy("lane").agg(F.sum("tokens").alias("tokens")).collect())
-    tokens = np.array([t for _, t in totals], np.int64)
-    share = tokens.astype(float)
-    if weights and not shared:
-        wanted = {"" if k is None else f"={k}": v for k, v in weights.items()}
-        share = np.array([wanted.get(name, 0.0) for name, _ in totals], float)
+    totals = sizes.groupBy("queue").agg(F.sum("tokens").alias("tokens"))
+    wanted = {"" if k is None else f"={k}": v for k, v in (weights or {}).items()}
+    few = sorted((r.queue, r.tokens) for r in totals.limit(MOST_QUEUES + 1).collect())
+    many = len(few) > MOST_QUEUES
+    tokens = np.array([t for _, t in few], np.int64)
+    share = np.array([wanted.get(name, 0.0) for name, _ in few], float) if wanted else tokens.astype(float)
     steps = np.maximum(1, np.rint(share / max(share.max(initial=0), 1e-300) * WEIGHT_STEPS)).astype(np.int64)
-    lanes = {name: i for i, (name, _) in enumerate(totals)}
+    queues = {name: i for i, (name, _) in enumerate(few)}
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = Turns(tokens, steps, quantum)
+        turns = None if many else Turns(tokens, steps, quantum)
         for batch in batches:
             rows, starts, lengths, places, ids, whole = [], [], [], [], [], []
-            for i, (text_ids, lane_name, first) in enumerate(zip(
-                    *(batch.column(c).to_pylist() for c in ("ids", "lane", "first")))):
+            for i, (text_ids, queue, first, served) in enumerate(zip(
+                    *(batch.column(c).to_pylist() for c in ("ids", "queue", "first", "served")))):
                 n = len(text_ids) // 4
-                start, size, place = pieces_of(turns, lanes[lane_name], first, n, window)
+                own = np.array(served, np.int64) if many else turns.place(queues[queue], quanta_of(first, n, quantum))
+                start, size, place = pieces_of(own, quantum, first, n, window)
                 rows += [i] * len(start)
                 whole += [n] * len(start)
                 starts.append(start)
@@ -152,11 +187,20 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, qua
                      pa.array(place // window), pa.array(place % window)],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    earlier = (Window.partitionBy("lane").orderBy("part", "queue")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    bases = stored(sizes.select("queue", "part", "lane", (F.sum("tokens").over(earlier) - F.col("tokens")).alias("base")), "bases")
+    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bases = stored(sizes.select("queue", "part", (F.sum("tokens").over(earlier) - F.col("tokens")).alias("base")), "bases")
     placed = encoded.join(small_side(bases), ["queue", "part"]).select(
-        "doc_id", "ids", "lane", (F.col("base") + F.col("before")).alias("first"))
+        "doc_id", "ids", "queue", (F.col("base") + F.col("before")).alias("first"))
+    if many:
+        # Every document has a token, so its queue and its place there tell it apart.
+        last = F.col("first") + length - 1
+        held = placed.select("queue", "first", F.explode(F.sequence(
+            F.floor(F.col("first") / quantum), F.floor(last / quantum))).alias("number"))
+        served = (held.join(sorted_turns(totals, wanted, quantum), ["queue", "number"]).groupBy("queue", "first")
+                  .agg(F.array_sort(F.collect_list(F.struct("number", "place"))).place.alias("served")))
+        placed = placed.join(served, ["queue", "first"])
+    else:
+        placed = placed.withColumn("served", F.lit(None).cast("array<long>"))
     key = documents.schema["doc_id"].dataType.simpleString()
     return placed.mapInArrow(packed, f"doc_id {key}, start long, length long, ids binary, doc_tokens long, "
                                      "sequence_id long, offset long")

@@ -47,6 +47,15 @@ def test_packing_is_a_round_trip(spark, odd_documents, tokenizer, weights):
     assert (full.iloc[:-1] == 1024).all() and full.iloc[-1] <= 1024 and list(full.index) == list(range(len(full)))
 
 
+@pytest.mark.parametrize("weights", [None, {"s1": 5, "s2": 1, None: 2}])
+def test_many_sources_are_packed_as_few(spark, tokenizer, monkeypatch, weights):
+    rows = [(i, f"text number {i} " * (i * 7 % 90), f"s{i % 6}" if i % 7 else None) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4, "doc_id")
+    few = packing.pack_documents(docs, tokenizer, weights=weights).collect()
+    monkeypatch.setattr(packing, "MOST_QUEUES", 3)
+    assert sorted(packing.pack_documents(docs, tokenizer, weights=weights).collect()) == sorted(few)
+
+
 def test_windows_hold_the_mixture():
     turns = packing.Turns(np.array([60_000, 30_000, 10_000]), np.array([6, 3, 1]), 100)
     order = np.sort(np.concatenate([turns.place(q, np.arange(n)) for q, n in enumerate((600, 300, 100))]))
