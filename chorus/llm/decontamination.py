@@ -6,7 +6,7 @@ the training documents are the queries. As in block-max WAND, a block is scored
 only if the highest weights of the passage's terms add up to the threshold;
 this is tested for all passages of a batch at once. Every item that reaches the
 threshold is then checked on its words: both its question and its answer must
-stand in the passage.
+stand in the passage, but for a few edits.
 """
 
 from __future__ import annotations
@@ -49,6 +49,36 @@ def runs(words: list[str], length: int) -> list[str]:
     return [f" {' '.join(words[i:i + length])} " for i in range(max(1, len(words) - length + 1))] if words else []
 
 
+class Sequence:
+    """A row of words to look for in texts, edits allowed."""
+
+    def __init__(self, words: list[str]):
+        self.length, self.places = len(words), {}
+        for i, word in enumerate(words):
+            self.places[word] = self.places.get(word, 0) | 1 << i
+
+    def edits(self, text: list[str], most: int) -> int:
+        """Fewest words to replace, add or leave out so that the row stands in ``text``; over ``most``, any such number.
+
+        This is Myers' bit-parallel search, with words for letters.
+        """
+        present = sum(self.places[word].bit_count() for word in self.places.keys() & set(text))
+        if self.length - present > most:
+            return self.length
+        full, last = (1 << self.length) - 1, 1 << self.length - 1
+        more, less, now, best = full, 0, self.length, self.length
+        for word in text:
+            same = self.places.get(word, 0)
+            down = same | less
+            across = (((same & more) + more) ^ more) | same
+            up, off = less | (full & ~(across | more)), more & across
+            now += bool(up & last) - bool(off & last)
+            best = min(best, now)
+            up, off = up << 1 & full, off << 1 & full
+            more, less = off | (full & ~(down | up)), up & down
+        return best
+
+
 class BenchmarkIndex:
     """Block-max BM25 index of items (id, text); weights are shares of an item's own score."""
 
@@ -57,7 +87,9 @@ class BenchmarkIndex:
         items.sort(key=lambda x: len(x[1]))  # items of one block are of like length
         self.ids = [item for item, _ in items]
         self.parts = [tuple(runs(part, words) for part in question_and_answer(text)) for _, text in items]
+        self.rows = [tuple(Sequence(part) for part in question_and_answer(text)) for _, text in items]
         split = [words_of(text) for _, text in items]
+        self.whole = [Sequence(x) for x in split]
         self.longest = max(map(len, split), default=0)
         self.terms: dict[str, int] = {}
         term, owner = [], []
@@ -84,12 +116,29 @@ class BenchmarkIndex:
             where[held] = np.arange(len(held))
             self.blocks.append((where, scores))
 
+    def overlaps(self, item: int, passage: list[str], overlap: float) -> list[float]:
+        """Shares of an item's question and answer that stand in a passage.
+
+        A share is that of the five-word runs or, if it is too low, of the words
+        that stand in order at one place. One edit in the whole item never counts
+        against a part of two words or more, however short.
+        """
+        found, shares = f" {' '.join(passage)} ", []
+        for runs_of_part, row in zip(self.parts[item], self.rows[item]):
+            share = sum(run in found for run in runs_of_part) / len(runs_of_part) if runs_of_part else 1.0
+            if share < overlap:
+                share = max(share, 1 - row.edits(passage, int((1 - overlap) * row.length + 1e-9)) / row.length)
+            shares.append(share)
+        if min(shares) < overlap < 1 and all(row.length != 1 for row in self.rows[item]) and self.whole[item].edits(passage, 1) <= 1:
+            return [max(share, overlap) for share in shares]
+        return shares
+
     def search(self, texts: list[str | None], threshold: float, overlap: float) -> list[tuple]:
         """Hits as (text number, item id, score, question overlap, answer overlap)."""
         if not self.ids:
             return []
-        # Passages overlap by half, so that one of them holds any item whole.
-        half = max(128, self.longest)
+        # Passages overlap by half, so that one of them holds any item whole, with some words added.
+        half = max(128, self.longest + self.longest // 4)
         split = [words_of(text or "") for text in texts]
         get, size, passages, pairs = self.terms.get, len(self.terms), [], []
         for i, words in enumerate(split):
@@ -122,8 +171,7 @@ class BenchmarkIndex:
                 item = block * BLOCK + column
                 if item >= len(self.ids):
                     continue
-                found = f" {' '.join(split[text][start:start + 2 * half])} "
-                question, answer = (sum(run in found for run in part) / len(part) if part else 1.0 for part in self.parts[item])
+                question, answer = self.overlaps(item, split[text][start:start + 2 * half], overlap)
                 if question >= overlap and answer >= overlap:
                     hit = (text, self.ids[item], float(scores[row, column]), question, answer)
                     best[text, item] = max(best.get((text, item), hit), hit, key=lambda x: x[2:])
@@ -143,8 +191,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
     """List the benchmark items that stand in training documents.
 
     ``threshold`` is the share of an item's BM25 score with itself that a
-    passage must reach; ``overlap`` the share of the five-word runs of its
-    question, and of its answer (the last sentence), that the passage must hold.
+    passage must reach; ``overlap`` the share of its question, and of its answer
+    (the last sentence), that the passage must hold: of the five-word runs, or of
+    the words in order at one place. One changed word in an item is always allowed,
+    unless it is the whole question or answer.
 
     Returns one row per row of ``documents`` and item found: doc_id, item_id,
     score, question_overlap and answer_overlap. Null or wordless texts on either

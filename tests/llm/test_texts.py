@@ -151,6 +151,20 @@ def test_benchmark_items(spark):
     assert decontamination.find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_a_changed_word():
+    """Made up: items with one word replaced in the question, in a long answer and in a short one."""
+    items = [(i, " ".join(prose(100 + i, 20)) + ". " + " ".join(prose(200 + i, 8 if i < 3 else 3)) + ".") for i in range(5)]
+    index, around = decontamination.BenchmarkIndex(items), " ".join(prose(1, 100))
+
+    def found(item, place):
+        words = items[item][1].split()
+        words[place] = "changed"
+        return [hit[1] for hit in index.search([f"{around} {' '.join(words)} {around}"], 0.5, 0.8)]
+
+    assert found(0, 10) == [0] and found(1, 24) == [1] and found(3, 21) == [3]
+    assert index.search([f"{around} {items[4][1].split('. ')[0]} {around}"], 0.5, 0.8) == []
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     bench = spark.createDataFrame([(1, "a b c d e f g. h i j k l m")], "item_id long, text string")
     for docs in (odd_documents, odd_documents.limit(0)):
