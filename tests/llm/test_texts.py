@@ -165,6 +165,13 @@ def test_benchmark_items_with_a_changed_word():
     assert index.search([f"{around} {items[4][1].split('. ')[0]} {around}"], 0.5, 0.8) == []
 
 
+def test_repeated_ids_with_other_texts_stay(spark):
+    texts = [" ".join(prose(i, 40)) for i in range(3)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (2, texts[1]), (2, texts[2])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(tuple(r) for r in kept.collect()) == sorted({rows[0], rows[2], rows[4]})
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     bench = spark.createDataFrame([(1, "a b c d e f g. h i j k l m")], "item_id long, text string")
     for docs in (odd_documents, odd_documents.limit(0)):
@@ -180,4 +187,5 @@ def test_odd_and_empty_tables(spark, odd_documents):
         kept = near_duplicates.drop_near_duplicates(docs)
         assert kept.columns == docs.columns
         if n:
-            assert kept.where("doc_id = 2").count() == 0 and kept.where("doc_id is null").count() == 2
+            assert [r.text for r in kept.where("doc_id = 2").collect()] == ["another text"]
+            assert kept.where("doc_id is null").count() == 2
