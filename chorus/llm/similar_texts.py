@@ -26,11 +26,13 @@ from chorus.llm.tiles import block_pairs, stars
 TILE_TEXTS, TILE_SHINGLES = 1000, 1_000_000
 #: Shingles in up to this many texts are counted pair by pair, others by matrix product.
 RARE = 8
+#: All that Python's ``split`` takes as white space; Java's \s has only the ASCII part.
+_SPACES = r"[\s\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
 def _digest(text: Column) -> Column:
     """Equal for texts of the same words; null for texts without any."""
-    words = F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
+    words = F.trim(F.lower(F.regexp_replace(text, _SPACES, " ")))
     return F.when(words != "", F.unhex(F.md5(words)))
 
 

@@ -172,6 +172,12 @@ def test_repeated_ids_with_other_texts_stay(spark):
     assert sorted(tuple(r) for r in kept.collect()) == sorted({rows[0], rows[2], rows[4]})
 
 
+def test_texts_of_unicode_white_space_have_a_row(spark):
+    rows = [(1, "\u00a0"), (2, "\u2003\u3000 \x1c"), (3, "some words"), (4, "some\u00a0words")]
+    groups = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.group_id, r.n_links) for r in groups) == [(1, 1, 0), (2, 2, 0), (3, 3, 1), (4, 3, 1)]
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     bench = spark.createDataFrame([(1, "a b c d e f g. h i j k l m")], "item_id long, text string")
     for docs in (odd_documents, odd_documents.limit(0)):
