@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -79,10 +81,30 @@ class Sequence:
         return best
 
 
+class Totals(NamedTuple):
+    """What BM25 needs of a whole benchmark: items, their mean length, and how many hold each word."""
+
+    items: int
+    length: float
+    found: dict[str, int]
+
+
+def totals_of(texts: Iterator[str]) -> Totals:
+    items, length, found = 0, 0, Counter()
+    for words in filter(None, map(words_of, texts)):
+        items += 1
+        length += len(words)
+        found.update(set(words))
+    return Totals(items, length / max(items, 1), found)
+
+
 class BenchmarkIndex:
-    """Block-max BM25 index of items (id, text); weights are shares of an item's own score."""
+    """Block-max BM25 index of items (id, text); weights are shares of an item's own score.
 
-    def __init__(self, items: list[tuple[int, str]], words: int = 5):
+    ``totals`` are those of the whole benchmark if ``items`` is a part of it.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], words: int = 5, totals: Totals | None = None):
         items = [(item, text) for item, text in items if text and words_of(text)]
         items.sort(key=lambda x: len(x[1]))  # items of one block are of like length
         self.ids = [item for item, _ in items]
@@ -100,9 +122,10 @@ class BenchmarkIndex:
         pair, count = np.unique(np.array(owner, np.int64) * size + np.array(term, np.int64), return_counts=True)
         owner, term = pair // size, pair % size
         length = np.array([len(x) for x in split], float)
-        found = np.bincount(term, minlength=size)
-        idf = np.log1p((n - found + 0.5) / (found + 0.5))
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[owner] / max(length.mean(), 1)) if n else 1)
+        totals = totals or totals_of(text for _, text in items)
+        found = np.array([totals.found[word] for word in self.terms] or [0])
+        idf = np.log1p((totals.items - found + 0.5) / (found + 0.5))
+        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[owner] / max(totals.length, 1)))
         weight = weight / np.bincount(owner, weight, n)[owner]
         self.highest = np.zeros((size, math.ceil(n / BLOCK)), np.float32)
         np.maximum.at(self.highest, (term, owner // BLOCK), weight.astype(np.float32))
@@ -178,13 +201,20 @@ class BenchmarkIndex:
         return list(best.values())
 
 
-def _shards(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark in parts of bounded size; each is small enough for every task."""
+def _shards(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], Totals]]:
+    """The benchmark in parts of bounded size, small enough for every task, with the totals of the whole for their words."""
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     shards = max(1, math.ceil(max(count / SHARD_ITEMS, size / SHARD_BYTES)))
+
+    def held(shard: int) -> list[tuple[int, str]]:
+        return [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()]
+
+    whole = totals_of(text for shard in range(shards) for _, text in held(shard))
     for shard in range(shards):
-        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()]
+        part = held(shard)
+        own = {word: whole.found[word] for _, text in part for word in words_of(text)}
+        yield part, whole._replace(found=own)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
@@ -204,9 +234,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
     key, item = documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     names = ["item_id", "score", "question_overlap", "answer_overlap"]
     found = None
-    for items in _shards(benchmark):
-        def searched(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(items)
+    for items, totals in _shards(benchmark):
+        def searched(batches: Iterator[pa.RecordBatch], items=items, totals=totals) -> Iterator[pa.RecordBatch]:
+            index = BenchmarkIndex(items, totals=totals)
             for batch in batches:
                 hits = index.search(batch.column("text").to_pylist(), threshold, overlap)
                 if hits:
@@ -223,9 +253,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
     """Remove the documents that hold a benchmark item; see :func:`find_contamination`."""
     python_workers(documents.sparkSession)
-    for items in _shards(benchmark):
-        def clean(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(items)
+    for items, totals in _shards(benchmark):
+        def clean(batches: Iterator[pa.RecordBatch], items=items, totals=totals) -> Iterator[pa.RecordBatch]:
+            index = BenchmarkIndex(items, totals=totals)
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
                 keep[[hit[0] for hit in index.search(batch.column("text").to_pylist(), threshold, overlap)]] = False

@@ -165,6 +165,16 @@ def test_benchmark_items_with_a_changed_word():
     assert index.search([f"{around} {items[4][1].split('. ')[0]} {around}"], 0.5, 0.8) == []
 
 
+def test_scores_do_not_depend_on_the_parts_of_a_benchmark(spark, monkeypatch):
+    items = [(i, " ".join(prose(100 + i, 15 + i)) + ". the answer " + " ".join(prose(200 + i, 8)) + ".") for i in range(20)]
+    docs = spark.createDataFrame([(i, text.replace("answer", "reply")) for i, text in items], SCHEMA)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    scores = lambda: {(r.doc_id, r.item_id): round(r.score, 5) for r in decontamination.find_contamination(docs, bench).collect()}
+    whole = scores()
+    monkeypatch.setattr(decontamination, "SHARD_ITEMS", 5)
+    assert len(whole) == 20 and scores() == whole
+
+
 def test_repeated_ids_with_other_texts_stay(spark):
     texts = [" ".join(prose(i, 40)) for i in range(3)]
     rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (2, texts[1]), (2, texts[2])]
