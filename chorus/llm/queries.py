@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import (decontamination, line_templates, near_duplicates, packing, paragraphs, quality, substrings,
-                        token_counts, vectors, warc)
+from chorus.llm import (decontamination, filter_audit, line_templates, main_text, near_duplicates, packing, paragraphs,
+                        quality, substrings, token_counts, vectors, warc)
 from chorus.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -83,3 +83,15 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """The pieces of all documents in windows of 1024 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack_documents(_table(spark, base_dir, "documents"), _tokenizer(tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from every source, at every step of every order."""
+    return filter_audit.filter_orders(filter_audit.failure_cells(
+        _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page: page_id, url, text and its length."""
+    return main_text.extract_main_text(_table(spark, base_dir, "pages"), main_text.train_extractor(spark)).select(
+        "page_id", "url", "text", "n_chars")
