@@ -12,14 +12,15 @@ incremental syncs and streams live in ``chorus.plans`` and
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import (activity, distribution, ecology, environment, incremental, network,
-                              occurrences, quality, species, station)
+from chorus.operators import (activity, distribution, ecology, environment, geography, incremental, network,
+                              occurrences, quality, readings, species, station)
 from chorus import schemas
-from chorus.plans import report, sync
+from chorus.plans import report, summaries, sync
 from chorus.session import use_utc, work_path
 from chorus.sources import landed, store
 from chorus.sources.tables import read_table, table_path
@@ -31,6 +32,11 @@ DEFAULT_AS_OF = "2027-01-01T00:00:00Z"
 
 AsOf = str | datetime
 
+# The year before that instant, and its quarters.
+YEAR_AND_QUARTERS = [(date(2026, 1, 1), date(2026, 12, 31)), (date(2026, 1, 1), date(2026, 3, 31)),
+                     (date(2026, 4, 1), date(2026, 6, 30)), (date(2026, 7, 1), date(2026, 9, 30)),
+                     (date(2026, 10, 1), date(2026, 12, 31))]
+
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     use_utc(spark)
@@ -441,6 +447,49 @@ def occurrence_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(records.schema).parquet(path)
 
 
+# ---- detections beside weather, sun, neighbours and each other -----------------
+
+def _stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landed.station_overview(_read(spark, base_dir, "api_responses"))
+
+
+def detection_conditions(spark: SparkSession, base_dir: str, max_age_seconds: int = 600) -> DataFrame:
+    """Every detection with the last sensor reading before it, at most ten minutes old."""
+    return readings.detection_conditions(_read(spark, base_dir, "detections"), _read(spark, base_dir, "environment"),
+                                         max_age_seconds)
+
+
+def sensor_regular_series(spark: SparkSession, base_dir: str, step_seconds: int = 600,
+                          max_gap_seconds: int = 3600) -> DataFrame:
+    """Sensor readings on a ten-minute grid, interpolated across gaps of up to an hour."""
+    return readings.regular_series(_read(spark, base_dir, "environment"), step_seconds, max_gap_seconds)
+
+
+def environment_joint_fit(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Daily activity fitted on temperature, humidity and pressure together."""
+    return environment.environment_joint_fit(environment_activity(spark, base_dir, as_of))
+
+
+def dawn_chorus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detections per station and species by minutes from the local sunrise."""
+    return geography.dawn_chorus(_read(spark, base_dir, "detections"), _stations(spark, base_dir))
+
+
+def neighbour_arrivals(spark: SparkSession, base_dir: str, radius_km: float = 100.0) -> DataFrame:
+    """First detections of a year beside those of the stations within 100 km."""
+    return geography.neighbour_arrivals(_read(spark, base_dir, "detections"), _stations(spark, base_dir), radius_km)
+
+
+def species_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Species heard within the same quarter of an hour, and how much more often than by chance."""
+    return ecology.species_associations(_read(spark, base_dir, "detections"))
+
+
+def species_list_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each entry of a station's species list rests on, and the recording to check first."""
+    return ecology.species_list_audit(_read(spark, base_dir, "detections"), _read(spark, base_dir, "species_probabilities"))
+
+
 # ---- stores -------------------------------------------------------------------
 
 def store_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -492,6 +541,33 @@ def detection_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*schemas.DETECTION_COLUMNS)
 
 
+def incremental_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily detection counts that follow a sync and a backfill by the rows these change."""
+    root = work_path(spark, "daily-counts")
+    counts, paths = f"{root}/counts", sync.SyncPaths(store=f"{root}/store", rejects=f"{root}/rejects")
+    detections, pages, responses = (_read(spark, base_dir, t) for t in ("detections", "detection_pages", "api_responses"))
+    summaries.write_daily_counts(detections, counts)
+    for repair in ({}, {"stored_lineage": True, "lateness_seconds": None}):
+        sync.sync_detections(spark, paths, pages, responses, seed=detections, **repair,
+                             on_change=lambda changes: summaries.update_daily_counts(spark, counts, changes))
+    return summaries.read_daily_counts(spark, counts)
+
+
+def richness_any_period(spark: SparkSession, base_dir: str,
+                        periods: Sequence[tuple[date, date]] = YEAR_AND_QUARTERS) -> DataFrame:
+    """Species per station in any range of days, from stored daily sketches."""
+    path = f"{work_path(spark, 'richness')}/days"
+    summaries.write_daily_richness(_read(spark, base_dir, "detections"), path)
+    return summaries.richness_of_periods(spark.read.parquet(path), periods)
+
+
+def detection_species_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the detections as a store and give each species its current names, links and images."""
+    path = f"{work_path(spark, 'species-repair')}/detections"
+    store.write_months(_read(spark, base_dir, "detections"), path, overwrite="static")
+    return summaries.repair_species(spark, path, _read(spark, base_dir, "species_meta")).select(*schemas.DETECTION_COLUMNS)
+
+
 def environment_sync(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Merge the landed sensor pages into a copy of the stored readings."""
     paths = _sync_paths(spark, "environment-sync")

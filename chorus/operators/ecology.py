@@ -100,3 +100,47 @@ def station_diversity(detections: DataFrame) -> DataFrame:
         (F.lit(0.0) - F.sum(F.col("p") * F.ln("p"))).alias("shannon"),
         (F.lit(1.0) - F.sum(F.col("p") * F.col("p"))).alias("simpson"),
         (F.count(F.lit(1)) + once * (once - 1) / (2 * (twice + 1))).alias("chao1"))
+
+
+def species_associations(detections: DataFrame, minutes: int = 15) -> DataFrame:
+    """Pairs of species heard at a station within the same quarter of an hour.
+
+    ``lift`` is how much more often they meet than if they came and went
+    independently. The species of a quarter hour are collected once, equal lists
+    are counted, and pairs are formed from the counted lists.
+    """
+    quarter = F.floor(F.unix_micros("timestamp") / (minutes * 60_000_000)).alias("quarter")
+    lists = detections.where("speciesId is not null").groupBy("stationId", quarter).agg(
+        F.array_sort(F.collect_set("speciesId")).alias("species")).groupBy("stationId", "species").agg(F.count("*").alias("n"))
+    totals = lists.groupBy("stationId").agg(F.sum("n").alias("quarters"))
+    # A species paired with itself gives its own number of quarter hours.
+    first = lists.select("stationId", "n", "species", F.posexplode("species").alias("at", "speciesA"))
+    pairs = first.select("stationId", "speciesA", "n", F.explode(F.expr("slice(species, at + 1, size(species))")).alias("speciesB")) \
+        .groupBy("stationId", "speciesA", "speciesB").agg(F.sum("n").alias("together"))
+    alone = pairs.where("speciesA = speciesB")
+    a, b = (alone.select("stationId", F.col("speciesA").alias(f"species{x}"), F.col("together").alias(f"quarters{x}")) for x in "AB")
+    return pairs.where("speciesA < speciesB").join(a, ["stationId", "speciesA"]).join(b, ["stationId", "speciesB"]) \
+        .join(totals, "stationId").select(
+            "stationId", "speciesA", "speciesB", "together", "quartersA", "quartersB", "quarters",
+            (F.col("together") / F.col("quarters")).alias("support"),
+            (F.col("together") * F.col("quarters") / (F.col("quartersA") * F.col("quartersB"))).alias("lift"))
+
+
+def species_list_audit(detections: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """What each entry of a station's species list rests on, and its best recording.
+
+    Copies and corrected versions of a detection count once. Each detection is
+    reduced to one row first, so the counts need no distinct aggregates.
+    """
+    key = ["stationId", "speciesId"]
+    days = detections.where("speciesId is not null").groupBy(*key, "id", F.to_date("timestamp").alias("date")).agg(
+        F.max(F.coalesce(F.col("certainty") == "almost_certain", F.lit(False))).alias("certain"), F.max("confidence").alias("confidence"))
+    per_id = days.groupBy(*key, "id").agg(F.max("certain").alias("certain"), F.max("confidence").alias("confidence"))
+    dates = days.select(*key, "date").distinct().groupBy(*key).agg(F.count("*").alias("days"))
+    # Greatest confidence, nulls last, then the smallest id.
+    best = F.min(F.struct(F.col("confidence").isNull().alias("none"), (-F.col("confidence")).alias("low"), "id", "confidence"))
+    found = per_id.groupBy(*key).agg(F.count("*").alias("detections"), F.count_if("certain").alias("certainDetections"), best.alias("best"))
+    peak = probabilities.groupBy(*key).agg(F.max("probability").alias("peakProbability"))
+    return found.join(dates, key).join(peak, key, "left").select(
+        *key, "detections", "days", "certainDetections", (F.col("certainDetections") > 0).alias("confirmed"),
+        F.col("best.id").alias("bestId"), F.col("best.confidence").alias("bestConfidence"), "peakProbability")

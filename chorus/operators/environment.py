@@ -96,6 +96,48 @@ def environment_trend_fit(activity: DataFrame) -> DataFrame:
                 (F.col("intercept") + F.col("slope") * F.col("xMax")).alias("yAtMax"))
 
 
+#: Coefficient names of the joint fit, by measure.
+JOINT_X = {"avgTempF": "perDegreeF", "avgHumidity": "perHumidity", "avgPressure": "perPressure"}
+
+
+def environment_joint_fit(activity: DataFrame, least_days: int = 5) -> DataFrame:
+    """Each count fitted on temperature, humidity and pressure together, per station.
+
+    The normal equations are solved in closed form from variances and
+    covariances, which combine before the shuffle. Measures are scaled to unit
+    variance; if their correlation matrix has no inverse, or with fewer than
+    ``least_days``, there is no single best fit and the results are null.
+    """
+    x = list(JOINT_X)
+    counts = F.explode(F.array(*[F.struct(F.lit(y).alias("y"), F.col(y).cast("double").alias("v")) for y in TREND_Y]))
+    rows = activity.dropna(subset=x).select("stationId", *x, counts.alias("count")).select("stationId", *x, "count.*")
+    pairs = [(0, 1), (0, 2), (1, 2)]
+    sums = rows.groupBy("stationId", "y").agg(
+        F.count("*").alias("n"), F.avg("v").alias("mean"), F.var_pop("v").alias("variance"),
+        *[F.avg(m).alias(f"m{i}") for i, m in enumerate(x)], *[F.stddev_pop(m).alias(f"s{i}") for i, m in enumerate(x)],
+        *[F.covar_pop(m, "v").alias(f"c{i}") for i, m in enumerate(x)],
+        *[F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i, j in pairs])
+    scaled = sums.select("*", *[F.try_divide(f"c{i}", f"s{i}").alias(f"b{i}") for i in range(3)],
+                         *[F.try_divide(f"c{i}{j}", F.col(f"s{i}") * F.col(f"s{j}")).alias(f"r{i}{j}") for i, j in pairs])
+    r = {(i, j): F.col(f"r{min(i, j)}{max(i, j)}") if i != j else F.lit(1.0) for i in range(3) for j in range(3)}
+
+    def cofactor(i: int, j: int):
+        a, b = [k for k in range(3) if k != i], [k for k in range(3) if k != j]
+        return (-1) ** (i + j) * (r[a[0], b[0]] * r[a[1], b[1]] - r[a[0], b[1]] * r[a[1], b[0]])
+
+    determinant = sum((r[0, j] * cofactor(0, j) for j in range(3)), F.lit(0.0))
+    solvable = (F.col("n") >= least_days) & (F.col("determinant") > 1e-10)
+    solved = scaled.withColumn("determinant", determinant).select(
+        "*", *[F.when(solvable, sum((cofactor(i, j) * F.col(f"b{j}") for j in range(3)), F.lit(0.0)) / F.col("determinant")).alias(f"w{i}")
+               for i in range(3)])
+    slopes = [F.try_divide(f"w{i}", f"s{i}") for i in range(3)]
+    explained = sum((F.col(f"w{i}") * F.col(f"b{i}") for i in range(3)), F.lit(0.0))
+    share = F.when(explained.isNotNull() & (F.col("variance") > 0), F.greatest(F.lit(0.0), F.least(F.lit(1.0), explained / F.col("variance"))))
+    return solved.select(
+        "stationId", "y", "n", (F.col("mean") - sum((s * F.col(f"m{i}") for i, s in enumerate(slopes)), F.lit(0.0))).alias("intercept"),
+        *[s.alias(name) for s, name in zip(slopes, JOINT_X.values())], share.alias("r2"))
+
+
 def sensor_hourly(environment: DataFrame) -> DataFrame:
     """Hourly mean temperature in °F and humidity; hours without readings have no row."""
     return environment.groupBy("stationId", F.date_trunc("hour", "timestamp").alias("hour")) \

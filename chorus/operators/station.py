@@ -40,6 +40,18 @@ def station_summary(overview: DataFrame, detections: DataFrame) -> DataFrame:
         _calendar_day(F.col("latestDetectionAt")).alias("lastDate"))
 
 
+def _number_text(owner: str, path: str):
+    """The humidity of the object named ``owner`` in ``body`` as it is written there.
+
+    JSON functions rewrite numbers (71.50 becomes 71.5), so the text is cut out;
+    they only tell whether there is a value, and read one that is no number.
+    """
+    member = r'(?:[^{}"]|"(?:[^"\\]|\\.)*+")*?'
+    written = F.regexp_extract("body", rf'"{owner}"\s*:\s*\{{{member}"humidity"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    value = F.get_json_object("body", path)
+    return F.when(value.isNotNull() & (written != ""), written).otherwise(value)
+
+
 def current_conditions(overview: DataFrame) -> DataFrame:
     """A weather line from the server weather (Kelvin), else from the station
     sensor (°C), else 'Unavailable'; plus a sensor line when both exist.
@@ -50,9 +62,8 @@ def current_conditions(overview: DataFrame) -> DataFrame:
     k = F.col("weather.temp")
     e = F.col("sensor.temperature")
     h = F.col("sensor.humidity")
-    weather_humidity = F.get_json_object("body", "$.data.station.weather.humidity")
-    sensor_humidity = F.get_json_object(
-        "body", "$.data.station.sensors.environment.humidity")
+    weather_humidity = _number_text("weather", "$.data.station.weather.humidity")
+    sensor_humidity = _number_text("environment", "$.data.station.sensors.environment.humidity")
     c_k = k - 273.15
     weather_line = F.concat(
         fixed(c_k * 9 / 5 + 32, 0), F.lit("°F ("), fixed(c_k, 0), F.lit("°C) · "),

@@ -22,6 +22,7 @@ merged node against a new one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -202,10 +203,19 @@ def replace_touched_months(spark: SparkSession, path: str, schema, staged: DataF
     store.clear_months(spark, path, schema, sorted(set(months) - present))
 
 
+def signed_changes(before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
+    """What a merge did to the rows of ``ids``: those it found with change -1, those it left with +1."""
+    def marked(rows: DataFrame, change: int) -> DataFrame:
+        return rows.select("id", "stationId", "timestamp", "speciesId").join(ids, "id", "left_semi") \
+            .withColumn("change", F.lit(change))
+    return marked(before, -1).unionByName(marked(after, 1)).drop("id")
+
+
 def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
                     responses: DataFrame, seed: DataFrame | None = None,
                     marks: DataFrame | None = None, stored_lineage: bool = False,
-                    lateness_seconds: int | None = 0) -> DataFrame:
+                    lateness_seconds: int | None = 0,
+                    on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Merge landed detection pages into the store at ``paths.store``.
 
     A store that does not exist yet is created from ``seed`` (the stored
@@ -215,6 +225,8 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
     than the station's mark, for pages that land after newer ones were merged.
     With None, nodes of any age are merged, which repairs a store from all its pages;
     set ``stored_lineage`` as well, so that no older page undoes a later one.
+    ``on_change`` is called after the write with the :func:`signed_changes` of the
+    merge, for summaries that follow the store.
     Returns the store as a DataFrame.
     """
     record_rejects(rejected_rows(pages, "detection_pages"), paths.rejects)
@@ -227,6 +239,11 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         merged = merge_detections(base, new, stored_lineage)
         store.write_months(merged, paths.store, overwrite="static")
         _save_marks(paths.store, base_marks, new, reads_marks_table=False)
+        if on_change:
+            # Ids that occur once and are not new pass through a merge unchanged.
+            ids = base.select("id", F.lit(False).alias("new")).unionByName(new.select("id", F.lit(True).alias("new"))) \
+                .groupBy("id").agg(F.count("*").alias("n"), F.max("new").alias("new")).where("new or n > 1").select("id")
+            on_change(signed_changes(base, store.read_store(spark, paths.store, schema), ids))
     else:
         current = store.read_store(spark, paths.store, schema)
         store_marks = _load_marks(spark, paths.store, current)
@@ -236,9 +253,12 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         if not new.isEmpty():
             merged, months = merge_touched_months(current, new, ["id"], merge_detections,
                                                   stored_lineage)
-            replace_touched_months(spark, paths.store, schema, merged.checkpoint(eager=True),
-                                   months)
+            staged = merged.checkpoint(eager=True)
+            changes = signed_changes(current, staged, new.select("id")).checkpoint(eager=True) if on_change else None
+            replace_touched_months(spark, paths.store, schema, staged, months)
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
+            if on_change:
+                on_change(changes)
     return store.read_store(spark, paths.store, schema)
 
 

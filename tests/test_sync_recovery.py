@@ -65,7 +65,7 @@ def test_humidity_keeps_its_json_text(spark):
             '"sensors":{"environment":{"temperature":5.0,"humidity":71.50}}}}}')
     overview = landed.station_overview(pages(spark, body).withColumn("request", F.lit("StationOverview")))
     row = station.current_conditions(overview).first()
-    assert "60.0% humidity" in row.weatherLine and "% humidity at sensor" in row.sensorLine
+    assert row.weatherLine.endswith("60.0% humidity") and row.sensorLine.endswith(" 71.50% humidity at sensor")
 
 
 def test_running_ranking_with_unnamed_species(spark, scratch):
