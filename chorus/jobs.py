@@ -24,7 +24,7 @@ from chorus.plans import report, summaries, sync
 from chorus.session import use_utc, work_path
 from chorus.sources import landed, store
 from chorus.sources.tables import read_table, table_path
-from chorus.streaming import rollups
+from chorus.streaming import rollups, stretches
 from chorus.streaming import syncs as stream_syncs
 
 # Reporting instant of the landed snapshot the jobs are run against by default.
@@ -642,6 +642,20 @@ def stream_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.stream_first_seen(spark, table_path(base_dir, "detections"), out, ckpt)
 
 
+def stream_bouts(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Singing bouts kept current from streamed detections."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-bouts")
+    return stretches.stream_bouts(spark, table_path(base_dir, "detections"), out, ckpt, gap_seconds)
+
+
+def stream_silence_alarm(spark: SparkSession, base_dir: str, threshold_seconds: int = 21600) -> DataFrame:
+    """One alarm per silence of six hours or more, from streamed detections."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream-silence-alarm")
+    return stretches.stream_silence_alarm(spark, table_path(base_dir, "detections"), out, ckpt, threshold_seconds)
+
+
 def stream_response_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of error and malformed responses from the three landed streams."""
     use_utc(spark)
