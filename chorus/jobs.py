@@ -447,6 +447,16 @@ def occurrence_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(records.schema).parquet(path)
 
 
+def occurrence_cleaning(spark: SparkSession, base_dir: str, apart_km: float = 1000.0) -> DataFrame:
+    """Read and check raw occurrence records; write usable ones and a quarantine of the others, and return both."""
+    root = work_path(spark, "occurrence-cleaning")
+    checked = occurrences.clean_occurrences(_read(spark, base_dir, "occurrences"), apart_km).checkpoint(eager=True)
+    tables = [(f"{root}/records", checked.where("problem is null")), (f"{root}/quarantine", checked.where("problem is not null"))]
+    for path, rows in tables:
+        store.write_table(rows, path, overwrite="static")
+    return spark.read.schema(checked.schema).parquet(*[path for path, _ in tables])
+
+
 # ---- detections beside weather, sun, neighbours and each other -----------------
 
 def _stations(spark: SparkSession, base_dir: str) -> DataFrame:

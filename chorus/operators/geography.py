@@ -79,23 +79,20 @@ def _cells(side_km: float) -> list[Column]:
     return [F.floor(EARTH_KM * axis / side_km) for axis in axes]
 
 
-def with_cell(points: DataFrame, radius_km: float, around: bool = False) -> DataFrame:
-    """Add ``cell`` to points with lat and lon; with ``around``, a row for it and each of the 26 next to it.
+def with_cell(points: DataFrame, side_km: float, reach: int = 0) -> DataFrame:
+    """Add ``cell`` to points with lat and lon: their cube, and with ``reach`` a row for each cube so many steps around.
 
-    Points within ``radius_km`` of each other lie in the same or in adjacent cells.
+    Points within ``reach * side_km`` of each other lie that close, as no chord is longer than its arc.
     """
-    # No chord is longer than its arc, so the radius is wide enough; the margin covers rounding.
-    x, y, z = _cells(radius_km * 1.000001 + 1e-6)
-    if not around:
-        return points.withColumn("cell", F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-    near = F.array(*[F.struct((x + i).alias("x"), (y + j).alias("y"), (z + k).alias("z"))
-                     for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    return points.withColumn("cell", F.explode(near))
+    x, y, z = _cells(side_km * 1.000001 + 1e-6)  # the margin covers rounding
+    steps = range(-reach, reach + 1)
+    cells = [F.struct((x + i).alias("x"), (y + j).alias("y"), (z + k).alias("z")) for i in steps for j in steps for k in steps]
+    return points.withColumn("cell", F.explode(F.array(*cells)) if reach else cells[0])
 
 
 def neighbours(stations: DataFrame, radius_km: float) -> DataFrame:
     """Pairs of different stations within ``radius_km`` of each other, both ways, with their distance."""
-    own = with_cell(placed_stations(stations), radius_km, around=True)
+    own = with_cell(placed_stations(stations), radius_km, reach=1)
     other = with_cell(placed_stations(stations), radius_km).select(
         F.col("stationId").alias("neighbour"), F.col("lat").alias("otherLat"), F.col("lon").alias("otherLon"), "cell")
     km = distance_km(F.col("lat"), F.col("lon"), F.col("otherLat"), F.col("otherLon"))

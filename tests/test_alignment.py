@@ -12,7 +12,7 @@ import pytest
 import bruteforce as bf
 import compare
 from chorus import jobs
-from chorus.operators import geography
+from chorus.operators import geography, occurrences
 from conftest import data_dir
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -217,3 +217,68 @@ def test_environment_joint_fit(spark, name):
             assert math.isclose(r.r2, 1 - ((v - x @ best) ** 2).sum() / ((v - v.mean()) ** 2).sum(), abs_tol=1e-8)
         else:
             assert r.r2 is None
+
+
+def covered(text):
+    """First and last day of an event date, by the written rules."""
+    parts = (text or "?").split("/")
+    if len(parts) > 2:
+        return None, None
+    ends = []
+    for part in parts:
+        try:
+            if len(part) == 4:
+                ends.append((dt.date(int(part), 1, 1), dt.date(int(part), 12, 31)))
+            elif len(part) == 7:
+                first = dt.date.fromisoformat(part + "-01")
+                ends.append((first, (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)))
+            else:
+                day = dt.datetime.fromisoformat(part).date()
+                ends.append((day, day))
+        except ValueError:
+            return None, None
+    return (ends[0][0], ends[-1][1]) if ends[0][0] <= ends[-1][1] else (None, None)
+
+
+def cleaned(records, apart=1000):
+    def placed(r):
+        lat, lon = r["decimalLatitude"], r["decimalLongitude"]
+        return None not in (lat, lon) and -90 <= lat <= 90 and -180 <= lon <= 180 and (lat, lon) != (0, 0)
+
+    places = defaultdict(Counter)
+    for r in records:
+        if placed(r):
+            places[r["species"]][r["decimalLatitude"], r["decimalLongitude"]] += 1
+    for r in records:
+        at, (first, last), problem = (r["decimalLatitude"], r["decimalLongitude"]), covered(r["eventDate"]), None
+        own = places[r["species"]]
+        if r["species"] is None:
+            problem = "species"
+        elif not placed(r):
+            problem = "coordinates"
+        elif own[at] == 1 and len(own) > 1 and all(p == at or km(p, at) > apart for p in own):
+            problem = "isolated"
+        elif first is None:
+            problem = "date"
+        yield r["gbifID"], r["species"], first, last, r["decimalLongitude"], r["decimalLatitude"], problem
+
+
+@FOLDERS
+def test_occurrence_cleaning(spark, name):
+    folder = data_dir(name)
+    check(jobs.occurrence_cleaning(spark, folder), cleaned(bf.rows(folder, "occurrences")))
+
+
+def test_cleaning_of_odd_dates_and_places(spark):
+    rng, dates = np.random.default_rng(4), [
+        "2020-02-30", "2020-02", "2020", "2020-05-01T10:00:00Z", "2020-05-01T25:00", "2019/2020", "2020-03/2020-01", "a/b", "", None,
+        "2020-01-01/2020-01-02/2020-01-03", "2020-13", "2020-5-1", "2020-01-05/2020-02"]
+    rows = [dict(gbifID=i, species=f"s{i % 40}", eventDate=dates[i % len(dates)], decimalLatitude=float(rng.uniform(-90, 90)),
+                 decimalLongitude=float(rng.uniform(-180, 180))) for i in range(1500)]
+    rows += [dict(gbifID=2000 + i, species="edge", eventDate="2020", decimalLatitude=a, decimalLongitude=b) for i, (a, b) in enumerate(
+        [(10.0, 179.0), (10.0, -179.0), (60.0, 10.0), (0.0, 0.0), (91.0, 0.0), (5.0, 181.0)])]
+    table = spark.createDataFrame([tuple(r.values()) for r in rows],
+                                  "gbifID long, species string, eventDate string, decimalLatitude double, decimalLongitude double")
+    got = occurrences.clean_occurrences(table)
+    check(got, cleaned(rows))
+    assert got.where("problem = 'isolated'").count() > 20
