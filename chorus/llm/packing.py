@@ -77,6 +77,16 @@ class Turns:
                 total = total + np.minimum(earlier * self.quantum, self.tokens[other])
         return total
 
+    def places(self, queues: list[int], numbers: list[np.ndarray]) -> list[np.ndarray]:
+        """``place`` for the quanta of many documents, with one call per queue."""
+        out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(queues)
+        for queue in set(queues):
+            own = [i for i, q in enumerate(queues) if q == queue]
+            ends = np.cumsum([len(numbers[i]) for i in own])[:-1]
+            for i, place in zip(own, np.split(self.place(queue, np.concatenate([numbers[i] for i in own])), ends)):
+                out[i] = place
+        return out
+
 
 def quanta_of(first: int, length: int, quantum: int) -> np.ndarray:
     """Numbers of the quanta that hold a document at ``first`` in its queue."""
@@ -168,11 +178,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, qua
         turns = None if many else Turns(tokens, steps, quantum)
         for batch in batches:
             rows, starts, lengths, places, ids, whole = [], [], [], [], [], []
-            for i, (text_ids, queue, first, served) in enumerate(zip(
-                    *(batch.column(c).to_pylist() for c in ("ids", "queue", "first", "served")))):
+            texts, names, firsts, served = (batch.column(c).to_pylist() for c in ("ids", "queue", "first", "served"))
+            if not many:
+                served = turns.places([queues[name] for name in names], [
+                    quanta_of(first, len(text_ids) // 4, quantum) for text_ids, first in zip(texts, firsts)])
+            for i, (text_ids, first, own) in enumerate(zip(texts, firsts, served)):
                 n = len(text_ids) // 4
-                own = np.array(served, np.int64) if many else turns.place(queues[queue], quanta_of(first, n, quantum))
-                start, size, place = pieces_of(own, quantum, first, n, window)
+                start, size, place = pieces_of(np.asarray(own, np.int64), quantum, first, n, window)
                 rows += [i] * len(start)
                 whole += [n] * len(start)
                 starts.append(start)

@@ -1,14 +1,15 @@
 """Token ids of whole texts from a vocabulary file of the ``tokenizers`` library.
 
 Byte-level BPE splits a text into pieces by a left-to-right pattern and merges
-bytes only inside a piece. Two facts follow, and this module rests on them:
-
-* Where no two white-space characters meet, every space and every line break
-  starts a new piece. Words can then be encoded one by one and remembered.
-* The pattern keeps no memory from one piece to the next. If two encodings of
-  overlapping chunks both start a piece at the same character, they agree from
-  there on, up to the few characters before a chunk's end that the pattern
-  would have looked beyond.
+bytes only inside a piece, always the pair with the earliest merge. Where ids
+number the merges in their order, the vocabulary alone says which pair that is.
+``tiktoken`` works from such a vocabulary several times faster than
+``tokenizers`` and gives the same ids, so it encodes the texts of these files.
+
+The pattern keeps no memory from one piece to the next. If two encodings of
+overlapping chunks both start a piece at the same character, they agree from
+there on, up to the few characters before a chunk's end that the pattern would
+have looked beyond.
 """
 
 from __future__ import annotations
@@ -16,76 +17,63 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 
 import numpy as np
+import tiktoken
 
 #: Characters that the piece pattern looks ahead at most ("'re").
 LOOKAHEAD = 4
-_WHITE_RUN = re.compile(r"\s\s")
-#: Marks that start a piece of their own after a letter; an apostrophe may not.
-_MARKS = ".,;:!?"
-
-
-class _Words(dict):
-    """Ids (little-endian unsigned 32-bit) of words, encoded when first met."""
-
-    def __init__(self, encode, before: str, most: int):
-        super().__init__()
-        self._encode, self._before, self._most = encode, before, most
-        self.marks = self
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(_MARKS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self.marks[word[len(stem):]]
-        else:
-            ids = np.asarray(self._encode(self._before + word), "<u4").tobytes()
-        if len(self) >= self._most:
-            self.clear()
-        self[word] = ids
-        return ids
+#: How byte-level vocabularies split a text into pieces.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _ranked(spec: dict) -> tiktoken.Encoding | None:
+    """An encoding by ranks that equals ``spec``, or None if it is no plain byte-level BPE in merge order."""
+    model, split, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens") or []
+    plain = (model.get("type") == "BPE" and spec.get("normalizer") is None and split.get("type") == "ByteLevel"
+             and split.get("use_regex", True) and not split.get("add_prefix_space")
+             and not any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+             and not any(x["lstrip"] or x["rstrip"] or x["single_word"] for x in added))
+    if not plain:
+        return None
+    vocabulary, letters = model["vocab"], _byte_letters()
+    special = {x["content"]: x["id"] for x in added}
+    pairs = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if not letters.keys() <= vocabulary.keys() or [vocabulary.get(p) for p in pairs] != list(range(256, 256 + len(pairs))):
+        return None
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
 class TextEncoder:
     """Encodes texts exactly as the library does, without added special tokens.
 
-    ``most`` bounds the words remembered. Vocabularies that are not plain
-    byte-level BPE are encoded text by text.
+    Special strings that a text holds become their tokens, as is the library's default.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self._tokenizer.to_str())
-        split = spec.get("pre_tokenizer") or {}
-        added = spec.get("added_tokens") or []
-        self.longest_added = max((len(x["content"]) for x in added), default=0)
-        self.by_word = (
-            spec.get("normalizer") is None and split.get("type") == "ByteLevel"
-            and split.get("use_regex", True) and not split.get("add_prefix_space")
-            and not any(x["lstrip"] or x["rstrip"] or x["single_word"] or re.search(r"\s", x["content"])
-                        for x in added))
-        self._first, self._later = _Words(self._ids, "", most), _Words(self._ids, " ", most)
-        self._later.marks = self._first
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids if text else []
+        self.longest_added = max((len(x["content"]) for x in spec.get("added_tokens") or []), default=0)
+        self._ranked = _ranked(spec)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not self.by_word or _WHITE_RUN.search(text):
-            return np.asarray(self._ids(text), "<u4").tobytes()
-        first, later, parts = self._first, self._later, []
-        line_break = first["\n"]
-        for line in text.split("\n"):
-            words = line.split(" ")
-            parts.append(first[words[0]])
-            parts.extend(map(later.__getitem__, words[1:]))
-            parts.append(line_break)
-        return b"".join(parts[:-1])
+        if self._ranked:
+            ids = self._ranked.encode_to_numpy(text, allowed_special="all")
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4").tobytes()
 
     def pieces(self, text: str) -> tuple[int, np.ndarray, np.ndarray]:
         """Number of tokens, and of each piece the first token and the first character."""
@@ -99,7 +87,7 @@ class TextEncoder:
 
 @functools.lru_cache(maxsize=2)
 def encoder_for(path: str) -> TextEncoder:
-    """The encoder of a vocabulary file; a Python worker keeps it, and the words it has met, from task to task."""
+    """The encoder of a vocabulary file; a Python worker keeps it from task to task."""
     return TextEncoder(path)
 
 
