@@ -42,8 +42,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def plain_words(text: str) -> str:
+    """The words of a text in lower case, with single spaces between."""
+    return " ".join(text.lower().split())
+
+
 class Shingler:
-    """Hashes every run of ``words`` words of a text, in lower case.
+    """Hashes every run of ``words`` words of texts as :func:`plain_words` gives them.
 
     A text of fewer words has one shingle, all its words; one without words has
     none. ``hashes`` returns the shingles of all texts in a row and where each
@@ -55,9 +60,8 @@ class Shingler:
         self._up = self._down = np.ones(0, np.uint64)
 
     def hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = [text.lower().split() for text in texts]
-        counts = np.array([len(x) for x in split], np.int64)
-        data = np.frombuffer((" ".join(" ".join(x) for x in split if x) + " ").encode("utf-8", "surrogatepass"), np.uint8)
+        counts = np.array([text.count(" ") + 1 if text else 0 for text in texts], np.int64)
+        data = np.frombuffer((" ".join(filter(None, texts)) + " ").encode("utf-8", "surrogatepass"), np.uint8)
         if len(self._up) <= len(data):
             self._up, self._down = _powers(_BASE, 2 * len(data) + 1), _powers(_INVERSE, 2 * len(data) + 1)
         ends = np.flatnonzero(data == 32) if counts.sum() else np.zeros(0, np.int64)

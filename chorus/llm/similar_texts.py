@@ -10,15 +10,16 @@ returns counts of links and one tie per text, never its pairs.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.components import connected_components
-from chorus.llm.minhash import Shingler, band_hashes, bands_for
+from chorus.llm.minhash import Shingler, band_hashes, bands_for, plain_words
 from chorus.llm.scratch import python_workers, small_side, stored
 from chorus.llm.tiles import block_pairs, stars
 
@@ -26,14 +27,11 @@ from chorus.llm.tiles import block_pairs, stars
 TILE_TEXTS, TILE_SHINGLES = 1000, 1_000_000
 #: Shingles in up to this many texts are counted pair by pair, others by matrix product.
 RARE = 8
-#: All that Python's ``split`` takes as white space; Java's \s has only the ASCII part.
-_SPACES = r"[\s\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
-def _digest(text: Column) -> Column:
-    """Equal for texts of the same words; null for texts without any."""
-    words = F.trim(F.lower(F.regexp_replace(text, _SPACES, " ")))
-    return F.when(words != "", F.unhex(F.md5(words)))
+def _digest(words: str) -> bytes | None:
+    """Equal for texts of the same words; None without any."""
+    return hashlib.md5(words.encode("utf-8", "surrogatepass")).digest() if words else None
 
 
 def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999,
@@ -56,18 +54,19 @@ def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, reca
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
-            hashes, offsets = shingler.hashes(batch.column("text").to_pylist())
-            full = np.flatnonzero(np.diff(offsets))
-            values = band_hashes(hashes, np.r_[offsets[full], offsets[-1]], bands, rows) if len(full) else np.zeros((0, bands), np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * bands, pa.int32()), pa.array(values.ravel()))
-            kept = batch.take(pa.array(full))
-            yield pa.RecordBatch.from_arrays([kept.column("key"), kept.column("digest"), lists], ["key", "digest", "bands"])
+            plain = [plain_words(text or "") for text in batch.column("text").to_pylist()]
+            hashes, offsets = shingler.hashes(plain)
+            full = np.diff(offsets) > 0
+            begins = offsets[:-1][full]
+            values = band_hashes(hashes, np.r_[begins, offsets[-1]], bands, rows) if len(begins) else np.zeros((0, bands), np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(full)] * bands, pa.int32()), pa.array(values.ravel()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array([_digest(x) for x in plain], pa.binary()), lists], ["key", "digest", "bands"])
 
     key = texts.schema["key"].dataType
-    # Behind explode, the digest is computed once and not again in every filter and join on it.
-    keyed = texts.select("key", "text", F.explode(F.array(_digest(F.col("text")))).alias("digest"))
-    marks = stored(keyed.where("digest is not null").mapInArrow(
-        signed, f"key {key.simpleString()}, digest binary, bands array<long>"), "signatures")
+    texts = texts.select("key", "text")
+    signatures = stored(texts.mapInArrow(signed, f"key {key.simpleString()}, digest binary, bands array<long>"), "signatures")
+    marks = signatures.where("digest is not null")
 
     distinct = stored(marks.groupBy("digest").agg(
         F.min("key").alias("key"), F.count("*").alias("copies"), F.min("bands").alias("bands")), "texts")
@@ -76,7 +75,7 @@ def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, reca
     near = connected_components(buckets.join(shared.select("band", "a"), "band").select("a", "b"))
     candidates = stored(distinct.drop("bands").join(near, F.xxhash64("digest") == near.node).drop("node"), "candidates")
 
-    linked = stored(_compared(keyed, candidates, words, threshold), "compared")
+    linked = stored(_compared(texts, candidates, words, threshold), "compared")
     groups = connected_components(linked.select(F.col("digest").alias("a"), F.col("root").alias("b")))
     counts = linked.groupBy("digest").agg(F.sum("links").alias("links"))
     tied = groups.join(distinct.select("digest", "key"), groups.node == distinct.digest)
@@ -85,26 +84,28 @@ def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, reca
     classes = distinct.select("digest", F.col("key").alias("own"), "copies").join(found, "digest", "left").select(
         "digest", F.coalesce("group", "own").alias("group"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    wordless = keyed.where("digest is null").select("key", F.col("key").alias("group"), F.lit(0).cast("long").alias("links"))
+    wordless = signatures.where("digest is null").select("key", F.col("key").alias("group"), F.lit(0).cast("long").alias("links"))
     return marks.select("key", "digest").join(classes, "digest").select("key", "group", "links").union(wordless)
 
 
-def _compared(keyed: DataFrame, candidates: DataFrame, words: int, threshold: float) -> DataFrame:
+def _compared(texts: DataFrame, candidates: DataFrame, words: int, threshold: float) -> DataFrame:
     """Compare the texts of each component: digest, links, and root, one text tied to it."""
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
-            hashes, offsets = shingler.hashes(batch.column("text").to_pylist())
+            plain = [plain_words(text) for text in batch.column("text").to_pylist()]
+            # Where rows of other texts repeat a key, only the right one counts.
+            right = [i for i, (x, digest) in enumerate(zip(plain, batch.column("digest").to_pylist())) if _digest(x) == digest]
+            hashes, offsets = shingler.hashes([plain[i] for i in right])
             sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("digest", "component", "copies")] + [pa.array(sets, pa.binary())],
-                ["digest", "component", "copies", "shingles"])
+            own = batch.select(["digest", "component", "copies"]).take(pa.array(right, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(sets, pa.binary())], ["digest", "component", "copies", "shingles"])
 
     # One row stands for all copies: the one with the smallest key. Repeated rows of it fold again.
-    own = candidates.select(F.col("digest").alias("own_digest"), F.col("key").alias("own_key"), "copies", "component")
-    hashes = stored(candidates.select(F.xxhash64("digest").alias("short")).distinct(), "candidate-hashes")
-    likely = keyed.join(small_side(hashes), F.xxhash64("digest") == hashes.short, "left_semi")
-    chosen = likely.join(own, (F.col("digest") == own.own_digest) & F.col("key").eqNullSafe(own.own_key))
+    own = candidates.select("digest", F.col("key").alias("own_key"), "copies", "component")
+    hashes = stored(candidates.select(F.xxhash64("key").alias("short")).distinct(), "candidate-hashes")
+    likely = texts.where("text is not null").join(small_side(hashes), F.xxhash64("key") == hashes.short, "left_semi")
+    chosen = likely.join(own, F.col("key").eqNullSafe(F.col("own_key")))
     sets = stored(chosen.select("digest", "component", "copies", "text").mapInArrow(
         shingled, "digest binary, component long, copies long, shingles binary").dropDuplicates(["digest"]), "shingles")
 
