@@ -29,13 +29,13 @@ TILE_TEXTS, TILE_SHINGLES = 1000, 1_000_000
 RARE = 8
 
 
-def _digest(words: str) -> bytes | None:
-    """Equal for texts of the same words; None without any."""
-    return hashlib.md5(words.encode("utf-8", "surrogatepass")).digest() if words else None
+def _digest(words: str) -> bytes:
+    """Equal for texts of the same words."""
+    return hashlib.md5(words.encode("utf-8", "surrogatepass")).digest()
 
 
 def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999,
-                  most_hashes: int = 256) -> DataFrame:
+                  most_hashes: int = 256, least_words: int = 1) -> DataFrame:
     """Group the rows of ``texts`` (key, text) whose shingle sets are similar.
 
     Two texts are linked if the Jaccard similarity of their sets of ``words``-word
@@ -45,34 +45,43 @@ def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, reca
 
     Returns one row per row of ``texts``: key, group (the smallest key that links
     lead to, itself included) and links (other rows linked directly, copies
-    included). Null texts and texts without words link with nothing.
+    included). Null texts and texts of fewer than ``least_words`` words link with nothing.
     """
     spark = texts.sparkSession
     python_workers(spark)
     bands, rows = bands_for(threshold, recall, most_hashes)
 
+    def plain(texts: list[str | None]) -> list[str]:
+        """The words of each text; none where they are too few."""
+        return [x if x and x.count(" ") + 1 >= least_words else "" for x in (plain_words(text or "") for text in texts)]
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [_digest(x) if x else None for x in plain(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(digests, pa.binary())], ["key", "digest"])
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
-            plain = [plain_words(text or "") for text in batch.column("text").to_pylist()]
-            hashes, offsets = shingler.hashes(plain)
+            found = plain(batch.column("text").to_pylist())
+            hashes, offsets = shingler.hashes(found)
             full = np.diff(offsets) > 0
             begins = offsets[:-1][full]
             values = band_hashes(hashes, np.r_[begins, offsets[-1]], bands, rows) if len(begins) else np.zeros((0, bands), np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(full)] * bands, pa.int32()), pa.array(values.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array([_digest(x) for x in plain], pa.binary()), lists], ["key", "digest", "bands"])
+                [batch.column("key"), pa.array([_digest(x) if x else None for x in found], pa.binary()), lists], ["key", "digest", "bands"])
 
-    key = texts.schema["key"].dataType
+    key = f"key {texts.schema['key'].dataType.simpleString()}, digest binary"
     texts = texts.select("key", "text")
-    signatures = stored(texts.mapInArrow(signed, f"key {key.simpleString()}, digest binary, bands array<long>"), "signatures")
-    marks = signatures.where("digest is not null")
-
-    distinct = stored(marks.groupBy("digest").agg(
+    # Signatures are larger than short texts. They are made in a pass of their own and kept for distinct texts only.
+    digests = stored(texts.mapInArrow(marked, key), "digests")
+    marks = digests.where("digest is not null")
+    distinct = stored(texts.mapInArrow(signed, f"{key}, bands array<long>").where("digest is not null").groupBy("digest").agg(
         F.min("key").alias("key"), F.count("*").alias("copies"), F.min("bands").alias("bands")), "texts")
     buckets = distinct.select(F.xxhash64("digest").alias("b"), F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
-    near = connected_components(buckets.join(shared.select("band", "a"), "band").select("a", "b"))
+    shared = stored(buckets.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("band", "a"), "buckets")
+    near = connected_components(buckets.join(small_side(shared), "band").select("a", "b"))
     candidates = stored(distinct.drop("bands").join(near, F.xxhash64("digest") == near.node).drop("node"), "candidates")
 
     linked = stored(_compared(texts, candidates, words, threshold), "compared")
@@ -84,7 +93,7 @@ def group_similar(texts: DataFrame, words: int = 5, threshold: float = 0.8, reca
     classes = distinct.select("digest", F.col("key").alias("own"), "copies").join(found, "digest", "left").select(
         "digest", F.coalesce("group", "own").alias("group"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    wordless = signatures.where("digest is null").select("key", F.col("key").alias("group"), F.lit(0).cast("long").alias("links"))
+    wordless = digests.where("digest is null").select("key", F.col("key").alias("group"), F.lit(0).cast("long").alias("links"))
     return marks.select("key", "digest").join(classes, "digest").select("key", "group", "links").union(wordless)
 
 

@@ -76,11 +76,29 @@ def test_repeated_paragraphs(spark):
     rows = [(1, "start\n" + passage), (2, " ".join(prose(5, 30)) + "\n" + passage.replace("w1", "W1", 1)), (3, " ".join(prose(6, 30)))]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = paragraphs.repeated_paragraphs(docs)
-    assert [tuple(r) for r in found.collect()] == [(2, 1, 1, 1, 1)]
+    assert [tuple(r) for r in found.drop("text_hash").collect()] == [(2, 1, 1, 1, 1)]
     assert [r.text for r in paragraphs.drop_paragraphs(docs, found).orderBy("doc_id").collect()] == [
         rows[0][1], rows[1][1].split("\n")[0], rows[2][1]]
 
 
+def test_repeats_of_one_text_leave_others_of_its_id_alone(spark):
+    rows = [(1, " ".join(prose(1, 30))), (2, " ".join(prose(1, 30))), (2, " ".join(prose(2, 30)))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    left = paragraphs.drop_paragraphs(docs, paragraphs.repeated_passages(docs)).collect()
+    assert sorted(r.text for r in left) == sorted(["", rows[0][1], rows[2][1]])
+
+
+def test_passages_equal_all_pairs(spark):
+    """Made up: documents of lines that are copies, edits and mixtures of each other."""
+    rng, pool = random.Random(8), [" ".join(prose(i, 25)) for i in range(12)]
+    lines = pool + [" ".join("new" if i == 12 else w for i, w in enumerate(p.split())) for p in pool[:4]] + ["short line", ""]
+    docs = [(i, "\n".join(rng.choice(lines) for _ in range(4))) for i in range(12)]
+    found = paragraphs.repeated_passages(spark.createDataFrame(docs, SCHEMA)).where("start is null").collect()
+    units = [((i, n), shingles(line)) for i, text in docs for n, line in enumerate(text.split("\n")) if len(line.split()) >= 5]
+    gone = {k for k, a in units for m, b in units if m < k and len(a & b) >= 0.8 * len(a | b)}
+    assert gone and {(r.doc_id, r.paragraph) for r in found} == gone
+
+
 @pytest.mark.parametrize("stop", [".", ""])
 def test_passages_inside_longer_lines(spark, stop):
     """Made up: two unlike lines that share a passage, with and without sentence ends."""
