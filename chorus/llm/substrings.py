@@ -31,6 +31,8 @@ WORD = 8
 BUCKET_BYTES = 16 << 20
 #: Text bytes whose stretches are packed together before the shuffle.
 PACKED_BYTES = 8 << 20
+#: Stretches of a bucket that are sorted together; those of one minimiser always are.
+SORTED_STRETCHES = 1 << 16
 #: Text bytes whose minimisers are found together.
 BLOCK_BYTES = 32 << 10
 _PLACE = np.uint64((1 << 28) - 1)
@@ -193,30 +195,42 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
             yield from cut(held)
 
     def searched(table: pa.Table) -> pa.Table:
-        parts = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in table.column("packed")]
-        whole = pa.concat_tables(parts).combine_chunks()
+        whole = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table.column("packed")]).combine_chunks()
         doc, variant, begin, ahead = (whole.column(c).to_numpy() for c in ("doc_id", "text_hash", "begin", "ahead"))
         strings = whole.column("bytes").chunk(0)
         at = np.frombuffer(strings.buffers()[1], np.int32)[:len(doc) + 1].astype(np.int64)
         symbols, sizes = np.frombuffer(strings.buffers()[2], np.uint8), np.diff(at)
-        # Of equal stretches, only the first document's are sorted; the others are repeats as they are.
-        code = strings.dictionary_encode().indices.to_numpy()
-        least = np.full(len(doc), np.iinfo(np.int64).max)
-        np.minimum.at(least, code, doc)
-        copy = np.flatnonzero(doc > least[code])
-        spans = [(copy, begin[copy], begin[copy] + sizes[copy])]
-        own = np.flatnonzero(doc == least[code])
-        own = own[likely_repeats(symbols, at[own], at[own + 1], at[own] + ahead[own], doc[own], length)]
-        if len(own):
-            first = anchor - ahead[own].astype(np.int64)
-            columns = np.zeros((width, len(own)), np.uint8)
-            for column in range(width):
-                inside = np.flatnonzero((first <= column) & (column < first + sizes[own]))
-                columns[column, inside] = symbols[at[own[inside]] + column - first[inside]]
-            low, high = earlier_strings(columns, doc[own], first, first + sizes[own] - length, length)
-            found = np.flatnonzero(low >= 0)
-            start = begin[own[found]] - first[found]
-            spans.append((own[found], start + low[found], start + high[found] + length))
+        spans = []
+
+        def search(rows: np.ndarray) -> None:
+            # Of equal stretches, only the first document's are sorted; the others are repeats as they are.
+            code = strings.take(pa.array(rows)).dictionary_encode().indices.to_numpy()
+            least = np.full(len(rows), np.iinfo(np.int64).max)
+            np.minimum.at(least, code, doc[rows])
+            copy = rows[doc[rows] > least[code]]
+            spans.append((copy, begin[copy], begin[copy] + sizes[copy]))
+            own = rows[doc[rows] == least[code]]
+            own = own[likely_repeats(symbols, at[own], at[own + 1], at[own] + ahead[own], doc[own], length)]
+            if len(own):
+                first = anchor - ahead[own].astype(np.int64)
+                columns = np.zeros((width, len(own)), np.uint8)
+                for column in range(width):
+                    inside = np.flatnonzero((first <= column) & (column < first + sizes[own]))
+                    columns[column, inside] = symbols[at[own[inside]] + column - first[inside]]
+                low, high = earlier_strings(columns, doc[own], first, first + sizes[own] - length, length)
+                found = np.flatnonzero(low >= 0)
+                start = begin[own[found]] - first[found]
+                spans.append((own[found], start + low[found], start + high[found] + length))
+
+        # Shares of the minimisers one after the other, so that only one share's index arrays are in memory.
+        shares = len(doc) // SORTED_STRETCHES + 1
+        share = np.empty(len(doc), np.int32)
+        for k in range(0, len(doc), SORTED_STRETCHES):
+            place = at[k:k + SORTED_STRETCHES][:len(doc) - k] + ahead[k:k + SORTED_STRETCHES]
+            grams = symbols[place[:, None] + np.arange(WORD)].view(np.uint64).ravel()
+            share[k:k + SORTED_STRETCHES] = (_mixed(grams) >> np.uint64(40)) % np.uint64(shares)
+        for k in range(shares):
+            search(np.flatnonzero(share == k))
         row, start, end = (np.concatenate(x) for x in zip(*spans))
         return pa.table({"doc_id": pa.array(doc[row], pa.int64()), "text_hash": pa.array(variant[row], pa.int32()),
                          "begin": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64())})
