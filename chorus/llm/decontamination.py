@@ -28,6 +28,8 @@ from chorus.llm.scratch import python_workers
 SHARD_ITEMS, SHARD_BYTES = 2000, 4 << 20
 BLOCK = 16
 K1, B = 1.2, 0.75
+#: Items of fewer words are common speech, so finding them in a text shows nothing; they are not searched.
+LEAST_WORDS = 5
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 _WORD = re.compile(r"\w+")
 
@@ -105,7 +107,7 @@ class BenchmarkIndex:
     """
 
     def __init__(self, items: list[tuple[int, str]], words: int = 5, totals: Totals | None = None):
-        items = [(item, text) for item, text in items if text and words_of(text)]
+        items = [(item, text) for item, text in items if text and len(words_of(text)) >= LEAST_WORDS]
         items.sort(key=lambda x: len(x[1]))  # items of one block are of like length
         self.ids = [item for item, _ in items]
         self.parts = [tuple(runs(part, words) for part in question_and_answer(text)) for _, text in items]
@@ -217,6 +219,11 @@ def _shards(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], Total
         yield part, whole._replace(found=own)
 
 
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The items that are too short to be searched, null texts included, with the columns of ``benchmark``."""
+    return benchmark.where(F.coalesce(F.regexp_count("text", F.lit(r"(?U)\w+")), F.lit(0)) < LEAST_WORDS)
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
     """List the benchmark items that stand in training documents.
 
@@ -228,7 +235,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
 
     Returns one row per row of ``documents`` and item found: doc_id, item_id,
     score, question_overlap and answer_overlap. Null or wordless texts on either
-    side match nothing.
+    side match nothing, nor do items of fewer than five words (:func:`unsearched_items`).
     """
     python_workers(documents.sparkSession)
     key, item = documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -251,7 +258,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
-    """Remove the documents that hold a benchmark item; see :func:`find_contamination`."""
+    """Remove the documents that hold a benchmark item; see :func:`find_contamination`.
+
+    All other rows stay as they are, with null texts and ids, and as often as they occur.
+    """
     python_workers(documents.sparkSession)
     for items, totals in _shards(benchmark):
         def clean(batches: Iterator[pa.RecordBatch], items=items, totals=totals) -> Iterator[pa.RecordBatch]:
