@@ -132,6 +132,24 @@ def test_templates_with_frequent_field_values(spark):
     assert [r.n_dropped for r in out] == [0] + [1] * 143
 
 
+def test_templates_that_begin_with_a_field(spark):
+    """Made up: 300 lines that begin with one of 64 names, or with a first and a last name."""
+    first, last = ([f"{a}{b}" for a in "abcdefgh" for b in x] for x in ("ijklmnop", "qrstuvwx"))
+    rng = random.Random(4)
+    for name in (lambda: rng.choice(first), lambda: f"{rng.choice(first)} {rng.choice(last)}"):
+        rows = [(i, f"{name()} wrote this article for the weekly city newsletter today") for i in range(300)]
+        out = line_templates.drop_template_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+        assert [r.n_dropped for r in out] == [0] + [1] * 299
+
+
+def test_texts_of_many_template_lines(spark):
+    """Made up: a text of 80,000 copies of a template line, one line of its own among them."""
+    line = "Posted by the editors of this blog"
+    rows = [(i, line) for i in range(10)] + [(10, "\n".join([line] * 40_000 + ["my own words"] + [line] * 40_000))]
+    out = line_templates.drop_template_lines(spark.createDataFrame(rows, SCHEMA)).where("doc_id = 10").first()
+    assert (out.text, out.n_lines, out.n_dropped) == ("my own words", 80_001, 80_000)
+
+
 def test_short_lines_are_templates_if_constant(spark):
     rows = [(i, f"{' '.join(prose(i, 12))}\n\nAll rights reserved.\nPage {i}\n{i}") for i in range(12)]
     out = line_templates.drop_template_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
@@ -144,6 +162,7 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, seed):
     rng = random.Random(seed)
     if seed:
         monkeypatch.setattr(substrings, "PACKED_BYTES", 300)
+        monkeypatch.setattr(substrings, "SORTED_STRETCHES", 40)
     shared = ["".join(rng.choice("abé ") for _ in range(90)) for _ in range(4)] + ["ab" * 60, "\0" * 70]
     rows = [(i, "".join(rng.choice([rng.choice(shared), rng.choice(shared)[10:70], str(rng.random())]) for _ in range(6)))
             for i in range(25)]
@@ -183,6 +202,16 @@ def test_benchmark_items_with_a_changed_word():
     assert index.search([f"{around} {items[4][1].split('. ')[0]} {around}"], 0.5, 0.8) == []
 
 
+def test_short_benchmark_items_are_listed_not_searched(spark):
+    """Made up: items of one to five words, in texts that hold them all."""
+    items = [(1, "yes"), (2, "Is it? Yes."), (3, "one two three four five"), (4, None), (5, "é è ê ë")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(i, "Yes, is it? Yes. é è ê ë" + " one two three four five" * (i == 1)) for i in range(3)], SCHEMA)
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, bench).collect()] == [(1, 3)]
+    assert decontamination.drop_contaminated(docs, bench).count() == 2
+    assert {r.item_id for r in decontamination.unsearched_items(bench).collect()} == {1, 2, 4, 5}
+
+
 def test_scores_do_not_depend_on_the_parts_of_a_benchmark(spark, monkeypatch):
     items = [(i, " ".join(prose(100 + i, 15 + i)) + ". the answer " + " ".join(prose(200 + i, 8)) + ".") for i in range(20)]
     docs = spark.createDataFrame([(i, text.replace("answer", "reply")) for i, text in items], SCHEMA)
