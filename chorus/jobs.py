@@ -509,11 +509,11 @@ def store_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the detection history as a month-partitioned store under the
+    """Write the detection history as a store of months and station buckets under the
     shared checkpoint folder and return the store as written."""
     path = f"{work_path(spark, 'store-write')}/detections"
-    store.write_months(_read(spark, base_dir, "detections"), path, overwrite="static")
-    return store.read_store(spark, path, schemas.DETECTIONS).drop(store.MONTH)
+    store.write_parts(_read(spark, base_dir, "detections"), path, overwrite="static")
+    return store.read_store(spark, path, schemas.DETECTIONS).drop(store.MONTH, store.BUCKET)
 
 
 def align_union(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -574,7 +574,7 @@ def richness_any_period(spark: SparkSession, base_dir: str,
 def detection_species_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the detections as a store and give each species its current names, links and images."""
     path = f"{work_path(spark, 'species-repair')}/detections"
-    store.write_months(_read(spark, base_dir, "detections"), path, overwrite="static")
+    store.write_parts(_read(spark, base_dir, "detections"), path, overwrite="static")
     return summaries.repair_species(spark, path, _read(spark, base_dir, "species_meta")).select(*schemas.DETECTION_COLUMNS)
 
 

@@ -1,7 +1,8 @@
 """Stored summaries of the detection history that answer without reading it.
 
 * Daily counts follow every merge by its signed changes: a removed or replaced
-  row counts -1, an added one +1. Only months with a change are rewritten.
+  row counts -1, an added one +1. Only parts of the
+  store with a change are rewritten.
 * Daily richness keeps one sketch of species per station and day. Sketches of
   any days merge into one, so distinct species of a period need no detections.
 """
@@ -27,7 +28,7 @@ SKETCH_SIZE = 12
 
 
 def _write_days(rows: DataFrame, path: str, overwrite: str) -> None:
-    store.write_months(rows, path, ts_col="date", order=("stationId", "date"), overwrite=overwrite)
+    store.write_parts(rows, path, ts_col="date", order=("stationId", "date"), overwrite=overwrite)
 
 
 def write_daily_counts(detections: DataFrame, path: str) -> None:
@@ -48,18 +49,17 @@ def update_daily_counts(spark: SparkSession, path: str, changes: DataFrame) -> N
     If a run stops between a merge and this update, write the counts anew.
     """
     checkpoint_root(spark)
-    month = store.month_of("date").alias(store.MONTH)
     net = changes.groupBy("stationId", F.to_date("timestamp").alias("date"), "speciesId").agg(
         F.sum("change").alias("detections")).where("detections <> 0").checkpoint(eager=True)
-    months = sorted(r[0] for r in net.select(month).distinct().collect())
-    if not months:
+    parts = store.parts_of(net, "date")
+    if not parts:
         return
-    current = store.read_store(spark, path, DAILY_COUNTS).where(F.col(store.MONTH).isin(months)).select(*DAILY_COUNTS.names)
+    current = store.read_store(spark, path, DAILY_COUNTS).where(store.in_parts(parts)).select(*DAILY_COUNTS.names)
     counts = current.unionByName(net).groupBy(*COUNT_KEY).agg(F.sum("detections").alias("detections")) \
         .where("detections > 0").checkpoint(eager=True)
-    left = {r[0] for r in counts.select(month).distinct().collect()}
+    left = store.parts_of(counts, "date")
     _write_days(counts, path, "dynamic")
-    store.clear_months(spark, path, DAILY_COUNTS, sorted(set(months) - left))
+    store.clear_parts(spark, path, DAILY_COUNTS, parts - left)
 
 
 def write_daily_richness(detections: DataFrame, path: str) -> None:
@@ -109,7 +109,7 @@ def current_species_attributes(detections: DataFrame, species_meta: DataFrame) -
 def repair_species(spark: SparkSession, path: str, species_meta: DataFrame) -> DataFrame:
     """Give the detections of the store at ``path`` the current attributes of their species.
 
-    Months in which nothing changes keep their files, so a second run writes
+    Parts of the store in which nothing changes keep their files, so a second run writes
     nothing. Returns the store.
     """
     checkpoint_root(spark)
@@ -118,9 +118,9 @@ def repair_species(spark: SparkSession, path: str, species_meta: DataFrame) -> D
     new = values.select("speciesId", F.struct(*schemas.META_FIELDS).alias("new"))
     joined = current.join(new, "speciesId", "left")
     same = F.struct(*schemas.META_FIELDS).eqNullSafe(F.col("new"))
-    months = [r[0] for r in joined.where(F.col("new").isNotNull() & ~same).select(store.MONTH).distinct().collect()]
-    if months:
-        repaired = joined.where(F.col(store.MONTH).isin(months)).withColumns({
+    parts = store.parts_of(joined.where(F.col("new").isNotNull() & ~same))
+    if parts:
+        repaired = joined.where(store.in_parts(parts)).withColumns({
             a: F.when(F.col("new").isNull(), F.col(a)).otherwise(F.col(f"new.{a}")) for a in schemas.META_FIELDS})
-        store.write_months(repaired.select(*schemas.DETECTION_COLUMNS, store.MONTH).checkpoint(eager=True), path)
+        store.write_parts(repaired.select(*schemas.DETECTION_COLUMNS).checkpoint(eager=True), path)
     return store.read_store(spark, path, schemas.DETECTIONS)

@@ -160,47 +160,43 @@ def _save_marks(store_path: str, marks: DataFrame, new_rows: DataFrame,
     store.write_table(updated, f"{store_path}/{MARKS_DIR}", overwrite="static")
 
 
-def touched_months(current: DataFrame, new_rows: DataFrame, key: list[str]) -> list[str | None]:
-    """The months a merge rewrites, a short list. Only keys and months are read
-    from the store, and nothing at all if the key holds the timestamp."""
-    months = new_rows.select(store.month_of().alias(store.MONTH))
+def touched_parts(current: DataFrame, new_rows: DataFrame, key: list[str]) -> set[tuple[str | None, int]]:
+    """The parts of the store that a merge rewrites, a short list. Only keys, stations and
+    months are read from the store, and nothing at all if the key holds the timestamp."""
+    parts = store.parts_of(new_rows)
     if "timestamp" not in key:
         keys = new_rows.select(*key).distinct()
-        months = months.unionByName(
-            current.select(*key, store.MONTH).join(keys, key, "left_semi").select(store.MONTH))
-    return [r[0] for r in months.distinct().collect()]
+        held = current.join(keys, key, "left_semi").select(store.MONTH, store.BUCKET).distinct()
+        parts |= {tuple(r) for r in held.collect()}
+    return parts
 
 
-def merge_touched_months(current: DataFrame, new_rows: DataFrame, key: list[str], merge,
-                         stored_lineage: bool) -> tuple[DataFrame, list[str | None]]:
-    """The merged contents of every month the new rows touch.
+def merge_touched_parts(current: DataFrame, new_rows: DataFrame, key: list[str], merge,
+                        stored_lineage: bool) -> tuple[DataFrame, set[tuple[str | None, int]]]:
+    """The merged contents of every part of the store that the new rows touch.
 
-    A month is touched when it receives a new row or holds a stored row whose
-    key a new row shares. Only the stored rows that share a key take part in
-    the by-key merge; the other rows of the touched months pass through
-    unchanged, so the merge shuffles the competing rows, not whole months.
-    The months are listed first, so whole rows are read from their folders alone.
-    Returns the merged rows and the months.
+    A part (a month's bucket of stations) is touched when it receives a new row or
+    holds a stored row whose key a new row shares. Only the stored rows that share
+    a key take part in the by-key merge; the other rows of the touched parts pass
+    through unchanged, so the merge shuffles the competing rows, not whole parts.
+    The parts are listed first, so whole rows are read from their folders alone.
+    Returns the merged rows and the parts.
     """
-    months = touched_months(current, new_rows, key)
-    within = F.col(store.MONTH).isin([m for m in months if m])
-    if None in months:
-        within = within | F.col(store.MONTH).isNull()
-    current = current.filter(within)
+    parts = touched_parts(current, new_rows, key)
+    current = current.filter(store.in_parts(parts))
     keys = new_rows.select(*key).distinct()
     competing = current.join(keys, key, "left_semi")
     untouched = current.join(keys, key, "left_anti")
     merged = merge(competing, new_rows, stored_lineage)
-    return untouched.select(*merged.columns).unionByName(merged), months
+    return untouched.select(*merged.columns).unionByName(merged), parts
 
 
-def replace_touched_months(spark: SparkSession, path: str, schema, staged: DataFrame,
-                           months: list[str | None]) -> None:
-    """Write the merged rows over their months; a touched month left without
-    rows is cleared. Both month lists are bounded by the months of the store."""
-    present = {r[0] for r in staged.select(store.month_of().alias("m")).distinct().collect()}
-    store.write_months(staged, path)
-    store.clear_months(spark, path, schema, sorted(set(months) - present))
+def replace_touched_parts(spark: SparkSession, path: str, schema, staged: DataFrame,
+                          parts: set[tuple[str | None, int]]) -> None:
+    """Write the merged rows over their parts; a touched part left without rows is cleared."""
+    present = store.parts_of(staged)
+    store.write_parts(staged, path)
+    store.clear_parts(spark, path, schema, parts - present)
 
 
 def signed_changes(before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
@@ -220,7 +216,7 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
 
     A store that does not exist yet is created from ``seed`` (the stored
     history, deduplicated by id) plus the new nodes. An existing store is
-    updated in place: only the months touched by new nodes, or by stored rows
+    updated in place: only the parts (a month and bucket of stations) touched by new nodes, or by stored rows
     they replace, are rewritten. ``lateness_seconds`` lets in nodes that much older
     than the station's mark, for pages that land after newer ones were merged.
     With None, nodes of any age are merged, which repairs a store from all its pages;
@@ -237,7 +233,7 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         base_marks = marks if marks is not None else _marks_of(base)
         new = new_detection_nodes(pages, base, responses, base_marks, lateness_seconds).checkpoint(eager=True)
         merged = merge_detections(base, new, stored_lineage)
-        store.write_months(merged, paths.store, overwrite="static")
+        store.write_parts(merged, paths.store, overwrite="static")
         _save_marks(paths.store, base_marks, new, reads_marks_table=False)
         if on_change:
             # Ids that occur once and are not new pass through a merge unchanged.
@@ -251,11 +247,11 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
                                   marks if marks is not None else store_marks, lateness_seconds) \
             .checkpoint(eager=True)
         if not new.isEmpty():
-            merged, months = merge_touched_months(current, new, ["id"], merge_detections,
+            merged, parts = merge_touched_parts(current, new, ["id"], merge_detections,
                                                   stored_lineage)
             staged = merged.checkpoint(eager=True)
             changes = signed_changes(current, staged, new.select("id")).checkpoint(eager=True) if on_change else None
-            replace_touched_months(spark, paths.store, schema, staged, months)
+            replace_touched_parts(spark, paths.store, schema, staged, parts)
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
             if on_change:
                 on_change(changes)
@@ -312,7 +308,7 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         base = seed if seed is not None else spark.createDataFrame([], schemas.ENVIRONMENT)
         base_marks = marks if marks is not None else _marks_of(base)
         new = new_readings(pages, base, as_of, base_marks).checkpoint(eager=True)
-        store.write_months(merge_environment(base, new, stored_lineage), paths.store,
+        store.write_parts(merge_environment(base, new, stored_lineage), paths.store,
                            overwrite="static")
         _save_marks(paths.store, base_marks, new, reads_marks_table=False)
     else:
@@ -321,10 +317,10 @@ def sync_environment(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         new = new_readings(pages, current, as_of,
                            marks if marks is not None else store_marks).checkpoint(eager=True)
         if not new.isEmpty():
-            merged, months = merge_touched_months(current, new, ["stationId", "timestamp"],
+            merged, parts = merge_touched_parts(current, new, ["stationId", "timestamp"],
                                                   merge_environment, stored_lineage)
-            replace_touched_months(spark, paths.store, schema, merged.checkpoint(eager=True),
-                                   months)
+            replace_touched_parts(spark, paths.store, schema, merged.checkpoint(eager=True),
+                                  parts)
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
     return store.read_store(spark, paths.store, schema)
 

@@ -1,11 +1,13 @@
-"""Month-partitioned Parquet stores with keyed merges.
+"""Parquet stores partitioned by month and station bucket, with keyed merges.
 
 A store is a folder of Parquet files partitioned by ``month`` (``yyyy-MM``
-of the row's UTC timestamp). A merge rewrites only the months it touches
-with Spark's dynamic partition overwrite; other months keep their files.
+of the row's UTC timestamp) and, below it, by ``bucket`` (a hash of the
+station). Such a (month, bucket) pair is a part of the store. A merge rewrites
+only the parts it touches with Spark's dynamic partition overwrite; others
+keep their files, so a correction costs a share of one month's stations.
 
-Rows are range-partitioned by (month, stationId, timestamp) before the
-write, so a large month is spread over many tasks and each file holds a
+Rows are range-partitioned by (part, stationId, timestamp) before the
+write, so a large part is spread over many tasks and each file holds a
 sorted run of one station's rows, which keeps later scans' min/max
 statistics selective.
 """
@@ -13,15 +15,19 @@ statistics selective.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from chorus.sources.tables import _exists
 
 MONTH = "month"
+BUCKET = "bucket"
+#: Buckets of a month. Stores keep the number they were written with, so it must not change.
+BUCKETS = 16
 
 # Stored timestamps are written as INT64 microseconds, which carry min/max
 # statistics (legacy INT96 values do not), so time filters can skip row
@@ -40,6 +46,32 @@ def month_of(ts_col: str = "timestamp"):
     return F.date_format(F.col(ts_col), "yyyy-MM")
 
 
+def part_of(ts_col: str = "timestamp") -> list[Column]:
+    """The month and the bucket that a row belongs to."""
+    return [month_of(ts_col).alias(MONTH), F.pmod(F.hash("stationId"), F.lit(BUCKETS)).alias(BUCKET)]
+
+
+def parts_of(rows: DataFrame, ts_col: str = "timestamp") -> set[tuple[str | None, int]]:
+    """The parts that hold ``rows``: at most :data:`BUCKETS` for each of their months."""
+    return {tuple(r) for r in rows.select(*part_of(ts_col)).distinct().collect()}
+
+
+def in_parts(parts: Iterable[tuple[str | None, int]]) -> Column:
+    """Whether a row of a store lies in one of ``parts``; Spark prunes the folders by it."""
+    buckets, months = defaultdict(set), defaultdict(list)
+    for month, bucket in parts:
+        buckets[month].add(bucket)
+    for month, own in buckets.items():
+        months[frozenset(own)].append(month)
+    within = F.lit(False)
+    for own, named in months.items():
+        held = F.col(MONTH).isin([m for m in named if m])
+        if None in named:
+            held = held | F.col(MONTH).isNull()
+        within = within | (held & F.col(BUCKET).isin(sorted(own)))
+    return within
+
+
 def store_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
@@ -50,28 +82,29 @@ def store_complete(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, path: str, schema, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a month-partitioned store (month column included); empty when absent."""
-    full = schema if MONTH in schema.fieldNames() else StructType(
-        schema.fields + [StructField(MONTH, StringType())])
+    """Read a store, its month and bucket columns included; empty when absent."""
+    full = StructType(schema.fields + [f for f in (StructField(MONTH, StringType()), StructField(BUCKET, IntegerType()))
+                                       if f.name not in schema.fieldNames()])
     if not store_exists(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(path)
     return df.select(*columns) if columns else df
 
 
-def write_months(df: DataFrame, path: str, ts_col: str = "timestamp",
+def write_parts(df: DataFrame, path: str, ts_col: str = "timestamp",
                  order: Sequence[str] = ("stationId", "timestamp"),
                  overwrite: str = "dynamic") -> None:
-    """Write rows into month partitions of ``path``.
+    """Write rows into their parts of the store at ``path``.
 
-    ``overwrite='dynamic'`` replaces exactly the months present in ``df``;
+    ``overwrite='dynamic'`` replaces exactly the parts present in ``df``;
     ``'static'`` replaces the whole store (used only for a fresh store).
     """
     prepare_parquet_writes(df.sparkSession)
-    out = df if MONTH in df.columns else df.withColumn(MONTH, month_of(ts_col))
-    out = out.repartitionByRange(MONTH, *order).sortWithinPartitions(MONTH, *order)
+    month, bucket = part_of(ts_col)
+    out = df.withColumns({MONTH: month, BUCKET: bucket})
+    out = out.repartitionByRange(MONTH, BUCKET, *order).sortWithinPartitions(MONTH, BUCKET, *order)
     (out.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-     .option("compression", COMPRESSION).partitionBy(MONTH).parquet(path))
+     .option("compression", COMPRESSION).partitionBy(MONTH, BUCKET).parquet(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -85,29 +118,30 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.parquet(path)
 
 
-def clear_months(spark: SparkSession, path: str, schema, months: Sequence[str]) -> None:
-    """Replace the listed month partitions of the store with no rows.
+def clear_parts(spark: SparkSession, path: str, schema, parts: Iterable[tuple[str, int]]) -> None:
+    """Replace the listed parts of the store with no rows.
 
-    A merge can move every row of a month to later months (a correction with
-    a later timestamp); dynamic overwrite only replaces months that receive
-    rows, so such a month is overwritten here with Spark's static partition
-    overwrite, through a temporary external table over the store. Dropping an
-    external table leaves its files in place.
+    A merge can move every row of a part to others (a correction with a later
+    timestamp); dynamic overwrite only replaces parts that receive rows, so such
+    a part is overwritten here with Spark's static partition overwrite, through a
+    temporary external table over the store. Dropping an external table leaves
+    its files in place.
     """
-    if not months:
+    parts = sorted(parts)
+    if not parts:
         return
     prepare_parquet_writes(spark)
-    fields = [f for f in schema.fields if f.name != MONTH]
+    fields = [f for f in schema.fields if f.name not in (MONTH, BUCKET)]
     name = f"chorus_store_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} ({columns}, `{MONTH}` STRING) USING parquet "
-              f"PARTITIONED BY (`{MONTH}`) LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({columns}, `{MONTH}` STRING, `{BUCKET}` INT) USING parquet "
+              f"PARTITIONED BY (`{MONTH}`, `{BUCKET}`) LOCATION '{location}'")
     try:
-        for month in months:
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{MONTH}` = '{month}')")
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{MONTH}` = '{month}') "
-                      f"SELECT {nothing} WHERE false")
+        for month, bucket in parts:
+            part = f"PARTITION (`{MONTH}` = '{month}', `{BUCKET}` = {bucket})"
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part}")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} {part} SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

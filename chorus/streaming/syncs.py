@@ -41,7 +41,7 @@ def _seed(spark: SparkSession, path: str, seed: DataFrame, merge) -> None:
     """Create the store from the stored history, deduplicated, once."""
     if not _exists(spark, f"{path}/_SUCCESS"):
         empty = seed.limit(0)
-        store.write_months(merge(seed, empty), path, overwrite="static")
+        store.write_parts(merge(seed, empty), path, overwrite="static")
 
 
 def _quarantine(batch: DataFrame, source: str, path: str, batch_id: int) -> None:
@@ -71,10 +71,10 @@ def detection_stream_sync(spark: SparkSession, pages_path: str, seed: DataFrame,
         if new.isEmpty():
             return
         current = store.read_store(spark, store_path, sync.DETECTION_STORE)
-        merged, months = sync.merge_touched_months(current, new, ["id"], sync.merge_detections,
+        merged, parts = sync.merge_touched_parts(current, new, ["id"], sync.merge_detections,
                                                    stored_lineage=True)
-        sync.replace_touched_months(spark, store_path, sync.DETECTION_STORE,
-                                    merged.checkpoint(eager=True), months)
+        sync.replace_touched_parts(spark, store_path, sync.DETECTION_STORE,
+                                    merged.checkpoint(eager=True), parts)
 
     stream = file_stream(spark, pages_path, schemas.LANDED, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
@@ -99,10 +99,10 @@ def environment_stream_sync(spark: SparkSession, pages_path: str, seed: DataFram
         if new.isEmpty():
             return
         current = store.read_store(spark, store_path, sync.ENVIRONMENT_STORE)
-        merged, months = sync.merge_touched_months(current, new, ["stationId", "timestamp"],
+        merged, parts = sync.merge_touched_parts(current, new, ["stationId", "timestamp"],
                                                    sync.merge_environment, stored_lineage=True)
-        sync.replace_touched_months(spark, store_path, sync.ENVIRONMENT_STORE,
-                                    merged.checkpoint(eager=True), months)
+        sync.replace_touched_parts(spark, store_path, sync.ENVIRONMENT_STORE,
+                                    merged.checkpoint(eager=True), parts)
 
     stream = file_stream(spark, pages_path, schemas.LANDED, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)

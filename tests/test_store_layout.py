@@ -21,7 +21,7 @@ def stored(spark, tmp_path_factory):
     flat = data_dir("sf0.01")
     folder = str(tmp_path_factory.mktemp("stores"))
     for table in ("detections", "environment"):
-        store.write_months(read_table(spark, flat, table), f"{folder}/{table}.parquet",
+        store.write_parts(read_table(spark, flat, table), f"{folder}/{table}.parquet",
                            overwrite="static")
     for table in ("species_meta", "species_probabilities", "api_responses"):
         os.symlink(f"{flat}/{table}.parquet", f"{folder}/{table}.parquet")

@@ -96,10 +96,10 @@ def test_species_repair_leaves_right_months_alone(spark, scratch):
     fields = [c for c in schemas.DETECTION_COLUMNS]
     rows = [[row(m, n).get(c) for c in fields] for m, n in ((1, "old"), (2, "new"), (3, "new"))]
     path, meta = f"{scratch}/store", spark.createDataFrame([], schemas.SPECIES_META)
-    store.write_months(spark.createDataFrame(rows, schemas.DETECTIONS), path, overwrite="static")
+    store.write_parts(spark.createDataFrame(rows, schemas.DETECTIONS), path, overwrite="static")
 
     def files():
-        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/*/*.parquet")}
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/*/*/*.parquet")}
 
     before = files()
     assert {r.commonName for r in summaries.repair_species(spark, path, meta).collect()} == {"new"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chorus import schemas
 from chorus.operators import quality, species, station
 from chorus.plans import sync
-from chorus.sources import landed
+from chorus.sources import landed, store
 from chorus.streaming import rollups
 
 AT = dt.datetime(2026, 12, 1, 10)
@@ -46,13 +46,32 @@ def test_merge_reads_touched_months_only(spark, scratch):
     current = sync.sync_detections(spark, paths, pages(spark), spark.createDataFrame([], schemas.LANDED), seed=seed)
     new = spark.createDataFrame([detection(id="3", timestamp=AT)], schemas.DETECTIONS).withColumns(
         {"fetchedAt": F.lit(AT), "position": F.lit(0).cast("bigint")})
-    merged, months = sync.merge_touched_months(current, new, ["id"], sync.merge_detections, False)
-    assert sorted(months) == ["2026-03", "2026-12"]
+    merged, parts = sync.merge_touched_parts(current, new, ["id"], sync.merge_detections, False)
+    assert sorted(month for month, _ in parts) == ["2026-03", "2026-12"]
     plan = merged._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("month" in line.split("PartitionFilters")[1].split("PushedFilters")[0] for line in scans)
 
 
+def test_correction_rewrites_one_bucket(spark, scratch):
+    seed = spark.createDataFrame([detection(id=str(i), stationId=f"s{i}") for i in range(40)], schemas.DETECTIONS)
+    path = os.path.join(scratch, "store")
+    store.write_parts(seed, path, overwrite="static")
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+    before, current = files(), store.read_store(spark, path, sync.DETECTION_STORE)
+    new = spark.createDataFrame([detection(id="7", stationId="s7", certainty="unlikely")], schemas.DETECTIONS).withColumns(
+        {"fetchedAt": F.lit(AT), "position": F.lit(0).cast("bigint")})
+    merged, parts = sync.merge_touched_parts(current, new, ["id"], sync.merge_detections, False)
+    sync.replace_touched_parts(spark, path, sync.DETECTION_STORE, merged.checkpoint(eager=True), parts)
+    changed = {os.path.dirname(f) for f in before ^ files()}
+    assert len({os.path.dirname(f) for f in before}) > 8 and len(changed) == len(parts) == 1
+    after = {r.id: r.certainty for r in store.read_store(spark, path, schemas.DETECTIONS).collect()}
+    assert len(after) == 40 and [i for i, c in after.items() if c == "unlikely"] == ["7"]
+
+
 @pytest.mark.parametrize("body, status", [
     ('{"data":{"x":1}}', "ok"), ('{"data":{"x":1}} trailing', "malformed"), ('{"data":{"x":1}},{}', "malformed"),
     ('{"data":{"x":1}} {}', "malformed"), (' {"data":1} ', "ok"), ("[1]", "malformed"), (None, "malformed")])
