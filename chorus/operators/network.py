@@ -82,9 +82,12 @@ def monthly_top_species(detections: DataFrame, as_of: str | datetime,
 
 def network_daily_activity(detections: DataFrame) -> DataFrame:
     """Per UTC date: stations reporting, detections and distinct species."""
-    return detections.groupBy(F.to_date("timestamp").alias("date")).agg(
+    # Distinct counts repeat their input, so it is reduced to one row per station and species first.
+    heard = detections.groupBy(F.to_date("timestamp").alias("date"), "stationId", "speciesId").agg(
+        F.count(F.lit(1)).alias("detections"))
+    return heard.groupBy("date").agg(
         F.count_distinct("stationId").alias("stations"),
-        F.count(F.lit(1)).alias("detections"),
+        F.sum("detections").alias("detections"),
         F.count_distinct("speciesId").alias("species"))
 
 

@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus import schemas
-from chorus.operators import (activity, distribution, environment, incremental, network,
+from chorus.operators import (activity, distribution, ecology, environment, incremental, network,
                               quality, species, station)
 from chorus.plans import sync
 from chorus.sources import landed, store
 
 
 def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
-                  probabilities: DataFrame, responses: DataFrame,
+                  probabilities: DataFrame, responses: DataFrame, decoded: DataFrame, nodes: DataFrame,
                   as_of: str | datetime, cached: list[DataFrame] | None = None
                   ) -> dict[str, DataFrame]:
     """Every report of the dashboard over already-synced tables.
 
+    ``decoded`` are the landed rows of all sources with their status, ``nodes`` the landed detections.
+
     Aggregates shared by several reports are persisted and appended to
     ``cached``, for the caller to release once the reports are written.
     """
@@ -41,8 +43,10 @@ def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
     tod = activity.time_of_day_counts(detections).persist(StorageLevel.MEMORY_AND_DISK)
     act = environment.environment_activity(env, detections, as_of) \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    # Without the bodies, which take long to parse.
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     if cached is not None:
-        cached.extend([top, tod, act])
+        cached.extend([top, tod, act, decoded])
     return {
         "top_species": top.filter(F.col("rank") <= 100),
         "recent_top_species": species.top_species(detections, meta, as_of, 7, 10),
@@ -88,6 +92,15 @@ def report_tables(detections: DataFrame, env: DataFrame, meta: DataFrame,
         "network_daily_activity": network.network_daily_activity(detections),
         "approx_daily_richness": network.approx_daily_richness(detections),
         "approx_network_richness": network.approx_network_richness(detections),
+        "station_health": quality.station_health(detections, env, decoded),
+        "landing_health": quality.landing_health(decoded),
+        "late_detections": incremental.late_detections(nodes, detections),
+        "species_trend_30d": species.species_trend(detections, as_of),
+        "detection_gaps": environment.time_gaps(detections, 6 * 3600),
+        "detection_bouts": ecology.detection_bouts(detections),
+        "seasonal_model": ecology.seasonal_model(detections),
+        "species_phenology": ecology.species_phenology(detections),
+        "station_diversity": ecology.station_diversity(detections),
     }
 
 
@@ -115,7 +128,10 @@ def daily_report(spark: SparkSession, inputs: dict[str, DataFrame], work_dir: st
     probs = sync.sync_probabilities(spark, f"{work_dir}/species_probabilities",
                                     inputs["species_probabilities"], inputs["api_responses"], as_of)
     cached: list[DataFrame] = []
-    tables = report_tables(det, env, meta, probs, inputs["api_responses"], as_of, cached)
+    decoded = landed.decode_responses(**{name: inputs[name] for name in (
+        "detection_pages", "environment_pages", "api_responses")})
+    tables = report_tables(det, env, meta, probs, inputs["api_responses"], decoded,
+                           landed.detection_nodes(inputs["detection_pages"]), as_of, cached)
     store.prepare_parquet_writes(spark)
 
     def write(item: tuple[str, DataFrame]) -> str:

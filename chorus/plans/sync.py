@@ -388,18 +388,24 @@ def refresh_probabilities(stored: DataFrame, responses: DataFrame, as_of: str |
                         schemas.PROBABILITY_COLUMNS + ["_new"]).select(*schemas.PROBABILITY_COLUMNS)
 
 
-def sync_probabilities(spark: SparkSession, path: str, stored: DataFrame, responses: DataFrame,
+def sync_probabilities(spark: SparkSession, path: str, seed: DataFrame, responses: DataFrame,
                        as_of: str | datetime) -> DataFrame:
-    """Rewrite the snapshot partitions (one per station) of replaced stations only."""
+    """Refresh the snapshots at ``path``, a table partitioned by station bucket.
+
+    A table that does not exist yet is created from ``seed``. Of an existing one,
+    only the buckets of stations with a new snapshot are rewritten.
+    """
     checkpoint_root(spark)
-    refreshed = refresh_probabilities(stored, responses, as_of)
-    if not store.store_complete(spark, path):
-        store.write_table(refreshed.repartition("stationId"), path, ["stationId"], overwrite="static")
-    else:
-        snap = stored.groupBy("stationId").agg(F.max("fetchedAt").alias("_old"))
-        changed = refreshed.join(snap, "stationId", "left") \
-            .filter(F.col("_old").isNull() | (F.col("fetchedAt") != F.col("_old"))).drop("_old")
-        staged = changed.checkpoint(eager=True)
-        store.write_table(staged.repartition("stationId"), path, ["stationId"], overwrite="dynamic")
-    return spark.read.schema(schemas.SPECIES_PROBABILITIES).parquet(path) \
-        .select(*schemas.PROBABILITY_COLUMNS)
+    columns = schemas.PROBABILITY_COLUMNS
+    exists = store.store_complete(spark, path)
+    stored = spark.read.schema(schemas.SPECIES_PROBABILITIES).parquet(path).select(*columns) if exists else seed
+    refreshed = refresh_probabilities(stored, responses, as_of).withColumn(store.BUCKET, store.bucket_of())
+    if exists:
+        before, after = (df.select("stationId", "fetchedAt").distinct() for df in (stored, refreshed))
+        buckets = [r[0] for r in after.exceptAll(before).select(store.bucket_of()).distinct().collect()]
+        refreshed = refreshed.where(F.col(store.BUCKET).isin(buckets)).checkpoint(eager=True)
+    if not exists or buckets:
+        order = [store.BUCKET, "stationId", "speciesId"]
+        store.write_table(refreshed.repartitionByRange(*order).sortWithinPartitions(*order), path, [store.BUCKET],
+                          overwrite="dynamic" if exists else "static")
+    return spark.read.schema(schemas.SPECIES_PROBABILITIES).parquet(path).select(*columns)

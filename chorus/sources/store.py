@@ -46,9 +46,14 @@ def month_of(ts_col: str = "timestamp"):
     return F.date_format(F.col(ts_col), "yyyy-MM")
 
 
+def bucket_of() -> Column:
+    """The bucket of a row's station."""
+    return F.pmod(F.hash("stationId"), F.lit(BUCKETS)).alias(BUCKET)
+
+
 def part_of(ts_col: str = "timestamp") -> list[Column]:
     """The month and the bucket that a row belongs to."""
-    return [month_of(ts_col).alias(MONTH), F.pmod(F.hash("stationId"), F.lit(BUCKETS)).alias(BUCKET)]
+    return [month_of(ts_col).alias(MONTH), bucket_of()]
 
 
 def parts_of(rows: DataFrame, ts_col: str = "timestamp") -> set[tuple[str | None, int]]:

@@ -65,14 +65,6 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 64)
 BATCH = "batchId"
 
 
-def unseen(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` that no earlier micro-batch appended as they are."""
-    row = F.xxhash64(*batch.columns)
-    log = read_path(batch.sparkSession, path, StructType([*batch.schema.fields, StructField(BATCH, LongType())]))
-    known = log.filter(F.col(BATCH) < batch_id).select(row.alias("_known"))
-    return batch.join(known, row == F.col("_known"), "left_anti")
-
-
 def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch of changed rows to a changelog table.
 

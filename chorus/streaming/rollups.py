@@ -10,23 +10,22 @@ the state keeps every key, so a row that lands late still counts; pass
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chorus import schemas
 from chorus.functions.aggregates import top_k
 from chorus.session import checkpoint_root
 from chorus.sources import landed
-from chorus.streaming.io import (append_changes, file_stream, read_changelog, read_keyed,
-                                 run_available, unseen, upsert)
+from chorus.streaming.io import append_changes, file_stream, read_changelog, run_available
 
 
-def _changelog_writer(agg: DataFrame, path: str, project=None, once: bool = False):
-    """Append each batch's changed rows; ``once`` leaves out rows the log already holds."""
+def _changelog_writer(agg: DataFrame, path: str, project=None):
+    """Append each batch's changed rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = project(batch) if project else batch
-        append_changes(unseen(rows, path, batch_id) if once else rows, path, batch_id)
+        append_changes(project(batch) if project else batch, path, batch_id)
     return agg.writeStream.outputMode("update").foreachBatch(write)
 
 
@@ -34,23 +33,33 @@ def _watermarked(df: DataFrame, watermark: str | None) -> DataFrame:
     return df.withWatermark("timestamp", watermark) if watermark else df
 
 
-def dedup_nodes(nodes: DataFrame) -> DataFrame:
-    """First landed version of each (stationId, id): least (fetchedAt, position)."""
+def dedup_nodes(nodes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """First landed version of each (stationId, id): least (fetchedAt, position).
+
+    It carries the columns ``extra``, with their least values if equal versions differ in them.
+    """
     fields = ["fetchedAt", "position"] + [c for c in schemas.DETECTION_COLUMNS
-                                          if c not in ("stationId", "id")]
+                                          if c not in ("stationId", "id")] + list(extra)
     return nodes.groupBy("stationId", "id").agg(F.min(F.struct(*fields)).alias("_f"))
 
 
 def stream_dedup(spark: SparkSession, pages_path: str, out: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Let each detection id through once per station, keeping its first landed version."""
+    """Let each detection id through once per station, keeping its first landed version.
+
+    The state of an id holds the time of the micro-batch that brought its version.
+    Only versions of the running batch are appended, so later copies of an id cost
+    neither a row of the log nor a look into it.
+    """
     checkpoint_root(spark)
     nodes = landed.detection_nodes(file_stream(spark, pages_path, schemas.LANDED,
                                                max_files_per_trigger))
-    agg = dedup_nodes(nodes)
+    # In a stream, the current time is that of the micro-batch, also when the batch is run again.
+    agg = dedup_nodes(nodes.withColumn("arrived", F.current_timestamp()), ["arrived"]) \
+        .where(F.col("_f.arrived") == F.current_timestamp())
     cols = [c for c in schemas.DETECTION_COLUMNS if c not in ("stationId", "id")]
     project = (lambda b: b.select("id", "stationId", *[F.col(f"_f.{c}").alias(c) for c in cols]))
-    run_available(_changelog_writer(agg, out, project, once=True), checkpoint)
+    run_available(_changelog_writer(agg, out, project), checkpoint)
     return read_changelog(spark, out, ["stationId", "id"], project(agg).schema).select(*schemas.DETECTION_COLUMNS)
 
 
@@ -122,24 +131,11 @@ def stream_top_species(spark: SparkSession, detections_path: str, out: str, chec
                        limit: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """A running top-``limit`` species ranking per station.
 
-    Each micro-batch upserts the changed species counts into ``out/counts``
-    and re-ranks only the stations it touched into ``out/ranking``.
+    Each micro-batch appends the counts it changed; they are ranked when read.
     """
     checkpoint_root(spark)
     rows = file_stream(spark, detections_path, schemas.DETECTIONS, max_files_per_trigger)
     agg = rows.groupBy("stationId", "speciesId").agg(F.count(F.lit(1)).alias("count"))
-    counts_path, ranking_path = f"{out}/counts", f"{out}/ranking"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, counts_path, ["stationId", "speciesId"])
-        stations = batch.select("stationId").distinct()
-        counts = read_keyed(spark, counts_path, agg.schema).join(stations, "stationId", "left_semi")
-        ranked = top_k(counts, ["stationId"],
-                       [F.col("count").desc(), F.col("speciesId").asc_nulls_last()], limit)
-        # Every row of a touched station is replaced by its new ranking.
-        upsert(ranked.select("stationId", "speciesId", "count", "rank"), ranking_path,
-               ["stationId"])
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return read_keyed(spark, ranking_path, StructType([*agg.schema.fields, StructField("rank", IntegerType())]))
-
+    run_available(_changelog_writer(agg, out), checkpoint)
+    counts = read_changelog(spark, out, ["stationId", "speciesId"], agg.schema)
+    return top_k(counts, ["stationId"], [F.col("count").desc(), F.col("speciesId").asc_nulls_last()], limit)

@@ -149,6 +149,13 @@ def test_daily_report_tables_follow_the_synced_stores(spark, scratch):
     base = data_dir("sf0.01")
     listing = {r.report: r for r in jobs.daily_report(spark, base).collect()}
     assert {"top_species", "environment_trend_fit", "station_summary", "seasonal_probability"} <= set(listing)
+    # Landed rows are the same before and after the sync.
+    for name in ("landing_health", "current_conditions"):
+        want = getattr(jobs, name)(spark, base)
+        assert compare.spark_rows(spark.read.parquet(listing[name].path).select(*want.columns)) == compare.spark_rows(want)
+    for name in ("station_health", "species_trend_30d", "detection_gaps", "late_detections", "detection_bouts",
+                 "seasonal_model", "species_phenology", "station_diversity"):
+        assert spark.read.parquet(listing[name].path).columns == getattr(jobs, name)(spark, base).columns
     assert all(r.rows >= 0 for r in listing.values())
     synced = jobs.detection_sync(spark, base)
     meta = sync.refresh_species_meta(read_table(spark, base, "species_meta"), synced,

@@ -1,5 +1,6 @@
 """Streams equal their batch forms, whatever the micro-batch split, across restarts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -103,6 +104,22 @@ def test_stream_dedup_keeps_first_landed(spark, scratch, base):
     assert compare.spark_rows(out) == compare.spark_rows(want)
 
 
+def test_stream_dedup_appends_an_id_only_with_a_new_first_version(spark, scratch):
+    # Made-up pages: the second repeats the first later, the third holds an earlier version of 'a'.
+    def page(day, species, ids):
+        nodes = ",".join(f'{{"id":"{i}","timestamp":"2026-04-01T00:00:00Z","speciesId":"{species}"}}' for i in ids)
+        return spark.createDataFrame([("s1", dt.datetime(2026, 5, day), "Detections", "{}",
+                                       f'{{"data":{{"station":{{"detections":{{"nodes":[{nodes}]}}}}}}}}')], schemas.LANDED)
+
+    log = []
+    for day, species, ids in ((3, "x", "ab"), (4, "y", "abc"), (2, "z", "a"), (3, "x", "ab")):
+        page(day, species, ids).coalesce(1).write.mode("append").parquet(f"{scratch}/pages")
+        out = rollups.stream_dedup(spark, f"{scratch}/pages", f"{scratch}/out", f"{scratch}/ck", 1)
+        log.append(spark.read.parquet(f"{scratch}/out").count())
+    assert log == [2, 3, 4, 4]
+    assert {r.id: r.speciesId for r in out.collect()} == {"a": "z", "b": "x", "c": "y"}
+
+
 def test_detection_stream_sync_equals_batch(spark, scratch, base):
     pages = read_table(spark, base, "detection_pages")
     seed = read_table(spark, base, "detections")

@@ -247,6 +247,29 @@ def test_probability_sync(spark, folder):
     assert got == _bag(out.values(), df.columns), compare.diff(got, _bag(out.values(), df.columns))
 
 
+def test_probability_sync_rewrites_only_buckets_of_new_snapshots(spark, scratch):
+    # Made-up snapshots of 40 stations, and one newer reply of s7.
+    old, now = dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 1)
+    seed = spark.createDataFrame([(f"s{i}", "x", "Wren", 0, 0.5, old) for i in range(40)], schemas.SPECIES_PROBABILITIES)
+    reply = '{"data":{"station":{"probabilities":[{"speciesId":"y","species":{"commonName":"Robin"},"weeks":[0.25]}]}}}'
+    responses = spark.createDataFrame([("s7", now, "SpeciesProbabilities", "{}", reply)], schemas.LANDED)
+    path = f"{scratch}/probabilities"
+
+    def files():
+        return {os.path.join(d, n) for d, _, names in os.walk(path) for n in names if n.endswith(".parquet")}
+
+    sync.sync_probabilities(spark, path, seed, responses.limit(0), now)
+    assert len([n for n in os.listdir(path) if n.startswith("bucket=")]) <= 16
+    before = files()
+    out = sync.sync_probabilities(spark, path, seed.limit(0), responses, now)
+    assert len({os.path.dirname(f) for f in before ^ files()}) == 1
+    assert {(r.stationId, r.speciesId, r.probability) for r in out.collect()} == \
+        {(f"s{i}", "x", 0.5) for i in range(40) if i != 7} | {("s7", "y", 0.25)}
+    before = files()
+    sync.sync_probabilities(spark, path, seed, responses, now)
+    assert files() == before
+
+
 def test_species_meta_sync_keeps_one_row_per_id(spark, folder):
     df = jobs.species_meta_sync(spark, folder)
     rows = df.collect()
