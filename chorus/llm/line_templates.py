@@ -95,10 +95,11 @@ def template_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3
                  .withColumn("least", least)
                  .withColumn("template", F.xxhash64("leaf", F.array_sort(F.filter("known", lambda x: x.held >= F.col("least")).hash))))
     templates = stored(templates.select("doc_id", "text_hash", "line", "template"), "templates")
-    recurring = (templates.select("template", "doc_id").distinct().groupBy("template")
-                 .agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
-    first = templates.groupBy("template").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(recurring, "template")
-    return (templates.join(first, "template").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
+    # Stored with one row per template, so that the lines of a very frequent one can be joined in several tasks.
+    first = stored(templates.groupBy("template", "doc_id").agg(F.min("line").alias("line"))
+                   .groupBy("template").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "line")).alias("first"))
+                   .where(F.col("documents") >= min_documents).select("template", "first"), "first-lines")
+    return (templates.join(small_side(first), "template").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped")))
 
 
