@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, TimestampType
 
 
 def first_non_empty(*cols: Column) -> Column:
@@ -43,3 +46,20 @@ def fixed(value: Column, decimals: int) -> Column:
 def text_or_na(value: Column) -> Column:
     """Text of a value, 'NA' when null."""
     return F.coalesce(value.cast("string"), F.lit("NA"))
+
+
+def row_digest(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of the named columns: equal for equal rows only, nulls equal to nulls.
+
+    Every value goes in with its length, so that neighbouring texts can't run together.
+    """
+    def part(name: str) -> Column:
+        value, kind = F.col(name), rows.schema[name].dataType
+        if isinstance(kind, DoubleType):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 equals 0.0
+        elif isinstance(kind, TimestampType):
+            value = F.unix_micros(value)
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*[part(c) for c in columns]).cast("binary"), 256))

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus import schemas
+from chorus.functions.text import row_digest
 
 
 def duplicate_detections(detections: DataFrame) -> DataFrame:
     """Ids stored more than once per station, with copies and distinct versions."""
-    # Only keys and counts are shuffled for all rows; whole rows, for repeated ids.
+    # Rows meet by key with a digest of their columns, which takes the place of long texts.
     repeated = detections.groupBy("stationId", "id").agg(
         F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1) \
         .withColumnsRenamed({"stationId": "_station", "id": "_id"})
     same = F.col("stationId").eqNullSafe(F.col("_station")) & F.col("id").eqNullSafe(F.col("_id"))
-    whole = F.struct(*[F.col(c) for c in schemas.DETECTION_COLUMNS])
-    return detections.join(repeated, same).groupBy("stationId", "id").agg(
-        F.first("copies").alias("copies"), F.count_distinct(whole).alias("versions"))
+    rows = detections.select("stationId", "id", row_digest(detections, schemas.DETECTION_COLUMNS).alias("_row"))
+    return rows.join(repeated, same).groupBy("stationId", "id").agg(
+        F.first("copies").alias("copies"), F.count_distinct("_row").alias("versions"))
 
 
 def species_meta_gaps(detections: DataFrame, species_meta: DataFrame) -> DataFrame:
