@@ -37,6 +37,7 @@ from chorus.operators import incremental
 from chorus.operators.species import latest_species_meta
 from chorus.session import checkpoint_root
 from chorus.sources import landed, store
+from chorus.sources.attributes import SpeciesAttributes, detection_columns
 
 LINEAGE = ["landedAt", "landedPosition"]
 _LINEAGE_FIELDS = [StructField("landedAt", TimestampType()), StructField("landedPosition", LongType())]
@@ -91,7 +92,7 @@ def record_rejects(rejects: DataFrame, path: str) -> None:
 # ---- detections -----------------------------------------------------------------
 
 def _as_store_rows(df: DataFrame, is_new: bool) -> DataFrame:
-    cols = [F.col(c) for c in schemas.DETECTION_COLUMNS]
+    cols = [F.col(c) for c in detection_columns(df)]
     if is_new:
         return df.select(*cols, F.col("fetchedAt").alias("landedAt"),
                          F.col("position").alias("landedPosition"))
@@ -105,13 +106,14 @@ def merge_detections(stored: DataFrame, new_nodes: DataFrame,
 
     With ``stored_lineage`` a stored row that itself came from a landed node
     keeps its landing precedence (streaming merges); otherwise every stored
-    row ranks below every new node (batch merges).
+    row ranks below every new node (batch merges). Both sides may have their
+    species attributes left out.
     """
     old = _as_store_rows(stored, False).withColumn(
         "_new", F.col("landedAt").isNotNull() if stored_lineage else F.lit(False))
     new = _as_store_rows(new_nodes, True).withColumn("_new", F.lit(True))
     both = old.unionByName(new)
-    cols = schemas.DETECTION_COLUMNS + LINEAGE
+    cols = detection_columns(both) + LINEAGE
     return greatest_row(both, ["id"], ["_new", "landedAt", "landedPosition"],
                         cols + ["_new"]).select(*cols)
 
@@ -183,22 +185,55 @@ def merge_touched_parts(current: DataFrame, new_rows: DataFrame, key: list[str],
     Returns the merged rows and the parts.
     """
     parts = touched_parts(current, new_rows, key)
-    current = current.filter(store.in_parts(parts))
+    return merge_into(current.filter(store.in_parts(parts)), new_rows, key, merge, stored_lineage), parts
+
+
+def merge_into(held: DataFrame, new_rows: DataFrame, key: list[str], merge, stored_lineage: bool) -> DataFrame:
+    """The rows that a merge leaves in the touched parts, which hold ``held``."""
     keys = new_rows.select(*key).distinct()
-    competing = current.join(keys, key, "left_semi")
-    untouched = current.join(keys, key, "left_anti")
+    competing = held.join(keys, key, "left_semi")
+    untouched = held.join(keys, key, "left_anti")
     merged = merge(competing, new_rows, stored_lineage)
-    return untouched.select(*merged.columns).unionByName(merged), parts
+    return untouched.select(*merged.columns).unionByName(merged)
 
 
 def replace_touched_parts(spark: SparkSession, path: str, schema, staged: DataFrame,
-                          parts: set[tuple[str | None, int]]) -> None:
+                          parts: set[tuple[str | None, int]],
+                          complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write the merged rows over their parts; a touched part left without rows is cleared."""
     present = store.parts_of(staged)
-    store.write_parts(staged, path)
+    store.write_parts(staged, path, complete=complete)
     store.clear_parts(spark, path, schema, parts - present)
 
 
+def create_detection_store(path: str, history: DataFrame, new_nodes: DataFrame | None = None,
+                           stored_lineage: bool = False) -> None:
+    """Write the stored history, one row per id, and new nodes as a new store at ``path``."""
+    if new_nodes is None:
+        new_nodes = history.limit(0).withColumns({"fetchedAt": F.lit(None).cast("timestamp"),
+                                                  "position": F.lit(None).cast("bigint")})
+    texts = SpeciesAttributes(history, new_nodes)
+    merged = merge_detections(texts.leave_out(history), texts.leave_out(new_nodes), stored_lineage)
+    store.write_parts(merged, path, overwrite="static", complete=texts.restore)
+
+
+def update_detection_store(spark: SparkSession, path: str, new_nodes: DataFrame, stored_lineage: bool,
+                           with_changes: bool = False) -> DataFrame | None:
+    """Merge new nodes into the parts they touch of the store at ``path``.
+
+    Returns the :func:`signed_changes` of the merge if asked for.
+    """
+    current = store.read_store(spark, path, DETECTION_STORE)
+    parts = touched_parts(current, new_nodes, ["id"])
+    held = current.filter(store.in_parts(parts))
+    texts = SpeciesAttributes(held, new_nodes)
+    staged = merge_into(texts.leave_out(held), texts.leave_out(new_nodes), ["id"], merge_detections,
+                        stored_lineage).checkpoint(eager=True)
+    changes = signed_changes(held, staged, new_nodes.select("id")).checkpoint(eager=True) if with_changes else None
+    replace_touched_parts(spark, path, DETECTION_STORE, staged, parts, texts.restore)
+    return changes
+
+
 def signed_changes(before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
     """What a merge did to the rows of ``ids``: those it found with change -1, those it left with +1."""
     def marked(rows: DataFrame, change: int) -> DataFrame:
@@ -232,8 +267,7 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
         base = seed if seed is not None else spark.createDataFrame([], schemas.DETECTIONS)
         base_marks = marks if marks is not None else _marks_of(base)
         new = new_detection_nodes(pages, base, responses, base_marks, lateness_seconds).checkpoint(eager=True)
-        merged = merge_detections(base, new, stored_lineage)
-        store.write_parts(merged, paths.store, overwrite="static")
+        create_detection_store(paths.store, base, new, stored_lineage)
         _save_marks(paths.store, base_marks, new, reads_marks_table=False)
         if on_change:
             # Ids that occur once and are not new pass through a merge unchanged.
@@ -247,11 +281,7 @@ def sync_detections(spark: SparkSession, paths: SyncPaths, pages: DataFrame,
                                   marks if marks is not None else store_marks, lateness_seconds) \
             .checkpoint(eager=True)
         if not new.isEmpty():
-            merged, parts = merge_touched_parts(current, new, ["id"], merge_detections,
-                                                  stored_lineage)
-            staged = merged.checkpoint(eager=True)
-            changes = signed_changes(current, staged, new.select("id")).checkpoint(eager=True) if on_change else None
-            replace_touched_parts(spark, paths.store, schema, staged, parts)
+            changes = update_detection_store(spark, paths.store, new, stored_lineage, with_changes=bool(on_change))
             _save_marks(paths.store, store_marks, new, reads_marks_table=True)
             if on_change:
                 on_change(changes)

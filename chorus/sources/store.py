@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ MONTH = "month"
 BUCKET = "bucket"
 #: Buckets of a month. Stores keep the number they were written with, so it must not change.
 BUCKETS = 16
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Stored timestamps are written as INT64 microseconds, which carry min/max
 # statistics (legacy INT96 values do not), so time filters can skip row
@@ -98,16 +99,23 @@ def read_store(spark: SparkSession, path: str, schema, columns: Sequence[str] |
 
 def write_parts(df: DataFrame, path: str, ts_col: str = "timestamp",
                  order: Sequence[str] = ("stationId", "timestamp"),
-                 overwrite: str = "dynamic") -> None:
+                 overwrite: str = "dynamic",
+                 complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write rows into their parts of the store at ``path``.
 
     ``overwrite='dynamic'`` replaces exactly the parts present in ``df``;
     ``'static'`` replaces the whole store (used only for a fresh store).
+    ``complete`` adds columns to the sorted rows that need not travel with them;
+    it must keep the rows and their order.
     """
     prepare_parquet_writes(df.sparkSession)
     month, bucket = part_of(ts_col)
-    out = df.withColumns({MONTH: month, BUCKET: bucket})
+    # Named as Spark names the folder of a null, so that it need not sort the rows again for one.
+    out = df.withColumns({MONTH: F.coalesce(month, F.lit(NULL_FOLDER)), BUCKET: bucket})
     out = out.repartitionByRange(MONTH, BUCKET, *order).sortWithinPartitions(MONTH, BUCKET, *order)
+    if complete:
+        # The optimizer drops a sort below a join, unless a column it needs depends on the place of the rows.
+        out = complete(out.withColumn("_place", F.monotonically_increasing_id())).where("_place >= 0").drop("_place")
     (out.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
      .option("compression", COMPRESSION).partitionBy(MONTH, BUCKET).parquet(path))
 
