@@ -57,10 +57,8 @@ def detection_stream_sync(spark: SparkSession, pages_path: str, seed: DataFrame,
     """Merge landed detection pages into the store as they arrive."""
     checkpoint_root(spark)
     marks = _frozen_marks(spark, f"{checkpoint}/marks", seed)
-    _seed(spark, store_path, seed,
-          lambda s, e: sync.merge_detections(s, e.select(
-              *schemas.DETECTION_COLUMNS, F.lit(None).cast("timestamp").alias("fetchedAt"),
-              F.lit(None).cast("bigint").alias("position"))))
+    if not store.store_complete(spark, store_path):
+        sync.create_detection_store(store_path, seed)
     overview = landed.station_overview(responses)
     bounds = incremental.earliest_bounds(overview).checkpoint(eager=True)
 
@@ -70,11 +68,7 @@ def detection_stream_sync(spark: SparkSession, pages_path: str, seed: DataFrame,
         new = incremental.nodes_after(nodes, marks, bounds).checkpoint(eager=True)
         if new.isEmpty():
             return
-        current = store.read_store(spark, store_path, sync.DETECTION_STORE)
-        merged, parts = sync.merge_touched_parts(current, new, ["id"], sync.merge_detections,
-                                                   stored_lineage=True)
-        sync.replace_touched_parts(spark, store_path, sync.DETECTION_STORE,
-                                    merged.checkpoint(eager=True), parts)
+        sync.update_detection_store(spark, store_path, new, stored_lineage=True)
 
     stream = file_stream(spark, pages_path, schemas.LANDED, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
