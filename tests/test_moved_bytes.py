@@ -81,6 +81,7 @@ def test_merge_sorts_rows_without_texts(spark, scratch, sorted_columns):
 
 @pytest.mark.parametrize("name, writes", [
     ("detection_sync", 1),
+    ("detection_backfill", 1),
     ("detection_stream_sync", 2),
 ])
 def test_jobs_sort_detections_without_texts(spark, scratch, sorted_columns, name, writes):
