@@ -84,6 +84,7 @@ def test_merge_sorts_rows_without_texts(spark, scratch, sorted_columns):
     ("detection_backfill", 1),
     ("detection_stream_sync", 2),
     ("incremental_daily_counts", 2),
+    ("daily_report", 1),
 ])
 def test_jobs_sort_detections_without_texts(spark, scratch, sorted_columns, name, writes):
     # Made up: one stored detection, and a page with a later and an earlier one.
