@@ -190,11 +190,11 @@ def merge_touched_parts(current: DataFrame, new_rows: DataFrame, key: list[str],
 
 def merge_into(held: DataFrame, new_rows: DataFrame, key: list[str], merge, stored_lineage: bool) -> DataFrame:
     """The rows that a merge leaves in the touched parts, which hold ``held``."""
-    keys = new_rows.select(*key).distinct()
-    competing = held.join(keys, key, "left_semi")
-    untouched = held.join(keys, key, "left_anti")
-    merged = merge(competing, new_rows, stored_lineage)
-    return untouched.select(*merged.columns).unionByName(merged)
+    # Spark moves a semi join below the join that leaves species texts out, and then exchanges the texts.
+    keys = new_rows.select(*key).distinct().withColumn("_shared", F.lit(True))
+    held = held.join(keys, key, "left")
+    merged = merge(held.where("_shared"), new_rows, stored_lineage)
+    return held.where("_shared is null").select(*merged.columns).unionByName(merged)
 
 
 def replace_touched_parts(spark: SparkSession, path: str, schema, staged: DataFrame,

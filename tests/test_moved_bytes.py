@@ -79,6 +79,24 @@ def test_merge_sorts_rows_without_texts(spark, scratch, sorted_columns):
     assert len(sorted_columns) == 2 and not any(set(schemas.SPECIES_FIELDS) & set(c) for c in sorted_columns)
 
 
+def test_update_exchanges_no_texts(spark):
+    # Without small tables to broadcast, as in a large store.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    held = spark.createDataFrame([detection(wikipediaSummary="long text"), detection(id="2", commonName="Robin")], schemas.DETECTIONS) \
+        .withColumns({"landedAt": F.lit(None).cast("timestamp"), "landedPosition": F.lit(None).cast("bigint")})
+    new = spark.createDataFrame([detection(id="2", commonName="New"), detection(id="3")], schemas.DETECTIONS).withColumns(
+        {"fetchedAt": F.lit(AT), "position": F.lit(0).cast("bigint")})
+    texts = SpeciesAttributes(held, new)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = sync.merge_into(texts.leave_out(held), texts.leave_out(new), ["id"], sync.merge_detections, True)
+        moved = exchanges(out)
+        assert {(r.id, r.commonName) for r in texts.restore(out).collect()} == {("1", None), ("2", "New"), ("3", None)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert moved and not any("wikipediaSummary" in block or "_own" in block for block in moved)
+
+
 @pytest.mark.parametrize("name, writes", [
     ("detection_sync", 1),
     ("detection_backfill", 1),
